@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.edition import DEPARTMENT, LEVELS, NATION, REGION, YEARS
+from panelkit.edition import DEPARTMENT, NATION, REGION, YEARS, ZONE_PATTERNS
 from panelkit.functions.periods import Span
+from panelkit.operators.checks import code_fits_level
 from panelkit.operators.groups import total_by, union_all
 from panelkit.operators.series import previous_value
 from panelkit.operators.shifts import level_shifts
 from panelkit.plans.registry import official_births
-from panelkit.plans.staging import ZONE, at_level, in_zones
+from panelkit.plans.staging import ZONE, at_level
 from panelkit.sources.scratch import checkpointed
 
 
@@ -28,8 +29,10 @@ def series_breaks(counts: DataFrame, registry: DataFrame, years: Span = YEARS) -
 
     ``expected`` and ``observed`` are the figure before and at the break. ``score`` measures a
     step or spike in units of the series' noise; the other kinds are certain and have none.
+    Malformed zone codes are typing errors rather than series, and are left to the checks.
     """
-    in_file = checkpointed(total_by(in_zones(counts, *LEVELS), [*ZONE, "year"], "births"))
+    totals = checkpointed(total_by(counts, [*ZONE, "year"], "births"))
+    in_file = totals.where(code_fits_level("level", "zone", ZONE_PATTERNS))
     official = checkpointed(official_births(registry, ["zone", "year"], years))
     departments = official.where("zone IS NOT NULL AND official_births > 0").selectExpr(
         f"'{DEPARTMENT}' AS level", "*"

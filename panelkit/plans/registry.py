@@ -83,42 +83,63 @@ def missing_share_trend(counts: DataFrame, registry: DataFrame, years: Span = YE
 def true_diversity(national: DataFrame, registry: DataFrame, years: Span = YEARS) -> DataFrame:
     """Estimate diversity per year and sex with the names that are too rare to be published.
 
-    The births that the file lacks belong to names given once or twice, since three births
-    already round to five. That bounds their number: ``names_low`` if all were given twice,
-    ``names_high`` if all were given once.
+    Three births already round to five, so the births that the file lacks belong to names given
+    once or twice. A published count is off by two at most. These two facts alone give the bounds
+    ``names_low`` and ``names_high``.
 
     The estimate takes the number of names given ``k`` times to fall as ``k ** -tail_exponent``
-    (Zipf's law). The exponent follows from how many published names get past the smallest count,
-    and fixes the ratio of names given once to names given twice. Without a registry total, or
-    with too few names to show a slope, there is no estimate.
+    (Zipf's law), with the exponent read from how many published names get past the smallest
+    count. The law tells how far rounding has inflated the smallest counts, and so how many
+    ``hidden_births`` there really are, and then how they divide into names given once and twice.
+    Without a registry total, or if no name gets past the smallest count, there is no estimate.
     """
+    slack = ROUNDING_STEP // 2
+    unpublished = range(1, slack + 1)
+    smallest = range(slack + 1, ROUNDING_STEP + slack + 1)
+
+    def mean(sizes: range, power: int = 1) -> str:
+        """The mean of a power of a name's births, among names whose births lie in ``sizes``."""
+        moment = " + ".join(f"pow({k}, {power} - tail_exponent)" for k in sizes)
+        weight = " + ".join(f"pow({k}, -tail_exponent)" for k in sizes)
+        return f"(({moment}) / ({weight}))"
+
     names = total_by(national, [*COHORT, "name"], "births")
     seen = names.groupBy(*COHORT).agg(
         F.expr("count(*) AS published_names"),
         F.expr("sum(births) AS published_births"),
         F.expr("sum(double(births) * births) AS squares"),
-        F.expr(f"nullif(count_if(births > {ROUNDING_STEP}), 0) AS n_larger"),
+        F.expr(f"count_if(births <= {ROUNDING_STEP}) AS n_smallest"),
     )
-    # The second smallest count takes three times as many births as the smallest: 7.5 to 2.5.
+    # Getting past the smallest count takes three times the births of reaching it: 7.5 to 2.5.
     fitted = attach(seen, official_births_by_sex(registry, ["year"], years), COHORT).selectExpr(
         "*",
-        "official_births - least(published_births, official_births) AS hidden_births",
-        "1 + log(3, published_names / n_larger) AS tail_exponent",
-        "pow(2, -tail_exponent) AS twice_per_once",
-        "hidden_births / (1 + 2 * twice_per_once) AS once",
-        "once * twice_per_once AS twice",
+        "1 + log(3, try_divide(published_names, published_names - n_smallest)) AS tail_exponent",
+        "official_births - published_births AS shortfall",
+        f"n_smallest * ({ROUNDING_STEP} - {mean(smallest)}) AS inflation",
+        f"n_smallest * ({ROUNDING_STEP**2} - {mean(smallest, 2)}) AS square_inflation",
+        f"{_at_least('shortfall + inflation', '0')} AS hidden_births",
+        f"hidden_births / {mean(unpublished)} AS hidden_names",
+        "pow(published_births, 2) / squares AS published_effective_names",
+        "pow(published_births - inflation + hidden_births, 2)"
+        f" / (squares - square_inflation + hidden_names * {mean(unpublished, 2)}) AS effective",
     )
+    fewest_hidden = _at_least(f"shortfall - {slack} * published_names", "0")
+    most_hidden = _at_least(f"shortfall + {slack} * published_names", "0")
     return fitted.selectExpr(
         *COHORT,
         "published_names",
         "published_births",
         "official_births",
-        "hidden_births",
         "tail_exponent",
-        "published_names + (hidden_births + 1) DIV 2 AS names_low",
-        "published_names + bigint(round(once + twice)) AS estimated_names",
-        "published_names + hidden_births AS names_high",
-        "pow(published_births, 2) / squares AS published_effective_names",
-        "pow(published_births + hidden_births, 2) / (squares + once + 4 * twice)"
-        " AS estimated_effective_names",
+        "bigint(round(hidden_births)) AS hidden_births",
+        f"published_names + ceil({fewest_hidden} / {slack}) AS names_low",
+        "published_names + bigint(round(hidden_names)) AS estimated_names",
+        f"published_names + {most_hidden} AS names_high",
+        "published_effective_names",
+        f"{_at_least('effective', 'published_effective_names')} AS estimated_effective_names",
     )
+
+
+def _at_least(value: str, floor: str) -> str:
+    """Like ``greatest``, except that an unknown value stays unknown."""
+    return f"IF({value} < {floor}, {floor}, {value})"

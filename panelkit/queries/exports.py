@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.edition import PRIOR_LAST_YEAR, YEARS, edition_years
 from panelkit.functions.json_text import compact_json
-from panelkit.plans import export, marts, shards
+from panelkit.plans import browser, export, marts, shards
 from panelkit.plans.ingest import ingest, open_delivery
 from panelkit.plans.quality import Models
 from panelkit.plans.staging import published, stage
@@ -70,14 +70,13 @@ FROM ({REGIONAL_GAP_SQL})
 def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest's account of the source, the years, the rows and the last run."""
     folder = _new_export(spark)
-    staged = stage(open_delivery(spark, table_path(data_dir, "name_counts")).rows)
-    logs = read_table(spark, data_dir, "run_logs")
-    export.export_manifest(folder, staged, published(staged), logs)
+    delivery = open_delivery(spark, table_path(data_dir, "name_counts"))
+    staged, logs = stage(delivery.rows), read_table(spark, data_dir, "run_logs")
+    export.export_manifest(folder, delivery.origin, staged, published(staged), logs)
     return export.read_manifest(folder)
 
 
-def export_site_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the analytical tables unchecked, export them and list the documents."""
+def _unchecked_export(spark: SparkSession, data_dir: str) -> VersionedFolder:
     warehouse = Warehouse.scratch(spark)
     models = Models(
         staged_counts(spark, data_dir),
@@ -87,7 +86,19 @@ def export_site_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "name_counts")
     concurrently(spark, [models.diversity, models.gap, lambda: ingest(source, warehouse)])
     export.export_site(warehouse, read_table(spark, data_dir, "run_logs"))
-    return export.list_documents(warehouse.export)
+    return warehouse.export
+
+
+def export_site_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the analytical tables unchecked, export them and list the documents."""
+    return export.list_documents(_unchecked_export(spark, data_dir))
+
+
+def export_browser_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn a whole export into plain files that a browser can fetch, and list them."""
+    folder = _new_export(spark)
+    browser.write_browser_files(_unchecked_export(spark, data_dir), folder)
+    return browser.list_browser_files(folder)
 
 
 def restore_series_from_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,8 @@ from panelkit.queries.inputs import (
     staged_sql,
 )
 from panelkit.queries.models import diversity_sql
-from panelkit.session import concurrently
 from panelkit.sources.tables import CELL_COLUMNS, read_table
-from panelkit.sources.warehouse import MARTS, RAW, Warehouse
+from panelkit.sources.warehouse import MARTS, Warehouse
 
 _APPLICABLE = f"""
 SELECT DISTINCT * FROM count_revisions
@@ -62,18 +61,8 @@ WHERE old.n IS DISTINCT FROM new.n OR old.births IS DISTINCT FROM new.births
 
 def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored counts after the feed of corrections has been merged into them."""
-    warehouse, feed = Warehouse.scratch(spark), _feed(spark, data_dir)
-    table = warehouse.table(RAW, "revised_counts")
-    concurrently(
-        spark,
-        [
-            lambda: revisions.store_counts(table, raw_counts(spark, data_dir)),
-            lambda: revisions.set_aside(warehouse.table(RAW, "rejected_revisions"), feed),
-        ],
-    )
-    revisions.merge_revisions(table, feed)
-    table.remove_own_superseded()
-    return revisions.current(table.read())
+    raw, feed = raw_counts(spark, data_dir), _feed(spark, data_dir)
+    return revisions.revise(Warehouse.scratch(spark), raw, feed)
 
 
 MERGED_COUNTS_SQL = f"""

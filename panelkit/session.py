@@ -19,6 +19,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Counts compress to about three bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # A build compiles more than the default 100 classes, and would evict them before reuse.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.buffer.pageSize": "4m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",

@@ -1,11 +1,18 @@
 """Listing and small-file access on whatever storage Spark itself can reach."""
 
+import re
+from contextlib import closing
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches exactly this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 class Usage(NamedTuple):
     """How much lies under a path."""
 
@@ -48,24 +55,22 @@ class FileSystem:
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return stream.readAllBytes().decode()
-        finally:
-            stream.close()
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all. Never replaces a file."""
-        target = self._path(path)
-        draft = self._path(target.getParent(), f".{uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
-        try:
+        draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}.draft"
+        with closing(self._fs.create(self._path(draft), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            self._fs.delete(draft, False)
-            raise FileExistsError(path)
+        self.rename(draft, path)
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file another name in an existing folder. Never replaces a file."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not rename {source} to {target}")
 
     def remove(self, path: str) -> None:
         """Remove a file or folder. Only for paths that the caller created in the same run."""

@@ -3,14 +3,15 @@
 import hashlib
 import re
 from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
+from datetime import datetime
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.sources.filesystem import FileSystem
+from panelkit.sources.filesystem import FileSystem, escape_glob
 
 LOADED_AT = "_loaded_at"
 SOURCE_SHA256 = "_source_sha256"
@@ -29,11 +30,6 @@ def source_file() -> Column:
     return F.col("_metadata.file_path").alias(SOURCE_FILE)
 
 
-def escape_glob(path: str) -> str:
-    """A pattern that matches exactly this path, whatever characters it holds."""
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
-
-
 def uri_pattern(uri: str) -> str:
     """A pattern that Spark's readers resolve to exactly the file at a :func:`source_file` URI."""
     return escape_glob(unquote(uri))
@@ -62,18 +58,21 @@ def _hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         digests = []
         for uri in batch[SOURCE_FILE].to_pylist():
-            files, path = arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+            ascii_uri = quote(re.sub(r"^s3[an]:", "s3:", uri), safe="%/:@")
+            files, path = arrow_fs.FileSystem.from_uri(ascii_uri)
             with files.open_input_stream(path, compression=None) as stream:
                 digests.append(hashlib.file_digest(stream, "sha256").hexdigest())
         yield batch.append_column("sha256", pa.array(digests, pa.string()))
 
 
-def with_lineage(rows: DataFrame, fingerprints: DataFrame, n_files: int) -> DataFrame:
+def with_lineage(
+    rows: DataFrame, fingerprints: DataFrame, n_files: int, loaded_at: datetime
+) -> DataFrame:
     """Swap the rows' ``_source_file`` for the load time and that file's hash, as last columns."""
     hashes = fingerprints.select(SOURCE_FILE, F.col("sha256").alias(SOURCE_SHA256))
     if n_files <= MAX_BROADCAST_FILES:
         hashes = F.broadcast(hashes)
-    stamped = rows.drop(*LINEAGE_COLUMNS).withColumn(LOADED_AT, F.current_timestamp())
+    stamped = rows.drop(*LINEAGE_COLUMNS).withColumn(LOADED_AT, F.lit(loaded_at))
     return stamped.join(hashes, SOURCE_FILE, "left").drop(SOURCE_FILE)
 
 

@@ -15,12 +15,13 @@ A folder has one writer at a time. What earlier runs wrote is never deleted:
 import json
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from panelkit.sources.filesystem import FileSystem
+from panelkit.sources.filesystem import FileSystem, escape_glob
 
 
 class VersionedFolder:
@@ -41,12 +42,17 @@ class VersionedFolder:
         """The path of each live part, by name."""
         return self._paths(self._latest())
 
+    def note(self, name: str) -> Any:
+        """A value that was published together with the live parts."""
+        return self._latest()[name]
+
     @contextmanager
     def publish(self, keep: Callable[[str], bool] | None = None, **notes: object) -> Iterator[str]:
         """Yield a new folder; when the block ends, its children become the live parts.
 
         An earlier part stays live only if ``keep`` accepts its name and no new part has that
-        name. If the block raises, the new folder is removed and nothing changes.
+        name. ``notes`` are JSON values to record in the same step. If the block raises, the new
+        folder is removed and nothing changes.
         """
         before = self._latest()
         version = before["version"] + 1
@@ -100,15 +106,15 @@ class StoredTable(VersionedFolder):
         paths = self._paths(record)
         wanted = paths if labels is None else paths.keys() & map(_part, labels)
         reader = self.spark.read.schema(StructType.fromJson(record["schema"]))
-        return reader.parquet(*(paths[part] for part in sorted(wanted)))
+        return reader.parquet(*(escape_glob(paths[part]) for part in sorted(wanted)))
 
     def location(self) -> str:
         """The one folder that holds a table written by :meth:`replace`."""
         return self.parts()[_part(self.WHOLE)]
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, **notes: object) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        with self.publish(schema=rows.schema.jsonValue()) as draft:
+        with self.publish(schema=rows.schema.jsonValue(), **notes) as draft:
             rows.write.parquet(f"{draft}/{_part(self.WHOLE)}")
         return self.read()
 

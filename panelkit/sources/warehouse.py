@@ -5,7 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.functions.text import literal_sql
-from panelkit.sources.filesystem import FileSystem
+from panelkit.sources.filesystem import FileSystem, escape_glob
 from panelkit.sources.scratch import scratch_path
 from panelkit.sources.store import StoredTable, VersionedFolder
 
@@ -27,6 +27,8 @@ class Warehouse:
         self.prefix = prefix
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
+        if escape_glob(self.root) != self.root:
+            raise ValueError(f"The catalog would take {root} for a pattern; choose a plainer path")
         self.export = VersionedFolder(spark, f"{self.root}/export")
         self._logs = f"{self.root}/logs"
 

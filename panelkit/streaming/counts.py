@@ -1,5 +1,7 @@
 """Following an edition that arrives in pieces. No row is ever too late."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +34,8 @@ def start_ingest(raw: DataFrame, table: StoredTable, every: str | None = None) -
         # The source admits a limited number of files to a batch.
         files = [uri_pattern(uri) for [uri] in batch.select(SOURCE_FILE).distinct().collect()]
         fingerprints = fingerprint_files(batch.sparkSession, files)
-        table.append(stage(with_lineage(batch, fingerprints, len(files))), str(number))
+        traced = with_lineage(batch, fingerprints, len(files), datetime.now(UTC))
+        table.append(stage(traced), str(number))
 
     return keep_current(raw.select("*", source_file()), table, append, "append", every)
 

@@ -5,8 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from panelkit.sources.filesystem import FileSystem
-from panelkit.sources.lineage import escape_glob
+from panelkit.sources.filesystem import FileSystem, escape_glob
 from panelkit.sources.store import StoredTable
 
 FILES_PER_BATCH = 2000

@@ -1,5 +1,7 @@
-"""Comparing a Spark result with a SQL statement run by DuckDB."""
+"""Comparing Spark results with SQL run by DuckDB, and with plain Python."""
 
+import unicodedata
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,27 @@ from pyspark.sql import DataFrame
 from panelkit.sources.tables import SCHEMAS, table_path
 
 
+def bag(frame: DataFrame) -> Counter:
+    """A frame's rows as tuples, in no order."""
+    return Counter(map(tuple, frame.collect()))
+
+
+def fold(name: str) -> str:
+    """A name without accents and outer spaces, in upper case."""
+    letters = (c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c) != "Mn")
+    return "".join(letters).upper().strip(" ")
+
+
+def initial(name: str) -> str:
+    """The shard that a name belongs to."""
+    return unicodedata.normalize("NFD", name[:1] or "_")[:1].upper()
+
+
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of :func:`run_sql` as tuples."""
+    return list(zip(*(column.to_pylist() for column in run_sql(statement, data_dir).columns)))
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -32,7 +55,8 @@ def assert_same_rows(frame: DataFrame, expected: pa.Table) -> None:
     order = [(name, "ascending") for name in exact + floats]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     if not all(actual[name].equals(expected[name]) for name in exact):
-        for found, wanted in zip(*(table.select(exact).to_pylist() for table in (actual, expected))):
+        rows = (table.select(exact).to_pylist() for table in (actual, expected))
+        for found, wanted in zip(*rows):
             assert found == wanted
     for name in floats:
         assert actual[name].is_null().equals(expected[name].is_null()), name
