@@ -89,7 +89,7 @@ def true_diversity(national: DataFrame, registry: DataFrame, years: Span = YEARS
 
     The estimate takes the number of names given ``k`` times to fall as ``k ** -tail_exponent``
     (Zipf's law), with the exponent read from how many published names get past the smallest
-    count. The law tells how far rounding has inflated the smallest counts, and so how many
+    count. The law tells how far rounding has inflated the published counts, and so how many
     ``hidden_births`` there really are, and then how they divide into names given once and twice.
     Without a registry total, or if no name gets past the smallest count, there is no estimate.
     """
@@ -109,13 +109,17 @@ def true_diversity(national: DataFrame, registry: DataFrame, years: Span = YEARS
         F.expr("sum(births) AS published_births"),
         F.expr("sum(double(births) * births) AS squares"),
         F.expr(f"count_if(births <= {ROUNDING_STEP}) AS n_smallest"),
+        F.expr(f"sum(IF(births > {ROUNDING_STEP}, 1 / births, 0)) AS inverses"),
     )
     # Getting past the smallest count takes three times the births of reaching it: 7.5 to 2.5.
+    # Around a larger count the law is nearly straight, and its slope gives the rounding's bias.
+    rounding_variance = (ROUNDING_STEP**2 - 1) / 12
     fitted = attach(seen, official_births_by_sex(registry, ["year"], years), COHORT).selectExpr(
         "*",
         "1 + log(3, try_divide(published_names, published_names - n_smallest)) AS tail_exponent",
         "official_births - published_births AS shortfall",
-        f"n_smallest * ({ROUNDING_STEP} - {mean(smallest)}) AS inflation",
+        f"n_smallest * ({ROUNDING_STEP} - {mean(smallest)})"
+        f" + {rounding_variance} * tail_exponent * inverses AS inflation",
         f"n_smallest * ({ROUNDING_STEP**2} - {mean(smallest, 2)}) AS square_inflation",
         f"{_at_least('shortfall + inflation', '0')} AS hidden_births",
         f"hidden_births / {mean(unpublished)} AS hidden_names",
