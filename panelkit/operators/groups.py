@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.session import shuffle_partitions
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames that have the same column names."""
@@ -19,7 +17,10 @@ def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, which says nothing about what such a step emits.
     """
-    return frame.repartition(shuffle_partitions(frame.sparkSession), F.xxhash64(*keys))
+    spark = frame.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(configured, spark.sparkContext.defaultParallelism)
+    return frame.repartition(n_tasks, F.xxhash64(*keys))
 
 
 def total_by(frame: DataFrame, keys: Sequence[str | Column], value: str) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from panelkit.operators.groups import top_k_per_group
 from panelkit.operators.vectors import dense, runs
-from panelkit.session import shuffle_partitions
 from panelkit.sources.scratch import checkpointed
 
 MATCH_SCHEMA = "pool string, item string, neighbour string, similarity double"
@@ -111,8 +110,8 @@ class NeighbourSearch:
             sign, f"{points.schema.toDDL()}, order_no bigint, signature bigint"
         )
         position = ["order_no", "pool", "signature", F.xxhash64("item", "order_no")]
-        ranged = signed.repartitionByRange(shuffle_partitions(points.sparkSession), *position)
-        return ranged.sortWithinPartitions(*position).mapInArrow(compare, MATCH_SCHEMA)
+        ordered = signed.repartitionByRange(*position).sortWithinPartitions(*position)
+        return ordered.mapInArrow(compare, MATCH_SCHEMA)
 
     def _best(self, matches: DataFrame) -> DataFrame:
         distinct = (

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.groups import attach
-from panelkit.session import shuffle_partitions
 from panelkit.sources.scratch import checkpointed
 
 Order = Sequence[str | Column]
@@ -19,7 +18,7 @@ Order = Sequence[str | Column]
 
 def _sliced(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Number the slices in ``_slice``. The cuts come from a sample; the checkpoint fixes them."""
-    ranged = frame.repartitionByRange(shuffle_partitions(frame.sparkSession), *keys, *order)
+    ranged = frame.repartitionByRange(*keys, *order)
     return checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
 
 

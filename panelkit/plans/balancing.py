@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 
 from panelkit.edition import NATION, REGION, YEARS
 from panelkit.functions.periods import Span
-from panelkit.operators.groups import spread, total_by
+from panelkit.operators.groups import total_by
 from panelkit.operators.raking import column_factors
 from panelkit.operators.vectors import sparse_vectors
 from panelkit.plans.geography import department_regions
 from panelkit.plans.registry import official_births_by_sex
-from panelkit.plans.staging import COHORT, at_level
+from panelkit.plans.staging import COHORT
 from panelkit.session import local_frame
 from panelkit.sources.scratch import checkpointed
 
@@ -30,22 +30,21 @@ def balance_regions(
     """
     spark = counts.sparkSession
     cohorts, regions, weights = _regional_weights(registry, zones, years)
-    matrices = local_frame(
-        spark, [(*cohort, n) for n, cohort in enumerate(cohorts)], "year int, sex string, matrix int"
-    )
-    # The national count rides along at position -1.
+    numbered = [(*cohort, number) for number, cohort in enumerate(cohorts)]
+    matrices = local_frame(spark, numbered, "year int, sex string, matrix int")
     listed = F.lit(regions).cast("array<string>")
-    position = F.when(F.col("level") == REGION, F.array_position(listed, F.col("zone")) - 1)
-    relevant = at_level(counts, NATION).union(at_level(counts, REGION).where(position >= 0))
-    vectors = sparse_vectors(relevant, [*COHORT, "name"], position.otherwise(-1), "births")
+    level, zone = F.col("level"), F.col("zone")
+    relevant = counts.where((level == NATION) | ((level == REGION) & zone.isin(regions)))
+    # The national count rides along at position -1.
+    position = F.when(level == NATION, -1).otherwise(F.array_position(listed, zone) - 1)
+    vectors = sparse_vectors(relevant, [*COHORT, "name"], position, "births")
     names = vectors.join(F.broadcast(matrices), COHORT).withColumns(
         {
             "row_total": F.expr("map_from_entries(entries)[-1]"),
             "entries": F.expr("filter(entries, entry -> entry.position >= 0)"),
         }
     )
-    national = spread(names.where("row_total IS NOT NULL"), [*COHORT, "name"])
-    rows = checkpointed(national.sortWithinPartitions("matrix"))
+    rows = checkpointed(names.where("row_total IS NOT NULL").sortWithinPartitions("matrix"))
 
     factors = enumerate(column_factors(rows, weights).tolist()) if cohorts else []
     solved = F.broadcast(local_frame(spark, factors, "matrix int, factors array<double>"))

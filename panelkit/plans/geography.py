@@ -146,21 +146,25 @@ def zone_weights(counts: DataFrame) -> DataFrame:
 
 def exclusive_names(counts: DataFrame) -> DataFrame:
     """Per department, year and sex, the national names that no other department has."""
-    departmental = in_zones(counts, DEPARTMENT)
-    national = at_level(counts, NATION)
-    sightings = departmental.union(national.withColumn("zone", F.lit(None)))
+    # Codes are compared by hash: the smallest and largest of texts would need a sort.
+    code = F.expr(f"IF(level = '{DEPARTMENT}' AND zone IS NOT NULL, xxhash64(zone), NULL)")
+    sightings = at_level(counts, NATION, DEPARTMENT).withColumn("code", code)
     names = sightings.groupBy(*COHORT, "name").agg(
-        F.expr("any(zone IS NULL) AS is_national"),
-        F.expr("IF(min(zone) = max(zone), min(zone), NULL) AS zone"),
+        F.expr(f"any(level = '{NATION}') AS is_national"),
+        F.expr("IF(min(code) = max(code), min(code), NULL) AS code"),
     )
-    # Every department takes part with 0, and names that are not exclusive gather under null.
-    votes = names.where("is_national").selectExpr("zone", *COHORT, "1 AS n_exclusive")
-    turnout = departmental.selectExpr("zone", *COHORT, "0 AS n_exclusive")
-    tallies = total_by(votes.union(turnout), ["zone", *COHORT], "n_exclusive").withColumn(
-        "national_names", F.sum("n_exclusive").over(Window.partitionBy(*COHORT))
+    # Names that are not exclusive gather under the null code, so that a cohort's rows add up.
+    tallies = names.where("is_national").groupBy(*COHORT, "code").count()
+    present = sightings.where("code IS NOT NULL").select(*COHORT, "code", "zone").distinct()
+    zones = tallies.unionByName(present, allowMissingColumns=True).groupBy(*COHORT, "code").agg(
+        F.expr("max(zone) AS zone"), F.expr("coalesce(sum(count), 0) AS n_exclusive")
+    )
+    national_names = F.sum("n_exclusive").over(Window.partitionBy(*COHORT))
+    return (
+        zones.select("zone", *COHORT, "n_exclusive", national_names.alias("national_names"))
+        .where("zone IS NOT NULL")
+        .withColumn("exclusive_share", F.try_divide("n_exclusive", "national_names"))
     )
-    share = F.try_divide("n_exclusive", "national_names")
-    return tallies.where("zone IS NOT NULL").withColumn("exclusive_share", share)
 
 
 def location_quotients(counts: DataFrame) -> DataFrame:

@@ -61,16 +61,22 @@ def in_zones(counts: DataFrame, *levels: str) -> DataFrame:
     return at_level(located, *levels) if levels else located
 
 
+def in_years(counts: DataFrame, years: Span) -> DataFrame:
+    """The rows whose year lies in the span.
+
+    Spark would copy the parsing of the year into every filter and join condition that mentions
+    it. It cannot look through a generator, so behind this one the year is parsed once, and only
+    for rows that have passed all other filters.
+    """
+    return counts.withColumn("year", F.expr("explode(array(year))")).where(years.contains("year"))
+
+
 def published(staged: DataFrame, years: Span = YEARS) -> DataFrame:
     """The national rows that reach the series and the export. Any non-null count does."""
     complete = "name IS NOT NULL AND births IS NOT NULL AND sex IS NOT NULL"
-    return at_level(staged, NATION).where(complete).where(years.contains("year"))
+    return in_years(at_level(staged, NATION).where(complete), years)
 
 
 def usable(staged: DataFrame, years: Span = YEARS) -> DataFrame:
-    """The rows that analyses trust: with a name, a sex, a year in range and a positive count.
-
-    Narrow ``staged`` to a level first; other rows are then skipped before their year is parsed.
-    """
-    sound = "name IS NOT NULL AND births > 0 AND sex IS NOT NULL"
-    return staged.where(sound).where(years.contains("year"))
+    """The rows that analyses trust: with a name, a sex, a year in range and a positive count."""
+    return in_years(staged.where("name IS NOT NULL AND births > 0 AND sex IS NOT NULL"), years)

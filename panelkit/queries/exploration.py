@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelkit.edition import YEARS
 from panelkit.operators.profile import approximate_profile, exact_profile
 from panelkit.plans import exploration
-from panelkit.plans.staging import in_zones, usable
+from panelkit.plans.staging import in_years, in_zones, usable
 from panelkit.queries.inputs import CELL_SQL, USABLE_SQL, YEAR_SQL, raw_counts, staged_counts
 from panelkit.sources.schema import read_delivery
 from panelkit.sources.tables import table_path
@@ -104,7 +104,7 @@ def profile_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct names per zone and decade, and to date, estimated from stored sketches."""
     located = in_zones(staged_counts(spark, data_dir))
-    named = located.where("name IS NOT NULL").where(YEARS.contains("year"))
+    named = in_years(located.where("name IS NOT NULL"), YEARS)
     sketches = exploration.name_sketches(named)
     stored = Warehouse.scratch(spark).replace(MARTS, "name_sketches", sketches)
     return exploration.distinct_names_by_decade(stored)

@@ -21,7 +21,11 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A build compiles more than the default 100 classes, and would evict them before reuse.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Most aggregations end in a few hundred rows, for which a page of 64 MB is wasted.
     "spark.buffer.pageSize": "4m",
+    # One sketch per zone and decade fits in memory; beyond the default 128 Spark would sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
@@ -37,12 +41,6 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks a wide step should have: the configured number, or one per core if more."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a short report into a DataFrame that can be read without starting Python workers."""
     struct = StructType.fromDDL(schema)

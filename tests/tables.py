@@ -38,7 +38,8 @@ ODD_YEARS = [
     *[" 1950 ", "+1950", "01950", "1950\n", "\t1950", "195\n", "1950.5", "1e3", "XXXX", "", None],
     *["1899", "2026", "-5", "2147483647", "-2147483648", "2147483648", "١٩٥٠", "19 50", "+"],
 ]
-ZONES = [("FRANCE", "F"), ("REG", "11"), ("REG", "06"), ("DEP", "11"), ("DEP", "2A"), ("DEP", "976")]
+NATION = ("FRANCE", "F")
+ZONES = [NATION, ("REG", "11"), ("REG", "06"), ("DEP", "11"), ("DEP", "2A"), ("DEP", "976")]
 
 
 def write_parquet(path: Path, rows: Sequence[Sequence], schema: str = COUNTS_SCHEMA) -> str:
@@ -71,11 +72,11 @@ def clean_edition(first_year: int = 1900) -> list[tuple]:
 
 
 def revision(
-    revision_id: int, hour: int, kind: str | None, cell: Sequence, births: int | None, delay: int = 1
+    number: int, hour: int, kind: str | None, cell: Sequence, births: int | None, delay: int = 1
 ) -> tuple:
     """A revision issued ``hour`` hours into the feed and received ``delay`` hours later."""
     issued = datetime(2026, 10, 31) + timedelta(hours=hour)
-    return (revision_id, issued, issued + timedelta(hours=delay), kind, *cell, births, None, None)
+    return (number, issued, issued + timedelta(hours=delay), kind, *cell, births, None, None)
 
 
 def odd_tables() -> dict[str, list[tuple]]:
@@ -120,7 +121,7 @@ def _odd_counts(rng: random.Random) -> list[tuple]:
             mostly(["1", "2"], ["3", "F", " 1", None]),
             rng.choice(ODD_NAMES),
             mostly(years, ODD_YEARS),
-            *mostly([*ZONES, ZONES[0]], odd_zones),
+            *mostly([*ZONES, NATION], odd_zones),
             mostly([5, 5, 5, 10, 15, 100, 1000], [0, -5, -2000, 7, None, 2**31 - 1, -(2**31)]),
             mostly([1, 2, 3, 9], [None, 0, -1]),
         )
@@ -132,8 +133,8 @@ def _odd_counts(rng: random.Random) -> list[tuple]:
         rows += [("2", name, year, "FRANCE", "F", n, 1) for name, n in zip(ODD_NAMES, values)]
     # Regional gaps of exactly 15%, of 15.25% and over a national total of zero.
     for year, nation, region in [("1920", 100, 85), ("1921", 2000, 1695), ("1922", 0, 5)]:
-        rows += [("1", "B", year, "FRANCE", "F", nation, 1), ("1", "B", year, "REG", "11", region, 1)]
-    rows += [("1", "OUTSIDER", "1899", "FRANCE", "F", 5, 1), ("1", "LONE", "1950", "DEP", "33", 5, 1)]
+        rows += [("1", "B", year, *NATION, nation, 1), ("1", "B", year, "REG", "11", region, 1)]
+    rows += [("1", "OUTSIDER", "1899", *NATION, 5, 1), ("1", "LONE", "1950", "DEP", "33", 5, 1)]
     hot_cell = ("2", "ANNA", "2020", "FRANCE", "F", 5, 3)
     return rows + rows[:100] + [hot_cell] * 1300
 
@@ -168,7 +169,7 @@ def _odd_registry(rng: random.Random) -> list[tuple]:
 
 
 def _odd_logs(rng: random.Random) -> list[tuple]:
-    ids = ["model.p.a", "model.p.a.v2", "model.", "test.p.x", "test.p.y.1", "tests.p", "seed.p", None]
+    ids = ["model.p.a", "model.p.a.v2", "model.", "test.p.x", "test.p.y.1", "tests.p", None]
     statuses = ["pass", "pass", "warn", "fail", "error", "skipped", "Pass", "unknown", None]
 
     def log() -> str:

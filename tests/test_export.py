@@ -32,9 +32,9 @@ def local(path):
 
 def nested(data_dir, table="name_counts", last_year=2025):
     """The published rows as name, then sex, then pairs."""
-    rows = sql_rows(f"SELECT name, sex, year, births FROM ({published_sql(table, last_year)})", data_dir)
+    statement = f"SELECT name, sex, year, births FROM ({published_sql(table, last_year)})"
     names = defaultdict(lambda: defaultdict(list))
-    for name, sex, *pair in sorted(rows):
+    for name, sex, *pair in sorted(sql_rows(statement, data_dir)):
         names[name][sex].append(pair)
     return dict(names)
 
@@ -189,7 +189,7 @@ def test_the_last_run_is_found_behind_any_number_of_damaged_logs(spark, folder,
     assert "not a build" in caplog.text
 
 
-def test_browser_files_hold_the_whole_export_in_numbered_pages(spark, folder, staged, odd_dir, tmp_path):
+def test_browser_files_hold_the_whole_export_in_pages(spark, folder, staged, odd_dir, tmp_path):
     shards.export_shards(folder, published_counts(spark, odd_dir))
     export.export_summary(folder, export.DIVERSITY, marts.yearly_diversity(published(staged)))
     export.export_summary(folder, export.GAP, marts.regional_gap(staged))
@@ -198,8 +198,9 @@ def test_browser_files_hold_the_whole_export_in_numbered_pages(spark, folder, st
     served = local(browser.write_browser_files(folder, site, page_bytes=300))
 
     expected = nested(odd_dir)
-    pages = {file.name: json.loads(file.read_text("utf-8")) for file in served.glob("series/*.json")}
-    assert sorted(item for page in pages.values() for item in page.items()) == sorted(expected.items())
+    pages = {file.name: json.loads(file.read_bytes()) for file in served.glob("series/*.json")}
+    entries = [entry for page in pages.values() for entry in page.items()]
+    assert sorted(entries) == sorted(expected.items())
     n_pages = sum(name.startswith("A.") for name in pages)
     in_order = ["A.json", *(f"A.{number}.json" for number in range(2, n_pages + 1))]
     assert n_pages > 1
@@ -213,7 +214,7 @@ def test_browser_files_hold_the_whole_export_in_numbered_pages(spark, folder, st
 
 
 def test_the_browser_files_are_listed(spark, data_dir):
-    files = {row.file: row.n_entries for row in exports.export_browser_files(spark, data_dir).collect()}
+    files = dict(exports.export_browser_files(spark, data_dir).drop("n_bytes").collect())
     assert files.pop("diversite.json") == len(sql_rows(YEARLY_DIVERSITY_SQL, data_dir))
     assert files.pop("ecart_regions.json") == len(sql_rows(REGIONAL_GAP_SQL, data_dir))
     assert files.pop("metadata.json") == 9

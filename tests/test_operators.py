@@ -32,9 +32,10 @@ def entries(vector):
     return [{"position": i, "value": int(value)} for i, value in enumerate(vector) if value]
 
 
-@pytest.fixture(scope="module")
-def skewed(spark):
+@pytest.fixture
+def skewed(spark, setting):
     """Rows of which one key holds a half and the null key a quarter, so both span slices."""
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(1)
     keys = ["hot", "hot", None]
     rows = [
@@ -74,7 +75,8 @@ def test_ties_do_not_extend_the_top(skewed):
 
 
 def test_filling_keeps_repeats_and_tells_filled_rows_from_observed_ones(spark):
-    facts = [("a", 1, 0, "x"), ("a", 1, 7, "y"), ("a", 3, None, "z"), ("b", 9, 5, "x"), (None, 2, 5, "x")]
+    facts = [("a", 1, 0, "x"), ("a", 1, 7, "y"), ("a", 3, None, "z")]
+    facts += [("b", 9, 5, "out of the span"), (None, 2, 5, "without a key")]
     frame = local_frame(spark, facts, "key string, t int, n bigint, note string")
     dense = fill_gaps(frame, ["key"], "t", "n", Span(1, 3), observed="seen")
     kept = [("a", 1, 0, "x", True), ("a", 1, 7, "y", True), ("a", 3, 0, "z", False)]
@@ -168,7 +170,8 @@ def test_raking_settles_on_badly_scaled_matrices(spark):
         for vector, total in zip(starts[number], totals[number])
     ]
     frame = local_frame(spark, rows, f"matrix int, row_total bigint, {ENTRIES}")
-    for start, total, weight, factor in zip(starts, totals, weights, column_factors(frame, weights)):
+    factors = column_factors(frame, weights)
+    for start, total, weight, factor in zip(starts, totals, weights, factors):
         scaled = np.maximum(start, 1) * factor
         columns = total @ (scaled / scaled.sum(axis=1, keepdims=True))
         np.testing.assert_allclose(columns, total.sum() * weight / weight.sum(), rtol=1e-7)
@@ -213,8 +216,10 @@ def test_steps_and_spikes_are_dated_and_drift_is_ignored(spark):
         for key, shape in shapes.items()
         for year, value in zip(years, shape * rng.lognormal(0, 0.01, len(years)))
     ]
-    rows += [("flat", int(year), 1.0) for year in years] + [("short", 1900, 1.0), ("nil", 1900, 0.0)]
-    shifts = level_shifts(local_frame(spark, rows, "key string, t int, v double"), ["key"], "t", "v")
+    rows += [("flat", int(year), 1.0) for year in years]
+    rows += [("short", 1900, 1.0), ("nil", 1900, 0.0)]
+    series = local_frame(spark, rows, "key string, t int, v double")
+    shifts = level_shifts(series, ["key"], "t", "v")
     assert sorted(bag(shifts.select("key", "t", "shape"))) == [
         ("spike", 1987, "spike"),
         ("step", 1946, "step"),

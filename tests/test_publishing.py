@@ -42,7 +42,8 @@ def test_a_sound_edition_is_published_and_a_faulty_one_is_not(warehouse, source,
     with pytest.raises(ChecksFailedError, match="stage_counts.check_grain"):
         publish_edition(faulty_source, warehouse, 1902)
     assert (warehouse.export.parts(), series.parts()) == live
-    assert sorted(summarize(warehouse.run_logs()).select("log_id", "tests_by_status").collect()) == [
+    runs = summarize(warehouse.run_logs()).select("log_id", "tests_by_status")
+    assert sorted(runs.collect()) == [
         (1, "pass=38,warn=1"),
         (2, "fail=1,pass=13,skipped=24,warn=1"),
     ]
@@ -115,11 +116,8 @@ def test_the_exit_code_tells_whether_the_data_was_accepted(warehouse, source, fa
 
 
 def test_revisions_are_merged_and_streamed_from_the_command_line(warehouse, source, tmp_path):
-    cells = [row[:5] for row in clean_edition()]
-    feeds = [
-        write_parquet(tmp_path / f"{n}.parquet", [revision(n, 0, "delete", cells[n], None)], REVISIONS_SCHEMA)
-        for n in range(2)
-    ]
+    deletes = [revision(n, 0, "delete", clean_edition()[n][:5], None) for n in range(2)]
+    feeds = [write_parquet(tmp_path / f"feed {row[0]}", [row], REVISIONS_SCHEMA) for row in deletes]
     table = warehouse.table(RAW, "revised_counts")
     assert main(["ingest", source, warehouse.root, "--prefix", warehouse.prefix]) == 0
     assert main(["merge", feeds[0], warehouse.root]) == 0
