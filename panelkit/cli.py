@@ -102,7 +102,10 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge revisions into the revised counts, which start as a copy of the raw table."""
     warehouse = Warehouse(spark, args.destination)
     feed = spark.read.schema(REVISIONS_SCHEMA).parquet(args.source)
-    revisions.revise(warehouse, warehouse.table(RAW, RAW_COUNTS).read(), feed)
+    raw = warehouse.table(RAW, RAW_COUNTS).read()
+    if args.fresh:
+        revisions.store_counts(warehouse.table(RAW, revisions.REVISED_COUNTS), raw)
+    revisions.revise(warehouse, raw, feed)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -129,6 +132,11 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(ROWS_SHOWN, truncate=False)
 
 
+def year(text: str) -> int:
+    """A year in which an edition can end."""
+    return edition_years(int(text)).last
+
+
 def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
     module, _, function = name.partition(".")
     try:
@@ -144,8 +152,9 @@ ARGUMENTS = {
     "job": {"choices": STREAMS},
     "query": {"type": _find_query, "help": "module.function, such as models.yearly_diversity"},
     "data_dir": {"help": "a folder that holds each input table as <name>.parquet"},
-    "--last-year": {"type": int, "default": LAST_YEAR, "help": "the edition's last year"},
+    "--last-year": {"type": year, "default": LAST_YEAR, "help": "the edition's last year"},
     "--prefix": {"default": "", "help": "put before the layers' names in the catalog"},
+    "--fresh": {"action": "store_true", "help": "start again from the raw table"},
     "--every": {"help": "an interval such as '5 minutes'; by default, stop when caught up"},
     "--output": {"help": "a new folder for the result as Parquet"},
 }
@@ -159,7 +168,7 @@ COMMANDS = {
     "explore": (_explore, ["source"]),
     "check": (_check, ["source", "--last-year"]),
     "quarantine": (_quarantine, ["source", "destination", "--last-year", "--prefix"]),
-    "merge": (_merge, ["source", "destination"]),
+    "merge": (_merge, ["source", "destination", "--fresh"]),
     "stream": (_stream, ["job", "source", "table", "--every"]),
     "files": (_files, ["table"]),
     "query": (_query, ["query", "data_dir", "--output"]),

@@ -26,6 +26,7 @@ SEXES = tuple(SEX_CODES.values())
 
 # Counts are rounded to this step, and a cell that would come to zero is left out.
 ROUNDING_STEP = 5
+MAX_ROUNDING_ERROR = ROUNDING_STEP // 2
 
 # A name that starts with this pools several rare names.
 CATCH_ALL_PREFIX = "_"

@@ -61,6 +61,10 @@ def write_browser_files(
 ) -> str:
     """Replace ``site`` by the live content of ``export``, and return the folder to serve."""
     files = site.files
+    documents = {
+        name: export.files.read_text(document_path(export, name))
+        for name in (DIVERSITY.document, GAP.document, MANIFEST)
+    }
     with site.publish() as draft:
         # Spark chooses its own file names, so the pages get theirs afterwards.
         unnamed = f"{draft}/series/unnamed"
@@ -70,10 +74,9 @@ def write_browser_files(
             page = folder.removeprefix("page=")
             files.rename(f"{unnamed}/{folder}/{written}", f"{draft}/series/{page}.json")
         files.remove(unnamed)
-        for document in (DIVERSITY.document, GAP.document, MANIFEST):
-            text = export.files.read_text(document_path(export, document))
+        for name, text in documents.items():
             content = json.loads(text, object_hook=_in_site_terms)
-            files.create_text(f"{draft}/{document}.json", document_json(content))
+            files.create_text(f"{draft}/{name}.json", document_json(content))
     return draft
 
 

@@ -3,13 +3,13 @@
 ``counts`` always stands for usable staged rows, in which repeated rows add up.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.edition import NATION, REGION
+from panelkit.edition import MAX_ROUNDING_ERROR, NATION, REGION
 from panelkit.functions.numbers import effective_number
 from panelkit.operators.concentration import histogram
-from panelkit.operators.groups import top_k_per_group, total_by, with_share
+from panelkit.operators.groups import attach, top_k_per_group, total_by, with_share
 from panelkit.operators.hierarchy import per_level
 from panelkit.operators.ordering import with_running_totals
 from panelkit.operators.series import low_period, peak_period, previous_value
@@ -47,6 +47,28 @@ def concentration_curve(counts: DataFrame) -> DataFrame:
     )
 
 
+def rank_bounds(counts: DataFrame) -> DataFrame:
+    """The best and the worst place that each name can really have in its year and sex.
+
+    Rounding hides the order of close counts. A name is certainly behind only those whose count
+    is larger by more than both rounding errors together, and certainly ahead of as few.
+    """
+    names = total_by(counts, [*COHORT, "name"], "births")
+    slack = 2 * MAX_ROUNDING_ERROR
+
+    def names_from(offset: int) -> Column:
+        by_count = Window.partitionBy(*COHORT).orderBy(F.desc("value"))
+        return F.sum("repeats").over(by_count.rangeBetween(Window.unboundedPreceding, -offset))
+
+    places = histogram(names, COHORT, "births").select(
+        *COHORT,
+        F.col("value").alias("births"),
+        (F.zeroifnull(names_from(slack + 1)) + 1).alias("best_place"),
+        names_from(-slack).alias("worst_place"),
+    )
+    return attach(names, places, [*COHORT, "births"])
+
+
 def _by_metric(diversity: DataFrame) -> DataFrame:
     doubles = diversity.selectExpr(*COHORT, *(f"double({name}) AS {name}" for name in METRICS))
     return doubles.unpivot(COHORT, list(METRICS), "metric", "current_value")

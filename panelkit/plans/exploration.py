@@ -82,7 +82,8 @@ def year_leaders(raw: DataFrame, years: Sequence[str]) -> DataFrame:
 
 
 def _by_year_and_sex(rows: DataFrame) -> DataFrame:
-    return rows.orderBy(F.asc_nulls_last("periode"), F.asc_nulls_last("sexe"))
+    # The input split breaks ties, so that a much repeated row is not sorted by one task.
+    return rows.orderBy(*map(F.asc_nulls_last, ["periode", "sexe"]), F.spark_partition_id())
 
 
 def name_sketches(counts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ publisher's list of zones.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.edition import DEPARTMENT, LEVELS, NATION, REGION, YEARS
+from panelkit.edition import DEPARTMENT, LEVELS, MAX_ROUNDING_ERROR, NATION, REGION, YEARS
 from panelkit.functions.numbers import power_of_ten, relative_gap
 from panelkit.functions.periods import Span, decade
 from panelkit.operators.checks import count_by
@@ -122,6 +122,31 @@ def gap_by_name_size(counts: DataFrame) -> DataFrame:
     return classes.withColumn("gap_share", relative_gap("national_births", "regional_births"))
 
 
+def unexplained_gaps(counts: DataFrame, zones: DataFrame, years: Span = YEARS) -> DataFrame:
+    """The names whose regional sum in a year cannot come from the same births as their national.
+
+    Every published count may be off by the rounding error, and every covered region without a
+    row may hide as many births. ``excess`` is by how much the gap goes beyond all of that:
+    positive where the regions lack births, negative where they have too many.
+    """
+    covering = F.explode(F.filter(years.spine(), lambda year: year >= F.col("premiere_annee")))
+    regions = at_level(_listed(zones, "premiere_annee"), REGION).select(covering.alias("year"))
+    cases = counts.groupBy(*COHORT, "name").agg(
+        F.expr(f"sum(IF(level = '{NATION}', births, 0)) AS national_births"),
+        F.expr(f"sum(IF(level = '{REGION}', births, 0)) AS regional_births"),
+        F.expr(f"count_if(level = '{REGION}') AS regional_rows"),
+    )
+    # One row per year of the edition.
+    judged = cases.join(F.broadcast(count_by(regions, ["year"])), "year", "left").selectExpr(
+        *cases.columns,
+        "national_births - regional_births AS gap",
+        f"{MAX_ROUNDING_ERROR} * (1 + greatest(n_rows, regional_rows)) AS most",
+        f"-{MAX_ROUNDING_ERROR} * (1 + regional_rows) AS fewest",
+        "gap - least(most, greatest(fewest, gap)) AS excess",
+    )
+    return judged.select(*cases.columns, "excess").where("excess != 0")
+
+
 def department_region_gap(counts: DataFrame, zones: DataFrame) -> DataFrame:
     """Each region's births against the sum of its departments', per year."""
     totals = total_by(in_zones(counts, REGION, DEPARTMENT), [*ZONE, "year"], "births")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.edition import DEPARTMENT, ROUNDING_STEP, YEARS
+from panelkit.edition import DEPARTMENT, MAX_ROUNDING_ERROR, ROUNDING_STEP, YEARS
 from panelkit.functions.numbers import relative_gap
 from panelkit.functions.periods import Span
 from panelkit.operators.groups import attach, total_by
@@ -93,7 +93,7 @@ def true_diversity(national: DataFrame, registry: DataFrame, years: Span = YEARS
     ``hidden_births`` there really are, and then how they divide into names given once and twice.
     Without a registry total, or if no name gets past the smallest count, there is no estimate.
     """
-    slack = ROUNDING_STEP // 2
+    slack = MAX_ROUNDING_ERROR
     unpublished = range(1, slack + 1)
     smallest = range(slack + 1, ROUNDING_STEP + slack + 1)
 

@@ -80,6 +80,18 @@ def series_presence(published_rows: DataFrame, years: Span = YEARS) -> DataFrame
     )
 
 
+def filled_shares(series: DataFrame, years: Span = YEARS) -> DataFrame:
+    """From :func:`series_presence`: how much of the dense table is filling, per sex and in all."""
+    totals = series.rollup("sex").agg(
+        F.expr("count(*) AS n_series"), F.expr("sum(n_published) AS n_published")
+    )
+    return totals.selectExpr(
+        "*",
+        f"n_series * {len(years)} - n_published AS n_filled",
+        "n_filled / (n_filled + n_published) AS filled_share",
+    )
+
+
 def similar_curves(national: DataFrame, years: Span = YEARS, k: int = 5) -> DataFrame:
     """For each name, ``k`` names of the same sex whose yearly births have the nearest shape."""
     curves = sparse_vectors(national, SERIES, F.col("year") - years.first, "births")

@@ -58,6 +58,20 @@ WINDOW cohort AS (PARTITION BY year, sex),
 """
 
 
+def rounding_rank_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Between which places each national name really lies, given that counts are rounded."""
+    return diversity.rank_bounds(national_counts(spark, data_dir))
+
+
+RANK_BOUNDS_SQL = f"""
+WITH names AS ({NATIONAL_SQL})
+SELECT year, sex, own.name, own.births,
+       1 + count(*) FILTER (other.births - 2 > own.births + 2) AS best_place,
+       count(*) FILTER (other.births + 2 >= own.births - 2) AS worst_place
+FROM names AS own JOIN names AS other USING (year, sex) GROUP BY year, sex, own.name, own.births
+"""
+
+
 def concentration_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years in which each diversity index was highest and lowest, per sex."""
     return diversity.metric_extremes(marts.yearly_diversity(published_counts(spark, data_dir)))

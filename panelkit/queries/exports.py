@@ -1,5 +1,7 @@
 """The JSON export, written and then read back."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.edition import PRIOR_LAST_YEAR, YEARS, edition_years
@@ -78,11 +80,7 @@ def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unchecked_export(spark: SparkSession, data_dir: str) -> VersionedFolder:
     warehouse = Warehouse.scratch(spark)
-    models = Models(
-        staged_counts(spark, data_dir),
-        YEARS,
-        lambda name, table: warehouse.replace(MARTS, name, table),
-    )
+    models = Models(staged_counts(spark, data_dir), YEARS, partial(warehouse.replace, MARTS))
     source = table_path(data_dir, "name_counts")
     concurrently(spark, [models.diversity, models.gap, lambda: ingest(source, warehouse)])
     export.export_site(warehouse, read_table(spark, data_dir, "run_logs"))

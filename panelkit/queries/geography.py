@@ -132,6 +132,33 @@ FROM cases GROUP BY ALL
 """
 
 
+def unexplained_name_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names and years whose regional gap is more than rounding and suppression can cause."""
+    counts = usable_counts(spark, data_dir, NATION, REGION)
+    return geography.unexplained_gaps(counts, read_table(spark, data_dir, "geo_zones"))
+
+
+UNEXPLAINED_GAPS_SQL = f"""
+WITH cases AS (
+    SELECT year, sex, name,
+           coalesce(sum(births) FILTER (level = 'FRANCE'), 0)::BIGINT AS national_births,
+           coalesce(sum(births) FILTER (level = 'REG'), 0)::BIGINT AS regional_births,
+           count(*) FILTER (level = 'REG') AS regional_rows
+    FROM ({USABLE_SQL}) GROUP BY ALL
+), ranges AS (
+    SELECT *, regional_births - 2 * regional_rows AS low,
+           regional_births + 2 * greatest(regional_rows, (
+               SELECT count(*) FROM geo_zones
+               WHERE niveau_geographique = 'REG' AND premiere_annee <= year
+           )) AS high
+    FROM cases
+)
+SELECT * EXCLUDE (low, high),
+       if(national_births > high, national_births - 2 - high, national_births + 2 - low) AS excess
+FROM ranges WHERE national_births - 2 > high OR national_births + 2 < low
+"""
+
+
 def department_region_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region against the sum of its departments, per year."""
     counts = usable_counts(spark, data_dir, REGION, DEPARTMENT)

@@ -100,6 +100,19 @@ GROUP BY name, sex
 """
 
 
+def series_filled_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of filled-in years over all national series: per sex, and under null for both."""
+    return trends.filled_shares(series_presence(spark, data_dir))
+
+
+FILLED_SHARES_SQL = f"""
+SELECT sex, count(DISTINCT (name, sex)) AS n_series,
+       count(DISTINCT (name, sex, year)) AS n_published, 126 * n_series - n_published AS n_filled,
+       1 - n_published / (126 * n_series) AS filled_share
+FROM ({PUBLISHED_SQL}) GROUP BY ROLLUP (sex) HAVING count(*) > 0
+"""
+
+
 def similar_name_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each name, five names of the same sex whose national curves have the nearest shape."""
     return trends.similar_curves(national_counts(spark, data_dir))

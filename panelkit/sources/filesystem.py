@@ -36,6 +36,10 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
+    def matches(self, pattern: str) -> bool:
+        """Whether any file or folder matches a pattern."""
+        return bool(self._fs.globStatus(self._path(pattern)))
+
     def is_file(self, path: str) -> bool:
         """Whether the path names a single file."""
         return self._fs.isFile(self._path(path))

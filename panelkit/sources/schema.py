@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.session import local_frame
+from panelkit.sources.filesystem import FileSystem
 
 
 class MissingColumnsError(ValueError):
@@ -16,7 +17,9 @@ class MissingColumnsError(ValueError):
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file or folder with every column that any of its files has."""
+    """Read a Parquet file, folder or pattern with every column that any of its files has."""
+    if not FileSystem(spark, path).matches(path):
+        raise FileNotFoundError(f"There is no delivery at {path}")
     return spark.read.option("mergeSchema", True).parquet(path)
 
 

@@ -13,6 +13,7 @@ A folder has one writer at a time. What earlier runs wrote is never deleted:
 """
 
 import json
+import re
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 
 from panelkit.sources.filesystem import FileSystem, escape_glob
 
+VERSION_NAME = re.compile("v[0-9]+-[0-9a-f]{32}")
+
 
 class VersionedFolder:
     """A set of named parts, each a file or a folder, that changes in atomic steps."""
@@ -70,11 +73,14 @@ class VersionedFolder:
         self._own_parts.update(f"{draft}/{part}" for part in written)
 
     def superseded(self) -> list[str]:
-        """The stored parts that are not live: replaced ones, and what killed jobs left behind."""
+        """The paths that hold nothing live: replaced parts, and what killed jobs left behind."""
         live = set(self.parts().values())
-        versions = [f"{self.root}/{version}" for version in self.files.children(self.root)]
-        stored = (f"{folder}/{part}" for folder in versions for part in self.files.children(folder))
-        return [path for path in stored if path not in live]
+        stale = []
+        for version in filter(VERSION_NAME.fullmatch, self.files.children(self.root)):
+            folder = f"{self.root}/{version}"
+            parts = {f"{folder}/{part}" for part in self.files.children(folder)}
+            stale += sorted(parts - live) if parts & live else [folder]
+        return stale
 
     def remove_own_superseded(self) -> None:
         """Remove the parts that this very object wrote and that are no longer live."""

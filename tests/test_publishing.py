@@ -28,7 +28,7 @@ def faulty_source(tmp_path):
     return write_parquet(tmp_path / "faulty.parquet", clean_edition() + clean_edition()[:1])
 
 
-def test_a_sound_edition_is_published_and_a_faulty_one_is_not(warehouse, source, faulty_source):
+def test_only_a_sound_edition_is_published(warehouse, source, faulty_source, caplog):
     publication = publish_edition(source, warehouse, 1902)
     assert [model.n_rows for model in publication.build.models] == [45, 27, 3, 6]
     assert (publication.load.n_rows, publication.export.n_rows) == (45, 17)
@@ -47,6 +47,8 @@ def test_a_sound_edition_is_published_and_a_faulty_one_is_not(warehouse, source,
         (1, "pass=38,warn=1"),
         (2, "fail=1,pass=13,skipped=24,warn=1"),
     ]
+    export.export_site(warehouse)
+    assert "The last build failed" in caplog.text
 
 
 def test_an_edition_that_lacks_its_last_year_is_refused(warehouse, source):
@@ -123,6 +125,19 @@ def test_revisions_are_merged_and_streamed_from_the_command_line(warehouse, sour
     assert main(["merge", feeds[0], warehouse.root]) == 0
     assert main(["stream", "revisions", feeds[1], table.root]) == 0
     assert table.read().where("NOT deleted").count() == 43
+    assert main(["merge", feeds[1], warehouse.root, "--fresh"]) == 0
+    assert table.read().where("NOT deleted").count() == 44
+
+
+def test_mistaken_arguments_are_refused_before_anything_is_written(warehouse, source, caplog):
+    assert main(["publish", f"{source}.missing", warehouse.root]) == 1
+    assert main(["site", warehouse.root]) == 1
+    assert "no delivery" in caplog.text and "has been exported" in caplog.text
+    with pytest.raises(SystemExit):
+        main(["publish", source, warehouse.root, "--last-year", "1800"])
+    with pytest.raises(ValueError):
+        publish_edition(source, warehouse, 1800)
+    assert not warehouse.export.files.exists(warehouse.root)
 
 
 def test_queries_run_from_the_command_line(spark, source, odd_dir, tmp_path, capsys):

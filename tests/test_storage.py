@@ -48,7 +48,7 @@ def test_what_a_killed_job_left_behind_is_ignored_and_listed(spark, table):
         spark.range(9).write.parquet(f"{draft}/part=all")
         raise KeyboardInterrupt
     assert ids(table.read()) == [0, 1]
-    assert table.superseded() == [f"{draft}/part=all"]
+    assert table.superseded() == [draft]
 
 
 def test_the_slower_of_two_writers_is_refused(spark, table):
@@ -60,11 +60,13 @@ def test_the_slower_of_two_writers_is_refused(spark, table):
 def test_parts_are_replaced_and_emptied_one_by_one(spark, table):
     label = F.expr("id DIV 10")
     table.replace_parts(spark.range(0, 30, 10), label)
-    untouched = table.parts()["part=0"]
+    before = table.parts()
+    table.files.create_text(f"{table.root}/someone else's/notes.txt", "")
     table.replace_parts(spark.range(11, 13), label, only=["1", "2"])
     assert ids(table.read()) == [0, 11, 12]
     assert ids(table.read(["1", "7"])) == [11, 12]
-    assert table.parts()["part=0"] == untouched
+    assert table.parts()["part=0"] == before["part=0"]
+    assert table.superseded() == [before["part=1"], before["part=2"]]
 
 
 def test_appending_under_the_same_label_does_not_double_rows(spark, table):
@@ -78,9 +80,11 @@ def test_only_files_of_the_same_run_are_ever_removed(spark, table):
     of_earlier_run = table.location()
     later_run = StoredTable(spark, table.root)
     later_run.replace(spark.range(2))
+    of_this_run = later_run.location()
     later_run.replace(spark.range(3))
     later_run.remove_own_superseded()
-    assert later_run.superseded() == [of_earlier_run]
+    assert table.files.exists(of_earlier_run)
+    assert not table.files.exists(of_this_run)
     assert ids(later_run.read()) == [0, 1, 2]
 
 
