@@ -14,6 +14,7 @@ def level_shifts(
     keys: Sequence[str],
     period: str,
     value: str,
+    events: str,
     reach: int = 5,
     min_score: float = 5.0,
     min_change: float = 0.02,
@@ -23,8 +24,9 @@ def level_shifts(
     A step is a jump that the medians of the ``reach`` periods before and after it confirm, which
     a drift or a lone outlier does not pass. A spike is a period far to one side of both medians.
     ``expected`` and ``observed`` are the old and the new level. ``score`` is the size of the
-    change on a log scale, in units of the series' own noise around that time. A change must
-    reach both ``min_score`` and about the fraction ``min_change``.
+    change on a log scale, in units of the series' own noise around that time. That noise is
+    taken to be no less than chance alone gives the number of ``events`` behind the values. A
+    change must reach both ``min_score`` and about the fraction ``min_change``.
 
     ``series`` has one row per key and period, so a window never holds more than the periods.
     """
@@ -36,17 +38,21 @@ def level_shifts(
         middle = F.get(values, F.shiftright(size, 1)) + F.get(values, F.shiftright(size - 1, 1))
         return F.when(size > reach // 2, middle / 2)
 
-    logs = series.where(f"`{value}` > 0").select(*keys, period, F.log(value).alias("x"))
+    logs = series.where(f"`{value}` > 0").select(*keys, period, events, F.log(value).alias("x"))
     jumps = logs.withColumn("jump", F.col("x") - F.lag("x").over(timeline))
     context = jumps.withColumns(
         {
             "before": median("x", -reach, -1),
             "onward": median("x", 0, reach - 1),
             "after": median("x", 1, reach),
+            "typical_events": median(events, -reach, reach),
             "typical_jump": median(F.abs("jump"), -4 * reach, 4 * reach),
         }
     )
-    noise = f"greatest({NOISE_PER_MEDIAN_JUMP} * typical_jump, {min_change / min_score})"
+    noise = (
+        f"greatest({NOISE_PER_MEDIAN_JUMP} * typical_jump, pow(typical_events, -0.5),"
+        f" {min_change / min_score})"
+    )
     scored = context.selectExpr(
         "*",
         "signum(onward - before) * jump AS rise",

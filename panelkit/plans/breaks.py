@@ -29,6 +29,7 @@ def series_breaks(counts: DataFrame, registry: DataFrame, years: Span = YEARS) -
 
     ``expected`` and ``observed`` are the figure before and at the break. ``score`` measures a
     step or spike in units of the series' noise; the other kinds are certain and have none.
+    Spikes of both kinds in one year point at a fault in the registry rather than in the file.
     Malformed zone codes are typing errors rather than series, and are left to the checks.
     """
     totals = checkpointed(total_by(counts, [*ZONE, "year"], "births"))
@@ -87,12 +88,16 @@ def _registry_changes(in_file: DataFrame, departments: DataFrame) -> DataFrame:
 
 
 def _shifts(zone_years: DataFrame) -> DataFrame:
-    ratios = zone_years.selectExpr(
+    signals = zone_years.selectExpr(
         *ZONE,
         "year",
-        f"try_divide(births, IF(level = '{NATION}', all_births, official_births)) AS completeness",
-        f"try_divide(IF(level = '{REGION}', births, official_births), all_births) AS weight",
+        f"""
+        stack(2,
+            'completeness', births, IF(level = '{NATION}', all_births, official_births),
+            'weight', IF(level = '{REGION}', births, official_births), all_births
+        ) AS (signal, part, whole)
+        """,
     )
-    signals = ratios.unpivot([*ZONE, "year"], ["completeness", "weight"], "signal", "ratio")
-    shifts = level_shifts(signals, [*ZONE, "signal"], "year", "ratio")
+    ratios = signals.withColumn("ratio", F.try_divide("part", "whole"))
+    shifts = level_shifts(ratios, [*ZONE, "signal"], "year", "ratio", events="part")
     return shifts.withColumn("kind", F.expr("signal || '_' || shape"))

@@ -219,7 +219,8 @@ def test_steps_and_spikes_are_dated_and_drift_is_ignored(spark):
     rows += [("flat", int(year), 1.0) for year in years]
     rows += [("short", 1900, 1.0), ("nil", 1900, 0.0)]
     series = local_frame(spark, rows, "key string, t int, v double")
-    shifts = level_shifts(series, ["key"], "t", "v")
+    assert level_shifts(series.withColumn("n", F.lit(20)), ["key"], "t", "v", "n").isEmpty()
+    shifts = level_shifts(series.withColumn("n", F.lit(10**6)), ["key"], "t", "v", "n")
     assert sorted(bag(shifts.select("key", "t", "shape"))) == [
         ("spike", 1987, "spike"),
         ("step", 1946, "step"),
