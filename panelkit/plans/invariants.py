@@ -60,7 +60,7 @@ def summarize_series(series: DataFrame) -> DataFrame:
 
 def repeated_cells(staged: DataFrame) -> DataFrame:
     """A name, sex, year and zone has one row."""
-    return checks.repeated_keys(staged, CELL)
+    return checks.repeated_periods(staged, CELL, "year")
 
 
 def unrounded_counts(staged: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Counts compress to about three bytes a row, so even a small file is worth several tasks.
+    # Counts compress to about three bytes a row, so even a small input is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A build compiles more than the default 100 classes, and would evict them before reuse.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Most aggregations end in a few hundred rows, for which a page of 64 MB is wasted.

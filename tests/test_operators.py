@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.periods import Span
 from panelkit.operators import smoothing
+from panelkit.operators.checks import repeated_periods
 from panelkit.operators.concentration import concentration, histogram
 from panelkit.operators.graph import connected_components, one_edit_links
 from panelkit.operators.groups import attach, top_k_per_group
@@ -91,6 +92,17 @@ def test_distinct_periods_are_counted_exactly_over_the_whole_integer_range(spark
     assert bag(period_coverage(frame, ["key"], "t")) == Counter(expected)
 
 
+@pytest.mark.parametrize("max_suspects", [0, 1000])
+def test_screening_misses_no_repeat_and_invents_none(spark, max_suspects):
+    rng = random.Random(max_suspects)
+    keys = product(["x", None], ["x", None], [None, *range(-70, 70)])
+    rows = [key for key in keys for _ in range(rng.choice([0, *[1] * 40, 2, 3]))]
+    rows += [(None, None, None)] * 2
+    frame = local_frame(spark, rows, "a string, b string, t int")
+    expected = [(*key, n) for key, n in Counter(rows).items() if n > 1]
+    assert bag(repeated_periods(frame, ["a", "b", "t"], "t", max_suspects)) == Counter(expected)
+
+
 def test_lags_run_on_after_a_series_ends(spark):
     frame = local_frame(spark, [("a", 1, 2), ("a", 1, 3), ("a", 2, 7)], "key string, t int, n int")
     expected = [("a", 1, 5, 0, 0), ("a", 2, 7, 5, 0), ("a", 3, 0, 7, 5), ("a", 4, 0, 0, 7)]
