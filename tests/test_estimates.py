@@ -78,10 +78,10 @@ def test_similar_curves_are_nearly_the_best(spark, data_dir):
     close = [True]
     for (name, sex), unit in units.items():
         true = {key[0]: unit @ units[key] for key in units if key[1] == sex and key[0] != name}
-        rows = found.pop((name, sex))
+        rows = found.pop((name, sex), [])
         cosines = [row.similarity for row in rows]
-        assert [row.place for row in rows] == [1, 2, 3, 4, 5]
-        assert len({row.neighbour for row in rows}) == 5
+        assert [row.place for row in rows] == [1, 2, 3, 4, 5][: len(true)]
+        assert len({row.neighbour for row in rows}) == len(rows)
         assert cosines == sorted(cosines, reverse=True)
         assert cosines == pytest.approx([true[row.neighbour] for row in rows], abs=1e-9)
         close += [a >= b - 0.05 for a, b in zip(cosines, sorted(true.values(), reverse=True))]
