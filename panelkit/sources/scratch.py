@@ -1,11 +1,13 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.sources.filesystem import escape_glob
+from panelkit.sources.filesystem import FileSystem, escape_glob
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +43,19 @@ def measured(frame: DataFrame) -> DataFrame:
     it is below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise. Left to adaptive
     execution, that choice would come only after the large side had been shuffled.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark, "lookup")
+    return _through_files(frame, scratch_path(frame.sparkSession, "lookup"))
+
+
+@contextmanager
+def briefly_measured(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`measured`, but the files are removed when the block ends."""
+    path = scratch_path(frame.sparkSession, "lookup")
+    try:
+        yield _through_files(frame, path)
+    finally:
+        FileSystem(frame.sparkSession, path).remove(path)
+
+
+def _through_files(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(escape_glob(path))
+    return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(path))

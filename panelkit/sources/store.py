@@ -14,7 +14,7 @@ A folder has one writer at a time. What earlier runs wrote is never deleted:
 
 import json
 import re
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
@@ -34,12 +34,12 @@ class VersionedFolder:
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
-        self._commits = f"{self.root}/_commits"
-        self._own_parts: set[str] = set()
+        self._version = 0
+        self._written: dict[str, set[str]] = {}
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return bool(self.files.children(self._commits))
+        return self._latest()["version"] > 0
 
     def parts(self) -> dict[str, str]:
         """The path of each live part, by name."""
@@ -69,31 +69,50 @@ class VersionedFolder:
         kept = {part: path for part, path in before["parts"].items() if keep and keep(part)}
         written = {part: f"{name}/{part}" for part in self.files.children(draft)}
         record = {"version": version, "parts": kept | written, **notes}
-        self.files.create_text(f"{self._commits}/{version:08d}.json", json.dumps(record))
-        self._own_parts.update(f"{draft}/{part}" for part in written)
+        self.files.create_text(self._record(version), json.dumps(record))
+        self._written[draft] = {f"{draft}/{part}" for part in written}
 
     def superseded(self) -> list[str]:
         """The paths that hold nothing live: replaced parts, and what killed jobs left behind."""
+        versions = filter(VERSION_NAME.fullmatch, self.files.children(self.root))
+        folders = (f"{self.root}/{version}" for version in versions)
+        return self._stale({folder: self._children(folder) for folder in folders})
+
+    def remove_own_superseded(self) -> None:
+        """Remove what this very object wrote and has since replaced."""
+        stale = set(self._stale(self._written))
+        for path in stale:
+            self.files.remove(path)
+        self._written = {
+            folder: parts - stale for folder, parts in self._written.items() if folder not in stale
+        }
+
+    def _stale(self, folders: Mapping[str, set[str]]) -> list[str]:
+        """Each folder's parts that are not live, or the folder itself if none of them is."""
         live = set(self.parts().values())
         stale = []
-        for version in filter(VERSION_NAME.fullmatch, self.files.children(self.root)):
-            folder = f"{self.root}/{version}"
-            parts = {f"{folder}/{part}" for part in self.files.children(folder)}
+        for folder, parts in folders.items():
             stale += sorted(parts - live) if parts & live else [folder]
         return stale
 
-    def remove_own_superseded(self) -> None:
-        """Remove the parts that this very object wrote and that are no longer live."""
-        stale = self._own_parts.difference(self.parts().values())
-        for path in stale:
-            self.files.remove(path)
-        self._own_parts -= stale
+    def _children(self, folder: str) -> set[str]:
+        return {f"{folder}/{part}" for part in self.files.children(folder)}
+
+    def _record(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:08d}.json"
 
     def _latest(self) -> dict:
-        commits = self.files.children(self._commits)
-        if not commits:
+        # A stream commits very often, so the records are listed once and then followed one by one.
+        if not self._version:
+            records = self.files.children(f"{self.root}/_commits")
+            self._version = int(records[-1].removesuffix(".json")) if records else 0
+        version = self._version
+        while self.files.exists(self._record(version + 1)):
+            version += 1
+        self._version = version
+        if not version:
             return {"version": 0, "parts": {}}
-        return json.loads(self.files.read_text(f"{self._commits}/{commits[-1]}"))
+        return json.loads(self.files.read_text(self._record(version)))
 
     def _paths(self, record: dict) -> dict[str, str]:
         return {part: f"{self.root}/{path}" for part, path in record["parts"].items()}

@@ -1,6 +1,8 @@
 """The analytical tables and their checks, on an edition small enough to work out by hand."""
 
+import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +72,24 @@ def test_a_clean_edition_passes_all_blocking_checks(staged):
     ]
 
 
+@pytest.mark.parametrize("n_partitions", [1, 7])
+def test_any_sound_edition_passes_and_filling_can_be_undone(spark, n_partitions):
+    rng, years = random.Random(n_partitions), edition_years(1970)
+    cells = product("12", "ABCDEFGHIJKLMNOP", range(years.first, years.last + 1))
+    rows = [
+        (sex, name, str(year), "FRANCE", "F", 5 * rng.randint(1, 10 ** rng.randrange(7)), None)
+        for sex, name, year in cells
+        if name == "A" or rng.random() < 0.6
+    ]
+    rows += [(*row[:3], "REG", "11", *row[5:]) for row in rows]
+    staged = stage(local_frame(spark, rows, COUNTS_SCHEMA).repartition(n_partitions))
+    assert quality_report(staged, years).where("status != 'pass'").isEmpty()
+    columns = ["name", "sex", "year", "births"]
+    series = marts.national_series(staged, years)
+    national = staged.where("level = 'FRANCE'")
+    assert bag(series.where("published").select(columns)) == bag(national.select(columns))
+
+
 def test_a_late_zone_must_start_in_exactly_its_year(spark):
     rows = [("REG", "06", 2012), ("DEP", "976", 2011), ("DEP", "976", 2012), ("DEP", "06", 2012)]
     zones = local_frame(spark, rows, "level string, zone string, year int")

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelkit.session import concurrently
-from panelkit.sources.scratch import measured, shared_folder
+from panelkit.sources.scratch import briefly_measured, measured, shared_folder
 from panelkit.sources.store import StoredTable
 from panelkit.sources.warehouse import MARTS, Warehouse
 
@@ -85,7 +85,7 @@ def test_only_files_of_the_same_run_are_ever_removed(spark, table):
     later_run.remove_own_superseded()
     assert table.files.exists(of_earlier_run)
     assert not table.files.exists(of_this_run)
-    assert ids(later_run.read()) == [0, 1, 2]
+    assert ids(later_run.read()) == ids(table.read()) == [0, 1, 2]
 
 
 def test_the_catalog_follows_new_rows_and_new_columns(spark, warehouse):
@@ -114,6 +114,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(file.startswith(configured) for file in measured(spark.range(3)).inputFiles())
 
 
+def test_a_brief_intermediate_result_leaves_no_files(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.glob("lookup-*"))
+    with briefly_measured(spark.range(3)) as rows:
+        assert ids(rows) == [0, 1, 2]
+    assert set(folder.glob("lookup-*")) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
