@@ -69,34 +69,40 @@ FROM ({REGIONAL_GAP_SQL})
 """
 
 
+def _write_manifest(folder: VersionedFolder, data_dir: str) -> None:
+    spark = folder.spark
+    origin = open_delivery(spark, table_path(data_dir, "name_counts")).origin
+    staged, logs = staged_counts(spark, data_dir), read_table(spark, data_dir, "run_logs")
+    export.export_manifest(folder, origin, staged, published(staged), logs)
+
+
 def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest's account of the source, the years, the rows and the last run."""
     folder = _new_export(spark)
-    delivery = open_delivery(spark, table_path(data_dir, "name_counts"))
-    staged, logs = stage(delivery.rows), read_table(spark, data_dir, "run_logs")
-    export.export_manifest(folder, delivery.origin, staged, published(staged), logs)
+    _write_manifest(folder, data_dir)
     return export.read_manifest(folder)
 
 
-def _unchecked_export(spark: SparkSession, data_dir: str) -> VersionedFolder:
+def export_site_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the analytical tables unchecked, export them and list the documents."""
     warehouse = Warehouse.scratch(spark)
     models = Models(staged_counts(spark, data_dir), YEARS, partial(warehouse.replace, MARTS))
     source = table_path(data_dir, "name_counts")
     concurrently(spark, [models.diversity, models.gap, lambda: ingest(source, warehouse)])
     export.export_site(warehouse, read_table(spark, data_dir, "run_logs"))
-    return warehouse.export
-
-
-def export_site_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the analytical tables unchecked, export them and list the documents."""
-    return export.list_documents(_unchecked_export(spark, data_dir))
+    return export.list_documents(warehouse.export)
 
 
 def export_browser_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn a whole export into plain files that a browser can fetch, and list them."""
-    folder = _new_export(spark)
-    browser.write_browser_files(_unchecked_export(spark, data_dir), folder)
-    return browser.list_browser_files(folder)
+    """Export the current edition, turn that into plain files for a browser, and list them."""
+    folder, site = _new_export(spark), _new_export(spark)
+    staged = staged_counts(spark, data_dir)
+    shards.export_shards(folder, published(staged))
+    export.export_summary(folder, export.DIVERSITY, marts.yearly_diversity(published(staged)))
+    export.export_summary(folder, export.GAP, marts.regional_gap(staged))
+    _write_manifest(folder, data_dir)
+    browser.write_browser_files(folder, site)
+    return browser.list_browser_files(site)
 
 
 def restore_series_from_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """File fingerprints, which tell for every loaded row which bytes it came from."""
 
 import hashlib
+import os
 import re
 from collections.abc import Iterator, Sequence
 from datetime import datetime
@@ -8,6 +9,7 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ SOURCE_FILE = "_source_file"
 # A larger file is hashed block by block instead of being held in memory.
 MAX_WHOLE_FILE_BYTES = 128 * 1024**2
 
+# A Parquet file ends in its footer, the footer's length in four bytes, and four magic bytes.
+TRAILER_BYTES = 8
+
 # At a few hundred bytes each, this many fingerprints are safe to broadcast.
 MAX_BROADCAST_FILES = 1_000_000
 
@@ -38,15 +43,18 @@ def uri_pattern(uri: str) -> str:
 def fingerprint_files(
     spark: SparkSession, paths: Sequence[str], max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """``(_source_file, n_bytes, sha256)`` for every data file at or below the paths.
+    """``(_source_file, n_bytes, sha256, footer)`` for every Parquet file at or below the paths.
 
     Executors hash the files in parallel. Those above ``max_whole_bytes`` are read through
     pyarrow's file systems, which need the same access to the storage as Spark has.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load(list(paths)).select(source_file(), F.expr("length AS n_bytes"), "content")
-    small = files.where(f"n_bytes <= {max_whole_bytes}")
-    hashed = small.select(SOURCE_FILE, "n_bytes", F.sha2("content", 256).alias("sha256"))
+    length = ", ".join(f"substr(content, {i - TRAILER_BYTES}, 1)" for i in reversed(range(4)))
+    footer = f"substr(content, -{TRAILER_BYTES} - int(conv(hex(concat({length})), 16, 10)))"
+    hashed = files.where(f"n_bytes <= {max_whole_bytes}").selectExpr(
+        SOURCE_FILE, "n_bytes", "sha2(content, 256) AS sha256", f"{footer} AS footer"
+    )
     large = files.where(f"n_bytes > {max_whole_bytes}").drop("content")
     if n_large := large.count():
         streamed = large.repartition(n_large, SOURCE_FILE).mapInArrow(_hash_files, hashed.schema)
@@ -55,14 +63,14 @@ def fingerprint_files(
 
 
 def _hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        digests = []
-        for uri in batch[SOURCE_FILE].to_pylist():
-            ascii_uri = quote(re.sub(r"^s3[an]:", "s3:", uri), safe="%/:@")
-            files, path = arrow_fs.FileSystem.from_uri(ascii_uri)
-            with files.open_input_stream(path, compression=None) as stream:
-                digests.append(hashlib.file_digest(stream, "sha256").hexdigest())
-        yield batch.append_column("sha256", pa.array(digests, pa.string()))
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        uri = quote(re.sub(r"^s3[an]:", "s3:", file[SOURCE_FILE]), safe="%/:@")
+        storage, path = arrow_fs.FileSystem.from_uri(uri)
+        with storage.open_input_file(path) as stream:
+            digest = hashlib.file_digest(stream, "sha256").hexdigest()
+            stream.seek(-TRAILER_BYTES, os.SEEK_END)
+            stream.seek(-TRAILER_BYTES - int.from_bytes(stream.read(4), "little"), os.SEEK_END)
+            yield pa.RecordBatch.from_pylist([{**file, "sha256": digest, "footer": stream.read()}])
 
 
 def with_lineage(
@@ -76,22 +84,28 @@ def with_lineage(
     return stamped.join(hashes, SOURCE_FILE, "left").drop(SOURCE_FILE)
 
 
-def file_inventory(spark: SparkSession, path: str) -> DataFrame:
+def file_inventory(
+    spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
     """``(file_name, n_bytes, n_rows, sha256)`` for each file of a Parquet table.
 
-    ``file_name`` is the path below the table's folder, or the name of a single file.
+    ``file_name`` is the path below the table's folder, or the name of a single file. Each file is
+    read once and never decoded: its footer tells how many rows it has.
     """
     files = FileSystem(spark, path)
     root = files.qualified(path)
     folder = root.rpartition("/")[0] if files.is_file(root) else root
-    # With a column that no file has, only the row counts in the footers are read.
-    rows = spark.read.schema("_nothing int").option("recursiveFileLookup", True).parquet(path)
-    counts = rows.groupBy(source_file()).count()
     decoded = f"url_decode(replace({SOURCE_FILE}, '+', '%2B'))"
     depth = len(re.split("/+", folder))
-    return fingerprint_files(spark, [path]).join(counts, SOURCE_FILE, "left").selectExpr(
-        f"split({decoded}, '/+', {depth + 1})[{depth}] AS file_name",
-        "n_bytes",
-        "coalesce(count, 0) AS n_rows",
-        "sha256",
+    described = fingerprint_files(spark, [path], max_whole_bytes).selectExpr(
+        f"split({decoded}, '/+', {depth + 1})[{depth}] AS file_name", "n_bytes", "footer", "sha256"
     )
+    schema = "file_name string, n_bytes bigint, n_rows bigint, sha256 string"
+    return described.mapInArrow(_count_rows, schema)
+
+
+def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        footers = map(pa.BufferReader, batch["footer"].to_pylist())
+        n_rows = pa.array([pq.read_metadata(footer).num_rows for footer in footers], pa.int64())
+        yield batch.set_column(batch.schema.get_field_index("footer"), "n_rows", n_rows)

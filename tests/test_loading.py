@@ -12,7 +12,7 @@ from panelkit.plans.quarantine import ACCEPTED_COUNTS, QUARANTINED_COUNTS, quara
 from panelkit.plans.staging import publish_staging
 from panelkit.queries import loading
 from panelkit.queries.inputs import raw_counts
-from panelkit.sources.lineage import LINEAGE_COLUMNS, file_inventory, fingerprint_files
+from panelkit.sources.lineage import LINEAGE_COLUMNS, file_inventory
 from panelkit.sources.schema import MissingColumnsError
 from panelkit.sources.tables import COUNT_COLUMNS, COUNTS_SCHEMA, table_path
 from panelkit.sources.warehouse import RAW
@@ -63,8 +63,8 @@ def test_large_files_are_hashed_in_blocks_to_the_same_digest(spark, tmp_path):
     small = write_parquet(tmp_path / "small.parquet", [])
     large = write_parquet(tmp_path / "a b+é" / "large%20.gz", clean_edition())
     limit = Path(small).stat().st_size
-    found = fingerprint_files(spark, [str(tmp_path)], max_whole_bytes=limit).collect()
-    assert sorted(row.sha256 for row in found) == sorted([sha256(small), sha256(large)])
+    found = file_inventory(spark, str(tmp_path), max_whole_bytes=limit).select("n_rows", "sha256")
+    assert sorted(found.collect()) == [(0, sha256(small)), (45, sha256(large))]
 
 
 def test_column_names_may_have_any_case_and_extra_columns_are_kept(warehouse, tmp_path):
