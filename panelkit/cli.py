@@ -23,7 +23,7 @@ from panelkit.plans.staging import stage
 from panelkit.session import get_session
 from panelkit.sources.schema import MissingColumnsError, read_delivery, require_columns
 from panelkit.sources.store import StoredTable, VersionedFolder
-from panelkit.sources.tables import COUNT_COLUMNS, COUNTS_SCHEMA, REVISIONS_SCHEMA
+from panelkit.sources.tables import COUNT_COLUMNS, COUNTS_SCHEMA, REVISIONS_SCHEMA, read_declared
 from panelkit.sources.warehouse import RAW, Warehouse
 from panelkit.streaming import counts as count_streams
 from panelkit.streaming import revisions as revision_streams
@@ -101,7 +101,7 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge revisions into the revised counts, which start as a copy of the raw table."""
     warehouse = Warehouse(spark, args.destination)
-    feed = spark.read.schema(REVISIONS_SCHEMA).parquet(args.source)
+    feed = read_declared(spark, args.source, REVISIONS_SCHEMA)
     raw = warehouse.table(RAW, RAW_COUNTS).read()
     if args.fresh:
         revisions.store_counts(warehouse.table(RAW, revisions.REVISED_COUNTS), raw)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.session import local_frame
 from panelkit.sources.filesystem import FileSystem
+from panelkit.sources.tables import listing_options
 
 
 class MissingColumnsError(ValueError):
@@ -20,7 +21,7 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file, folder or pattern with every column that any of its files has."""
     if not FileSystem(spark, path).matches(path):
         raise FileNotFoundError(f"There is no delivery at {path}")
-    return spark.read.option("mergeSchema", True).parquet(path)
+    return spark.read.parquet(path, mergeSchema=True, **listing_options(spark, path))
 
 
 def missing_columns(frame: DataFrame, required: Iterable[str]) -> list[str]:

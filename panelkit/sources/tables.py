@@ -5,6 +5,8 @@ A data folder holds each table as ``<name>.parquet``, which is one file or a fol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelkit.sources.filesystem import FileSystem
+
 # The columns that identify one published count, and all columns of a delivery.
 CELL_COLUMNS = ("sexe", "prenom", "periode", "niveau_geographique", "geographie")
 COUNT_COLUMNS = (*CELL_COLUMNS, "valeur", "rang")
@@ -37,6 +39,20 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def listing_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """Reader options under which no file below a path is missed.
+
+    By itself Spark enters only subfolders named ``column=value``, and skips others in silence.
+    """
+    partitioned = FileSystem(spark, path).matches(f"{path}/*=*")
+    return {} if partitioned else {"recursiveFileLookup": "true"}
+
+
+def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read Parquet files against a declared schema, which spares Spark a job to infer it."""
+    return spark.read.schema(schema).parquet(path, **listing_options(spark, path))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table against its declared schema, which spares Spark a job to infer it."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    """Read one table of a data folder."""
+    return read_declared(spark, table_path(data_dir, table), SCHEMAS[table])

@@ -8,6 +8,7 @@ from panelkit.functions.text import literal_sql
 from panelkit.sources.filesystem import FileSystem, escape_glob
 from panelkit.sources.scratch import scratch_path
 from panelkit.sources.store import StoredTable, VersionedFolder
+from panelkit.sources.tables import listing_options
 
 RAW = "raw"
 STAGING = "staging"
@@ -64,6 +65,14 @@ class Warehouse:
         catalog.createTable(qualified, location, "parquet", schema)
         return qualified
 
+    def link(self, layer: str, name: str, path: str) -> str:
+        """Give Parquet files that lie elsewhere a new name in a layer, without copying them."""
+        qualified = self._qualified(layer, name)
+        location = FileSystem(self.spark, path).qualified(path)
+        options = listing_options(self.spark, path)
+        self.spark.catalog.createTable(qualified, location, "parquet", **options)
+        return qualified
+
     def publish_view(self, layer: str, name: str, query: str) -> DataFrame:
         """Name a SQL query in a layer, storing no rows."""
         qualified = self._qualified(layer, name)

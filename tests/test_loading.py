@@ -12,6 +12,7 @@ from panelkit.plans.quarantine import ACCEPTED_COUNTS, QUARANTINED_COUNTS, quara
 from panelkit.plans.staging import publish_staging
 from panelkit.queries import loading
 from panelkit.queries.inputs import raw_counts
+from panelkit.queries.streams import stream_ingest_counts
 from panelkit.sources.lineage import LINEAGE_COLUMNS, file_inventory
 from panelkit.sources.schema import MissingColumnsError
 from panelkit.sources.tables import COUNT_COLUMNS, COUNTS_SCHEMA, table_path
@@ -59,6 +60,17 @@ def test_the_inventory_skips_markers_and_keeps_copies_in_subfolders(spark, tmp_p
     assert sorted(inventory.collect()) == [(name, 45, sha256(tmp_path / name)) for name in names]
 
 
+@pytest.mark.parametrize("folders", [("", "late/more"), ("batch=1", "batch=2")])
+def test_files_in_subfolders_are_read_by_every_kind_of_job(spark, warehouse, tmp_path, folders):
+    source = table_path(str(tmp_path), "name_counts")
+    for folder in folders:
+        write_parquet(Path(source, folder, "part.parquet"), clean_edition())
+    load = ingest(source, warehouse)
+    assert load.n_rows == raw_counts(spark, str(tmp_path)).count() == 90
+    assert ("batch" in load.rows.columns) == ("batch=1" in folders)
+    assert sum(row.n_rows for row in stream_ingest_counts(spark, str(tmp_path)).collect()) == 90
+
+
 def test_large_files_are_hashed_in_blocks_to_the_same_digest(spark, tmp_path):
     small = write_parquet(tmp_path / "small.parquet", [])
     large = write_parquet(tmp_path / "a b+é" / "large%20.gz", clean_edition())
