@@ -12,7 +12,7 @@ from panelkit.operators.concentration import concentration, histogram
 from panelkit.operators.groups import total_by, with_share
 from panelkit.operators.hierarchy import per_level
 from panelkit.operators.series import fill_gaps
-from panelkit.plans.staging import COHORT, SERIES, ZONE, at_level, published
+from panelkit.plans.staging import COHORT, SERIES, ZONE, at_level, parsed_once, published
 from panelkit.sources.scratch import measured
 
 NATIONAL_SERIES = "national_series"
@@ -44,7 +44,7 @@ def national_series(staged: DataFrame, years: Span = YEARS) -> DataFrame:
     or too few to publish. Shares are of the births in the file, not of all births.
     """
     national = at_level(staged, NATION).select("name", "sex", "year", "births", "rank")
-    series = fill_gaps(national, SERIES, "year", "births", years, observed="published")
+    series = fill_gaps(parsed_once(national), SERIES, "year", "births", years, observed="published")
     # Two totals per year of the span, summed before the zeros are added.
     totals = F.broadcast(total_by(published(staged, years), COHORT, "births"))
     return with_share(series, totals, COHORT, "births")

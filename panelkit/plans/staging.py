@@ -61,14 +61,19 @@ def in_zones(counts: DataFrame, *levels: str) -> DataFrame:
     return at_level(located, *levels) if levels else located
 
 
-def in_years(counts: DataFrame, years: Span) -> DataFrame:
-    """The rows whose year lies in the span.
+def parsed_once(counts: DataFrame) -> DataFrame:
+    """The same rows, made cheap to filter or join by year.
 
     Spark would copy the parsing of the year into every filter and join condition that mentions
     it. It cannot look through a generator, so behind this one the year is parsed once, and only
     for rows that have passed all other filters.
     """
-    return counts.withColumn("year", F.expr("explode(array(year))")).where(years.contains("year"))
+    return counts.withColumn("year", F.expr("explode(array(year))"))
+
+
+def in_years(counts: DataFrame, years: Span) -> DataFrame:
+    """The rows whose year lies in the span."""
+    return parsed_once(counts).where(years.contains("year"))
 
 
 def published(staged: DataFrame, years: Span = YEARS) -> DataFrame:

@@ -73,6 +73,21 @@ def _hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist([{**file, "sha256": digest, "footer": stream.read()}])
 
 
+def read_footers(fingerprints: DataFrame) -> DataFrame:
+    """Replace each file's ``footer`` by what it says: ``n_rows`` and the names of ``columns``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files = [pq.read_metadata(pa.BufferReader(raw)) for raw in batch["footer"].to_pylist()]
+            n_rows = pa.array([file.num_rows for file in files], pa.int64())
+            columns = pa.array([file.schema.names for file in files], pa.list_(pa.string()))
+            described = batch.drop_columns("footer").append_column("n_rows", n_rows)
+            yield described.append_column("columns", columns)
+
+    kept = fingerprints.drop("footer").schema.toDDL()
+    return fingerprints.mapInArrow(read, f"{kept}, n_rows bigint, columns array<string>")
+
+
 def with_lineage(
     rows: DataFrame, fingerprints: DataFrame, n_files: int, loaded_at: datetime
 ) -> DataFrame:
@@ -97,15 +112,6 @@ def file_inventory(
     folder = root.rpartition("/")[0] if files.is_file(root) else root
     decoded = f"url_decode(replace({SOURCE_FILE}, '+', '%2B'))"
     depth = len(re.split("/+", folder))
-    described = fingerprint_files(spark, [path], max_whole_bytes).selectExpr(
-        f"split({decoded}, '/+', {depth + 1})[{depth}] AS file_name", "n_bytes", "footer", "sha256"
+    return read_footers(fingerprint_files(spark, [path], max_whole_bytes)).selectExpr(
+        f"split({decoded}, '/+', {depth + 1})[{depth}] AS file_name", "n_bytes", "n_rows", "sha256"
     )
-    schema = "file_name string, n_bytes bigint, n_rows bigint, sha256 string"
-    return described.mapInArrow(_count_rows, schema)
-
-
-def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        footers = map(pa.BufferReader, batch["footer"].to_pylist())
-        n_rows = pa.array([pq.read_metadata(footer).num_rows for footer in footers], pa.int64())
-        yield batch.set_column(batch.schema.get_field_index("footer"), "n_rows", n_rows)

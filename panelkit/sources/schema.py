@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit.session import local_frame
 from panelkit.sources.filesystem import FileSystem
@@ -35,6 +36,17 @@ def require_columns(frame: DataFrame, required: Iterable[str]) -> None:
         raise MissingColumnsError(missing)
 
 
+def require_uniform_columns(files: DataFrame, required: Iterable[str]) -> None:
+    """Raise if a required column is among the ``columns`` of some files but not of all.
+
+    Spark would read it as nulls from the others.
+    """
+    names = files.selectExpr("explode(array_distinct(transform(columns, c -> lower(c)))) AS name")
+    holders = names.where(F.col("name").isin(*map(str.lower, required))).groupBy("name").count()
+    if missing := sorted(row.name for row in holders.where(f"count < {files.count()}").collect()):
+        raise MissingColumnsError(missing)
+
+
 def describe_columns(
     spark: SparkSession, deliveries: Mapping[str, DataFrame], required: Sequence[str]
 ) -> DataFrame:

@@ -46,7 +46,7 @@ def start_quality(feed: DataFrame, table: StoredTable, every: str | None = None)
     """Keep the :func:`daily_quality` report.
 
     A watermark would drop the very revisions that are to be counted as late, so every id seen
-    stays in the state. Give a long-lived feed the RocksDB state store, which keeps it on disk.
+    stays in the state. That calls for the RocksDB state store, which ``get_session`` selects.
     """
 
     def replace(report: DataFrame, number: int) -> None:

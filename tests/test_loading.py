@@ -97,6 +97,15 @@ def test_a_delivery_without_required_columns_leaves_the_raw_table_alone(warehous
     assert warehouse.table(RAW, RAW_COUNTS).read().count() == 45
 
 
+def test_a_folder_is_refused_if_just_one_file_lacks_a_column(warehouse, tmp_path):
+    write_parquet(tmp_path / "in" / "whole.parquet", clean_edition())
+    without_rank = COUNTS_SCHEMA.removesuffix(", rang int").replace("sexe", "SEXE")
+    write_parquet(tmp_path / "in" / "short.parquet", [clean_edition()[0][:-1]], without_rank)
+    with pytest.raises(MissingColumnsError) as refusal:
+        ingest(str(tmp_path / "in"), warehouse)
+    assert refusal.value.missing == ["rang"]
+
+
 def test_staging_is_a_view_that_follows_the_raw_table(spark, warehouse, tmp_path):
     load = ingest(write_parquet(tmp_path / "1.parquet", clean_edition()), warehouse)
     assert tuple(publish_staging(warehouse, load.table).columns[-2:]) == LINEAGE_COLUMNS
