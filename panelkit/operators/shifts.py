@@ -62,8 +62,8 @@ def level_shifts(
     )
     # The medians see a step from a few periods around it; the sharpest jump dates it.
     nearby = timeline.rowsBetween(-(reach // 2), reach // 2)
-    sharpest = F.max(F.expr(f"IF(step >= {min_score}, rise, NULL)")).over(nearby)
-    judged = scored.withColumn("is_step", F.col("rise").eqNullSafe(sharpest) & sharpest.isNotNull())
+    candidate = F.expr(f"IF(step >= {min_score}, rise, NULL)")
+    judged = scored.withColumn("is_step", candidate == F.max(candidate).over(nearby))
     return judged.where(f"is_step OR spike >= {min_score}").select(
         *keys,
         period,

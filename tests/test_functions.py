@@ -91,10 +91,11 @@ def test_stretches_and_decades(spark):
 
 def test_only_one_complete_json_object_is_parsed(spark):
     parse = parse_object("x", "n: int")
-    sound = ['{"n": 1, "more": [1]}', "\n{ }\n", '{"n": "many"}']
-    assert evaluate(spark, parse, sound) == [(1,), (None,), (None,)]
+    sound = ['{"n": 1, "more": [1]}', "\n{ }\n", '{"n": "many"}', '{"n": 1, "n": 2}']
+    assert evaluate(spark, parse, sound) == [(1,), (None,), (None,), (2,)]
     # Deliberately damaged texts, made up for this test.
     damaged = [None, "", "null", "[{}]", '{"n": 1', '{"n": 1} x', "{},{}", "{}]", '{"n": NaN}']
+    damaged += ["{'n': 1}", '{"n": 1, "n": oops}', '{"n": 1, "n": 2} x', '{}],"pair":[{}']
     assert evaluate(spark, parse, damaged) == [None] * len(damaged)
 
 
