@@ -5,10 +5,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm.decontamination import mark_contaminated
+from panelkit.llm.licences import fit_licence_model, scan_licences
 from panelkit.llm.line_dedup import remove_similar_lines
+from panelkit.llm.near_dedup import mark_near_duplicates
 from panelkit.llm.packing import bucket_sequences, decompose
 from panelkit.llm.quality import COUNTS, fit_line_model, judge_quality
 from panelkit.llm.sharding import assign_shards, stored_size
+from panelkit.llm.substring_dedup import remove_repeats
 from panelkit.sources.tables import table_path
 
 N_SHARDS = 16
@@ -22,6 +26,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence, with the paragraphs that state it."""
+    docs = read_corpus_table(spark, data_dir)
+    scanned = scan_licences(docs, fit_licence_model(docs))
+    return scanned.select("doc_id", "licence", "licence_families", "licence_findings")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line."""
     cleaned = remove_similar_lines(read_corpus_table(spark, data_dir))
@@ -36,6 +47,25 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "content_share")
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the long stretches that occurred before, and where those stood."""
+    cleaned = remove_repeats(read_corpus_table(spark, data_dir))
+    return cleaned.select("doc_id", "n_removed_chars", "removed_spans", "text")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one it covers best."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    marked = mark_contaminated(read_corpus_table(spark, data_dir), benchmark)
+    return marked.select("doc_id", "contaminated", "n_items", "item_id", "coverage", "match")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the id of the first document of its class of near duplicates."""
+    marked = mark_near_duplicates(read_corpus_table(spark, data_dir))
+    return marked.select("doc_id", "class_id", "is_duplicate")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in sixteen contiguous shards of nearly equal bytes."""
     sized = read_corpus_table(spark, data_dir).select(

@@ -133,9 +133,9 @@ class Vocabulary:
         return positions[known], numbers[known]
 
 
-def without_wide_punctuation(texts: pa.Array) -> pa.Array:
-    """Turn into a space whatever is neither ASCII nor a letter, a digit or an accent."""
-    return pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pN\pM]", " ")
+def plain_punctuation(texts: pa.Array) -> pa.Array:
+    """Turn into a comma whatever is neither ASCII nor a letter, a digit or an accent."""
+    return pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pN\pM]", ",")
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
