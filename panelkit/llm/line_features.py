@@ -76,17 +76,21 @@ def measure(texts: pa.Array) -> Measures:
     stutters = hashes == np.roll(hashes, 1)
     stutters[line_bounds[:-1]] = False
 
-    features = {
-        "bias": np.ones(len(text)),
-        "log_words": np.log1p(np.minimum(n_words, 200)) / 4,
-        "log_word_length": np.log(np.minimum(n_chars / n_words, 50) / 5),
+    rates = {
         "symbols_per_word": np.minimum(n_symbols / n_words, 1),
         "exclamations_per_word": np.minimum(bytes_among(b"!") / n_words, 1),
         "capital_share": bytes_among(range(ord("A"), ord("Z") + 1)) / n_chars,
         "digit_share": bytes_among(b"0123456789") / n_chars,
-        "ends_sentence": np.isin(words.data[words.ends[line_bounds[1:] - 1] - 1], list(b'.?!"')),
         "echoed_share": run_totals(_covered(len(hashes), windows[echoed]), line_bounds) / n_words,
         "stutter_share": run_totals(stutters, line_bounds) / n_words,
+    }
+    # A rate says more in a long line, which its short neighbours should not outvote.
+    evidence = np.sqrt(np.minimum(n_words, 200)) / 4
+    features = {name: rate * evidence for name, rate in rates.items()} | {
+        "bias": np.ones(len(text)),
+        "log_words": np.log1p(np.minimum(n_words, 200)) / 4,
+        "log_word_length": np.log(np.minimum(n_chars / n_words, 50) / 5),
+        "ends_sentence": np.isin(words.data[words.ends[line_bounds[1:] - 1] - 1], list(b'.?!"')),
         "is_duplicate": is_duplicate,
         "is_first": np.diff(text, prepend=-1) != 0,
         "is_last": np.diff(text, append=-1) != 0,
