@@ -107,12 +107,20 @@ def _tabulate(examples: Sequence[Example]) -> tuple[pa.Array, np.ndarray]:
     return pa.array([text for text, _ in examples]), np.array(targets, np.float32)
 
 
+def _near_misses() -> tuple[list[str], list[str]]:
+    """The templates' single words, and the halves of those of three words. Neither is a licence."""
+    split = [re.findall(r"\w+", text.lower()) for _, text in TEMPLATES]
+    halves = {" ".join(own[at : at + 2]) for own in split if len(own) == 3 for at in (0, 1)}
+    return sorted(set().union(*split)), sorted(halves - set(map(" ".join, split)))
+
+
 def make_examples(prose: Sequence[str], n_examples: int, seed: int = 0) -> list[Example]:
     """Labelled paragraphs: up to two licence statements, alone or amid some of the ``prose``."""
     cues = ["licen[cs]", "copyright", *(re.escape(text.rstrip(".")) for _, text in TEMPLATES)]
     suspect = re.compile("|".join(cues).lower())
     prose = [text for text in prose if text.split() and not suspect.search(text.lower())]
     prose += wording.LOOKALIKES
+    stray_words, fragments = _near_misses()
     rng = random.Random(seed)
 
     def statement(family: str) -> str:
@@ -130,6 +138,10 @@ def make_examples(prose: Sequence[str], n_examples: int, seed: int = 0) -> list[
         classes = [UNKNOWN] if rng.random() < 0.1 else rng.sample(FAMILIES, n_statements)
         parts = [statement(family) for family in classes]
         parts += rng.choices(prose, k=rng.choice([0, 0, 1, 6] if classes else [0, 1, 1, 12]))
+        if rng.random() < 0.3:
+            parts.append(" etc. ".join(rng.sample(stray_words, rng.randint(2, 25))) + " etc.")
+        if rng.random() < 0.3:
+            parts.append(f"see {rng.choice(fragments)} etc.")
         if not parts or rng.random() < 0.05:
             parts.append(rng.choice(wording.LOOKALIKES))
         examples.append((" ".join(rng.sample(parts, len(parts))), set(classes)))
