@@ -25,6 +25,7 @@ from panelkit.llm.frames import (
     doc_key,
     intermediate_tables,
     keyed,
+    unused_name,
     with_findings,
 )
 from panelkit.llm.words import bounds_of, map_texts, mix, run_totals
