@@ -108,8 +108,8 @@ def _tabulate(examples: Sequence[Example]) -> tuple[pa.Array, np.ndarray]:
 
 
 def _near_misses() -> tuple[list[str], list[str]]:
-    """The templates' single words, and the halves of those of three words. Neither is a licence."""
-    split = [re.findall(r"\w+", text.lower()) for _, text in TEMPLATES]
+    """The single words of the licences' names, and the halves of three-word names."""
+    split = [re.findall(r"\w+", name.lower()) for own in wording.NAMES.values() for name in own]
     halves = {" ".join(own[at : at + 2]) for own in split if len(own) == 3 for at in (0, 1)}
     return sorted(set().union(*split)), sorted(halves - set(map(" ".join, split)))
 
