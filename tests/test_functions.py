@@ -99,5 +99,19 @@ def test_only_one_complete_json_object_is_parsed(spark):
     assert evaluate(spark, parse, damaged) == [None] * len(damaged)
 
 
+@pytest.mark.parametrize("opening", ["{", '{"x": 1, "x": {"y": 1, "y": 2}, '])
+def test_a_field_of_the_wrong_type_spoils_nothing_else(spark, opening):
+    parse = parse_object("x", "t: double, own: struct<s: string>, all: array<struct<t: double>>")
+    expected = {
+        '"t": "n/a", "own": {"s": "é"}, "all": [{"t": 1e2}]}': (None, ("é",), [(100.0,)]),
+        '"t": true, "own": [], "all": [1, null, {"t": {}}]}': (None, None, [None, None, (None,)]),
+        '"t": -0.25, "own": "text", "all": 5}': (-0.25, None, None),
+        '"t": "\\q"}': None,
+        '"t": [1,]}': None,
+        '"t": "a\nb"}': None,
+    }
+    assert evaluate(spark, parse, [opening + rest for rest in expected]) == list(expected.values())
+
+
 def test_compact_json_keeps_nulls_and_accents(spark):
     assert evaluate(spark, compact_json(F.struct("x")), ["É", None]) == ['{"x":"É"}', '{"x":null}']
