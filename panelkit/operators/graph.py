@@ -1,10 +1,12 @@
 """Links between texts that are one edit apart, and the connected components of a graph."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.groups import attach
-from panelkit.sources.scratch import measured
+from panelkit.sources.scratch import briefly_measured, measured
 
 
 def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
@@ -34,10 +36,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are reduced before each shuffle, and joined in a way that lets Spark split them.
     """
     links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    links = measured(links.distinct())
-    while not _are_stars(links):
-        links = measured(_small_star(_large_star(links)))
-    return links.withColumnRenamed("parent", "root")
+    with ExitStack() as files:
+        links = files.enter_context(briefly_measured(links.distinct()))
+        while not _are_stars(links):
+            # The files of a pass are removed as soon as the next one is written.
+            with files.pop_all():
+                links = files.enter_context(briefly_measured(_small_star(_large_star(links))))
+        return measured(links.withColumnRenamed("parent", "root"))
 
 
 def _smallest_parents(links: DataFrame) -> DataFrame:

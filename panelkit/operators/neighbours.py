@@ -6,12 +6,13 @@ of that order. Blocks have a fixed size, so the work is linear and even, also wh
 vectors are identical.
 
 Nothing is left to luck. The true neighbours of a few hundred probes are found by a full scan,
-and more orders are searched until the probes' results are as good as was asked for.
+and more orders are searched until the probes' results are as good as was asked for. Where that
+helps little, the blocks are widened too.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -49,7 +50,6 @@ class NeighbourSearch:
     block_size: int = 1024
     n_probes: int = 256
     first_orders: int = 3
-    max_orders: int = 768
 
     def run(self, vectors: DataFrame, pool: str, item: str) -> DataFrame:
         """``(item, pool, place, neighbour, similarity)`` for sparse ``entries`` with text keys."""
@@ -60,11 +60,14 @@ class NeighbourSearch:
         exact = checkpointed(self._scan(points, probes))
         orders = range(self.first_orders)
         found = self._best(self._search(points, probes, orders))
-        while self._measured_accuracy(found, exact) < self.accuracy:
-            if orders.stop >= self.max_orders:
-                raise ArithmeticError(f"{orders.stop} orders did not reach the accuracy asked for")
-            orders = range(orders.stop, 2 * orders.stop)
-            found = self._best(self._search(points, probes, orders).union(found.drop("place")))
+        search, before = self, 0.0
+        while (reached := self._measured_accuracy(found, exact)) < self.accuracy:
+            if reached <= before and search is not self:
+                raise ArithmeticError(f"The search stopped improving at an accuracy of {reached:g}")
+            if 1 - reached > (1 - before) / 2:
+                search = replace(search, block_size=2 * search.block_size)
+            orders, before = range(orders.stop, 2 * orders.stop), reached
+            found = self._best(search._search(points, probes, orders).union(found.drop("place")))
         return found.selectExpr(
             f"item AS `{item}`", f"pool AS `{pool}`", "place", "neighbour", "similarity"
         )

@@ -43,13 +43,15 @@ def exact_profile(frame: DataFrame) -> DataFrame:
 
 
 def approximate_profile(frame: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """One row per column, from a single pass in fixed memory.
+    """One row per column, from sketches of fixed size and without sorting any column.
 
-    Counts and extremes are exact. The distinct count is an estimate, and each quartile is a
-    value whose rank is off by at most ``1 / accuracy`` of the rows.
+    Each column's values are counted first, in generated code, so a sketch meets a value once and
+    not in every row. Counts and extremes are exact. The distinct count is an estimate, and each
+    quartile is a value whose rank is off by about ``1 / accuracy`` of the rows.
     """
-    columns = F.array(*(_sketched_statistics(field, accuracy) for field in frame.schema))
-    return frame.agg(columns.alias("columns")).select(F.inline("columns"))
+    return union_all(
+        _sketched_statistics(_value_counts(frame, field), field, accuracy) for field in frame.schema
+    )
 
 
 def _is_integer(field: StructField) -> bool:
@@ -97,18 +99,30 @@ def _exact_statistics(counts: DataFrame, field: StructField) -> DataFrame:
     )
 
 
-def _sketched_statistics(field: StructField, accuracy: int) -> Column:
-    value = _quoted(field)
-    fractions = ", ".join(str(percent / 100) for percent in QUARTILES.values())
+def _sketched_statistics(counts: DataFrame, field: StructField, accuracy: int) -> DataFrame:
     quartiles = "CAST(NULL AS ARRAY<INT>)"
     if _is_integer(field):
-        quartiles = f"percentile_approx({value}, array({fractions}), {accuracy})"
-    return F.struct(
+        counts = _with_votes(counts, 100 * accuracy)
+        fractions = ", ".join(str(percent / 100) for percent in QUARTILES.values())
+        quartiles = f"percentile_approx(vote, array({fractions}), {accuracy})"
+    return counts.select(
         F.expr(f"{literal_sql(field.name)} AS column_name"),
-        F.expr("count(*) AS n_rows"),
-        F.expr(f"count_if({value} IS NULL) AS n_null"),
-        F.expr(f"CAST(min({value}) AS STRING) AS min_value"),
-        F.expr(f"CAST(max({value}) AS STRING) AS max_value"),
-        F.hll_sketch_estimate(distinct_sketch(F.expr(value))).alias("approx_distinct"),
+        F.expr("coalesce(sum(repeats), 0) AS n_rows"),
+        F.expr("coalesce(sum(IF(value IS NULL, repeats, 0)), 0) AS n_null"),
+        F.expr("CAST(min(value) AS STRING) AS min_value"),
+        F.expr("CAST(max(value) AS STRING) AS max_value"),
+        F.hll_sketch_estimate(distinct_sketch(F.col("value"))).alias("approx_distinct"),
         *(F.expr(f"{quartiles}[{index}] AS {name}") for index, name in enumerate(QUARTILES)),
     )
+
+
+def _with_votes(counts: DataFrame, n_votes: int) -> DataFrame:
+    """Share out about ``n_votes`` rows among the values, as Spark's quantile sketch has no weights.
+
+    Fractions of a vote are settled by hash. Only a value's first row keeps its ``repeats``.
+    """
+    total = counts.selectExpr("sum(IF(value IS NULL, 0, repeats))").scalar()
+    share = F.col("repeats") * F.least(F.try_divide(F.lit(n_votes), total), F.lit(1.0))
+    own_votes = F.floor(share + F.pmod(F.xxhash64("value"), F.lit(2**53)) / 2**53).cast("int")
+    votes = F.posexplode_outer(F.array_repeat("value", own_votes)).alias("number", "vote")
+    return counts.select("*", votes).withColumn("repeats", F.expr("IF(number > 0, 0, repeats)"))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from panelkit.operators.vectors import accumulate, dense, runs
 
-MAX_PASSES = 200
+# A step that has been halved this often moves no double-precision number any more.
+FUTILE_HALVINGS = 60
 
 # The most by which one step may change the logarithm of a factor.
 MAX_STEP = 5.0
@@ -31,13 +32,15 @@ def column_factors(rows: DataFrame, weights: np.ndarray, tolerance: float = 1e-9
     best = np.zeros_like(targets)
     best_cost = np.full(len(targets), np.inf)
     step = np.zeros_like(targets)
-    for _ in range(MAX_PASSES):
+    least_cost, least_misfit, idle_passes = np.inf, np.inf, 0
+    while idle_passes < FUTILE_HALVINGS:
         trial = best + step
         factors = np.where(used, np.exp(trial), 0.0)
         log_scale, shares, curvature = _evaluate(rows, factors)
         live = used & (shares > 0)
         misfit = np.log(np.divide(targets, shares, out=np.ones_like(shares), where=live))
-        if np.abs(misfit).max(initial=0.0) <= tolerance:
+        worst = np.abs(misfit).max(initial=0.0)
+        if worst <= tolerance:
             return factors
         # The factors minimise this convex cost. Where a step raised it, half of it is tried next.
         cost = log_scale - (targets * trial).sum(axis=1)
@@ -45,7 +48,10 @@ def column_factors(rows: DataFrame, weights: np.ndarray, tolerance: float = 1e-9
         best[better], best_cost[better] = trial[better], cost[better]
         fresh = _newton_step(curvature, shares, targets, misfit)
         step = np.where(better[:, None], fresh, step / 2)
-    raise ArithmeticError(f"The column factors did not settle in {MAX_PASSES} passes")
+        progressed = best_cost.sum() < least_cost or worst < least_misfit
+        idle_passes = 0 if progressed else idle_passes + 1
+        least_cost, least_misfit = min(least_cost, best_cost.sum()), min(least_misfit, worst)
+    raise ArithmeticError(f"The column factors stopped improving at a misfit of {least_misfit:g}")
 
 
 def _evaluate(rows: DataFrame, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

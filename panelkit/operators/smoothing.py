@@ -7,7 +7,7 @@ error. The naive rule, "same as last time", is one of the candidates and the fal
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 N_LAGS = 5
@@ -18,8 +18,8 @@ LAGS = [f"lag_{lag}" for lag in range(1, N_LAGS + 1)]
 DECAYS = (0.0, 0.25, 0.5, 0.75, 1.0)
 DAMPINGS = (0.0, 0.4, 0.8)
 
-# A class with fewer examples than this keeps the naive rule.
-MIN_EXAMPLES = 100
+# In choosing a class's rule, the record of all classes counts as much as this many of its examples.
+POOLED_WEIGHT = 100
 
 CLASS_KEYS = ["magnitude", "n_present"]
 
@@ -54,16 +54,21 @@ def _classified(examples: DataFrame) -> DataFrame:
 def fit(examples: DataFrame, value: str) -> DataFrame:
     """Choose a ``rule`` per class from rows that have ``lag_1`` to ``lag_5`` and the outcome.
 
-    All rules are scored in one pass. Errors are summed as whole hundredths, so the choice does
-    not depend on the order of the rows. There are at most 64 magnitudes times six classes.
+    All rules are scored in one pass, each by its error relative to the naive rule's. A class's
+    scores are shrunk towards those of all classes, so a small class mostly follows the others.
+    Errors are summed as whole hundredths, so the choice does not depend on the order of the rows.
+    There are at most 64 magnitudes times six classes.
     """
-    errors = ", ".join(f"sum(bigint(100 * abs({rule} - `{value}`)))" for rule in RULES)
-    scored = _classified(examples).groupBy(*CLASS_KEYS).agg(
-        F.expr("count(*) AS n_examples"), F.expr(f"array({errors}) AS errors")
-    )
-    return scored.where(f"n_examples >= {MIN_EXAMPLES}").selectExpr(
-        *CLASS_KEYS, "int(array_position(errors, array_min(errors))) - 1 AS rule"
+    errors = ", ".join(f"1 + sum(bigint(100 * abs({rule} - `{value}`)))" for rule in RULES)
+    classes = _classified(examples).groupBy(*CLASS_KEYS).agg(
+        F.expr("count(*) AS n"), F.expr(f"array({errors}) AS errors")
     )
+    scores = classes.select("*", F.posexplode("errors").alias("rule", "error"))
+    naive, everywhere = F.col("errors")[0], Window.partitionBy("rule")
+    pooled = F.sum("error").over(everywhere) / F.sum(naive).over(everywhere)
+    score = F.col("n") * (F.col("error") / naive) + POOLED_WEIGHT * pooled
+    best = F.expr("min((score, rule)).rule AS rule")
+    return scores.withColumn("score", score).groupBy(*CLASS_KEYS).agg(best)
 
 
 def predict(cases: DataFrame, model: DataFrame) -> DataFrame:

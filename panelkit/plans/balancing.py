@@ -15,9 +15,6 @@ from panelkit.plans.staging import COHORT
 from panelkit.session import local_frame
 from panelkit.sources.scratch import checkpointed
 
-# A square system of this order is solved for every year and sex.
-MAX_REGIONS = 256
-
 
 def balance_regions(
     counts: DataFrame, registry: DataFrame, zones: DataFrame, years: Span = YEARS
@@ -69,9 +66,6 @@ def _regional_weights(
 ) -> tuple[list[tuple[int, str]], list[str], np.ndarray]:
     """The years and sexes, the regions, and the positive registered births of each in each."""
     parents = department_regions(zones)
-    listed = parents.select("region").distinct().take(MAX_REGIONS + 1)
-    if len(listed) > MAX_REGIONS:
-        raise ValueError(f"Cannot balance more than {MAX_REGIONS} regions")
     by_zone = official_births_by_sex(registry, ["zone", "year"], years).join(parents, "zone")
     by_region = total_by(by_zone, [*COHORT, "region"], "official_births")
     cells = by_region.where("official_births > 0").toArrow().to_pandas()

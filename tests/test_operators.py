@@ -198,9 +198,10 @@ def noisy_vectors(spark, n, width):
     return matrix, local_frame(spark, rows, f"kind string, id string, {ENTRIES}")
 
 
-def test_the_neighbour_search_goes_on_until_it_is_accurate(spark):
-    matrix, vectors = noisy_vectors(spark, 1500, 30)
-    search = NeighbourSearch(width=30, block_size=64, first_orders=1)
+@pytest.mark.parametrize("n_vectors, block_size", [(1500, 64), (600, 8)])
+def test_the_neighbour_search_goes_on_until_it_is_accurate(spark, n_vectors, block_size):
+    matrix, vectors = noisy_vectors(spark, n_vectors, 30)
+    search = NeighbourSearch(width=30, block_size=block_size, first_orders=1)
     found = search.run(vectors, pool="kind", item="id").collect()
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     best = -np.sort(-(units @ units.T - 2 * np.eye(len(units))), axis=1)
@@ -209,13 +210,6 @@ def test_the_neighbour_search_goes_on_until_it_is_accurate(spark):
     assert np.mean(close) >= 0.95
 
 
-def test_the_neighbour_search_refuses_to_return_a_poor_result(spark):
-    _, vectors = noisy_vectors(spark, 600, 30)
-    search = NeighbourSearch(width=30, block_size=8, first_orders=1, max_orders=1)
-    with pytest.raises(ArithmeticError):
-        search.run(vectors, pool="kind", item="id")
-
-
 def test_steps_and_spikes_are_dated_and_drift_is_ignored(spark):
     rng = np.random.default_rng(6)
     years = np.arange(1900, 2026)
