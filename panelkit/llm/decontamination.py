@@ -163,4 +163,5 @@ def _alignments(hits: DataFrame, min_consistency: float) -> DataFrame:
         F.expr("array_distinct(flatten(collect_set(places))) AS places"),
         F.expr(f"array_distinct(flatten(collect_set({bindings(NAME, NUMBER, UNIT)}))) AS bindings"),
     )
-    return merged.where(one_to_one("bindings", min_consistency)).where(one_to_one(bindings(NAME), 1))
+    same_cast = merged.where(one_to_one(bindings(NAME), 1))
+    return same_cast.where(one_to_one("bindings", min_consistency))

@@ -93,9 +93,9 @@ def _below(nodes: DataFrame, level: int, parents: DataFrame | None) -> DataFrame
 def _findings(differing: DataFrame) -> DataFrame:
     marked = differing
     for own, other in ("lr", "rl"):
-        held = differing.selectExpr("file", f"{other}.digest", f"true AS {own}_elsewhere").distinct()
+        held = differing.selectExpr("file", f"{other}.digest", f"true AS {own}_elsewhere")
         marked = marked.withColumn("digest", F.col(own).digest)
-        marked = marked.join(held, ["file", "digest"], "left")
+        marked = marked.join(held.distinct(), ["file", "digest"], "left")
     lost, gained = (f"({side} IS NOT NULL AND {side}_elsewhere IS NULL)" for side in "lr")
     return marked.selectExpr(
         *NODE,

@@ -62,7 +62,7 @@ def with_findings(
 def kept_rows(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that a step keeps, with the text that it gives them and their own other columns."""
     result = step(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
-    values = (F.col(name) if name.lower() == "text" else F.col("rest")[name] for name in docs.columns)
+    values = (result.text if name.lower() == "text" else result.rest[name] for name in docs.columns)
     return result.select(*values).toDF(*docs.columns)
 
 

@@ -70,7 +70,7 @@ def judge_quality(
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
-    """Add each row's measures, the labels of its lines and whether it is ``kept``. Shuffles nothing.
+    """Add each row's measures, its lines' labels and whether it is ``kept``. Shuffles nothing.
 
     ================== ==========================================================================
     ``n_words``        runs of anything but ASCII white space

@@ -76,7 +76,8 @@ class TemplateReader:
         hashes, initials = folded.hashes(), written.data[written.starts]
         capital = initials != folded.data[folded.starts]
         wide = np.flatnonzero(initials >= 0xC0)
-        capital[wide] |= written.data[written.starts[wide] + 1] != folded.data[folded.starts[wide] + 1]
+        second_bytes = (form.data[form.starts[wide] + 1] for form in (written, folded))
+        capital[wide] |= np.not_equal(*second_bytes)
         kinds = np.where(initials <= ord("9"), NUMBER, capital * NAME).astype(np.uint8)
         positions, numbers = self._known.find(hashes)
         kinds[positions] = self._kinds[numbers]

@@ -46,7 +46,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     expiry = F.col("expires_at") if has_expiry else F.when(F.lit(False), F.col("listed_at"))
     labels, segments = _labels(F.col("pattern")), _segments(F.col("pattern"))
     strength = F.expr("array_position(array('remove', 'allow', 'block'), lower(action))")
-    ruling = F.struct(strength, expiry.isNull(), expiry.alias("expiry"), F.lower("action").alias("do"))
+    action = F.lower("action").alias("action")
+    ruling = F.struct(strength, expiry.isNull(), expiry.alias("expiry"), action)
     readable = entries.where((strength > 0) & (F.size(labels) > 0) & F.isnotnull("listed_at"))
     events = readable.groupBy(
         "list_name",
@@ -60,7 +61,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         "pattern",
         "n_labels",
         "n_segments",
-        "ruling.do AS action",
+        "ruling.action",
         "listed_at AS valid_from",
         "least(ruling.expiry, next_listed_at) AS valid_to",
     )

@@ -36,7 +36,7 @@ SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 class Record(NamedTuple):
-    """A range of stored bytes with its SHA-256. It is intact if it frames and checks as a record."""
+    """A range of stored bytes with its SHA-256. It is intact if its framing and checksum hold."""
 
     offset: int
     length: int

@@ -27,11 +27,12 @@ def items(spark, rows):
 def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark):
     rng = random.Random(9)
     essay = ESSAY.split()
+    two_casts = variant("Tom", "Eve", "Tom", "Eve") + variant("Eve", "Max", "Eve", "Max")
     planted = {
         ITEM: (1, 1, "verbatim"),
         ITEM.upper().replace(" ", " “\n"): (1, 1, "verbatim"),
         variant("Jean Émile", "Zoë", "Jean Émile", "Zoë"): (1, 1, "template"),
-        variant("Tom", "Eve", "Tom", "Eve") + variant("Eve", "Max", "Eve", "Max"): (1, 1, "template"),
+        two_casts: (1, 1, "template"),
         variant("Tom", "Eve", "Max", "Eve"): (0, None, None),
         variant("Tom", "Tom", "Tom", "Tom"): (0, None, None),
         " ".join(essay[20:33]): (1, 2, "verbatim"),

@@ -16,7 +16,7 @@ from tests.llm.corpus import collected, frame, odd_docs, prose
 UNSEEN = {
     "This project is provided under the MIT license, see the file for details.": ["mit"],
     "Our photos are shared under CC BY-SA 3.0.": ["cc-by-sa"],
-    "You may copy this library under the GNU Lesser General\nPublic License, version 2.1.": ["lgpl"],
+    "You may copy it under the GNU Lesser General\nPublic License, version 2.1.": ["lgpl"],
     "© 2020 Example Ltd. ALL RIGHTS RESERVED": ["proprietary"],
     "All rights reserved. Code offered under the “Apache License”, v2.": ["apache", "proprietary"],
     "Licensed under the Frobnitz Community License.": ["unknown"],
@@ -67,4 +67,5 @@ def test_the_sample_corpus_agrees_with_a_search_for_its_notices(spark, sample_di
 def test_an_empty_corpus_gives_a_working_model_and_no_rows(spark):
     model = fit_licence_model(frame(spark, []), max_examples=1500)
     assert scan_licences(frame(spark, []), model).isEmpty()
-    assert scan_licences(frame(spark, [(1, "License: MIT License")]), model).first().licence == "mit"
+    [row] = scan_licences(frame(spark, [(1, "License: MIT License")]), model).collect()
+    assert row.licence == "mit"

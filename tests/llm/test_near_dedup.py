@@ -15,7 +15,13 @@ from tests.llm.corpus import collected, edited, frame, odd_docs, prose, rank, wo
 
 @pytest.mark.parametrize(
     "first, second",
-    [([1], [10]), ([9], [10]), ([3, 20], [30, 7]), ([1, 5, 1000], [4, 6, 700]), ([1] * 50, [2] * 50)],
+    [
+        ([1], [10]),
+        ([9], [10]),
+        ([3, 20], [30, 7]),
+        ([1, 5, 1000], [4, 6, 700]),
+        ([1] * 50, [2] * 50),
+    ],
 )
 def test_components_agree_as_often_as_the_weighted_jaccard_similarity(first, second):
     n_trials, n_components = 300, 64

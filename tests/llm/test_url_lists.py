@@ -32,15 +32,16 @@ def judge(spark, captures, entries):
 def replayed(url, at, entries):
     def covers(pattern):
         (domain, _, folder), (host, _, path) = pattern.partition("/"), url[8:].partition("/")
-        return f".{host}".endswith(f".{domain}") and (not folder or f"{path}/".startswith(f"{folder}/"))
+        in_folder = not folder or f"{path}/".startswith(f"{folder}/")
+        return in_folder and f".{host}".endswith(f".{domain}")
 
     def order(entry):
         return entry[3], ACTIONS.index(entry[2]), entry[4] or datetime.max
 
     latest = {e[:2]: e for e in sorted(entries, key=order) if e[3] <= at and covers(e[1])}
     active = [e for e in latest.values() if e[2] != "remove" and at < (e[4] or datetime.max)]
-    best = max(active, key=lambda e: (e[1].count("."), e[1].count("/"), e[2], e[0] or ""), default=None)
-    return len(active), best and best[:3]
+    active.sort(key=lambda e: (e[1].count("."), e[1].count("/"), e[2], e[0] or ""))
+    return len(active), active[-1][:3] if active else None
 
 
 def test_each_capture_is_judged_by_the_entries_of_its_time(spark, setting):

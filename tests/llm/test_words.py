@@ -21,7 +21,8 @@ def test_words_and_their_windows_hash_alike_exactly_when_equal(texts):
         expected = [tuple(own[i : i + width]) for own in split for i in range(len(own) - width + 1)]
         starts = window_starts(found.text_bounds, width)
         hashes = range_hashes(found.hashes(), starts, starts + width).tolist()
-        assert len(set(zip(expected, hashes, strict=True))) == len(set(expected)) == len(set(hashes))
+        pairs = set(zip(expected, hashes, strict=True))
+        assert len(pairs) == len(set(expected)) == len(set(hashes))
 
 
 @QUICK
