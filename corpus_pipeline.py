@@ -1,8 +1,8 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that holds
-``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``. A table
-without rows passes through every stage, and rows that agree in id and text are one document.
+``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``. A
+table without rows passes through every stage, and rows that agree in id and text are one document.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +39,8 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, as it is or with other values."""
-    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return kept_rows(docs, lambda rows: mark_contaminated(rows, benchmark).where("NOT contaminated"))
+    items = read_corpus_table(spark, sf_dir, "benchmark")
+    return kept_rows(docs, lambda rows: mark_contaminated(rows, items).where("NOT contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
