@@ -1,29 +1,39 @@
 """Load, check, analyse and publish first-name birth counts."""
 
 import argparse
+import inspect
 import logging
 import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit.edition import LAST_YEAR, edition_years
+from panelkit.operators.groups import union_all
 from panelkit.operators.suite import FAIL
-from panelkit.plans import revisions
+from panelkit.plans import lookups, revisions
 from panelkit.plans.browser import write_browser_files
-from panelkit.plans.build import ChecksFailedError, build
-from panelkit.plans.exploration import explore
-from panelkit.plans.export import export_site
-from panelkit.plans.ingest import RAW_COUNTS, ingest
-from panelkit.plans.publish import publish_edition
+from panelkit.plans.build import RefusedEditionError, build
+from panelkit.plans.exploration import explore, name_history, year_leaders
+from panelkit.plans.export import MixedTablesError, export_site
+from panelkit.plans.ingest import RAW_COUNTS, ingest, raw_origin
+from panelkit.plans.publish import publish_corrected, publish_edition
 from panelkit.plans.quality import quality_report
 from panelkit.plans.quarantine import quarantine
+from panelkit.plans.rollover import roll_over
 from panelkit.plans.staging import stage
 from panelkit.session import get_session
-from panelkit.sources.schema import MissingColumnsError, read_delivery, require_columns
+from panelkit.sources.schema import DeliveryError, read_delivery, require_columns
 from panelkit.sources.store import StoredTable, VersionedFolder
-from panelkit.sources.tables import COUNT_COLUMNS, COUNTS_SCHEMA, REVISIONS_SCHEMA, read_declared
+from panelkit.sources.tables import (
+    COUNT_COLUMNS,
+    COUNTS_SCHEMA,
+    REVISIONS_SCHEMA,
+    SCHEMAS,
+    read_declared,
+)
 from panelkit.sources.warehouse import RAW, Warehouse
 from panelkit.streaming import counts as count_streams
 from panelkit.streaming import revisions as revision_streams
@@ -31,8 +41,6 @@ from panelkit.streaming.files import arriving_files
 
 log = logging.getLogger("panelkit")
 
-ROWS_SHOWN = 100
-
 STREAMS = {
     "counts": (count_streams.start_ingest, COUNTS_SCHEMA),
     "gap": (count_streams.start_regional_gap, COUNTS_SCHEMA),
@@ -52,20 +60,53 @@ def _counts(spark: SparkSession, args: Namespace) -> DataFrame:
     return delivered
 
 
+def _print(rows: DataFrame) -> None:
+    """Print every row, tab-separated under a header, holding one partition at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator(prefetchPartitions=True):
+        print(*("" if value is None else value for value in row), sep="\t")
+
+
+def _accepted(function: Callable, **arguments: object) -> dict[str, object]:
+    """Those of the arguments that the function takes."""
+    parameters = inspect.signature(function).parameters
+    return {name: value for name, value in arguments.items() if name in parameters}
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Ingest, build and export an edition, stopping at the first stage that fails."""
     publish_edition(args.source, _warehouse(spark, args), args.last_year)
+    if args.site:
+        _site(spark, args)
+
+
+def _correct(spark: SparkSession, args: Namespace) -> None:
+    """Load an edition, merge corrections, or both; quarantine faulty rows and export the rest."""
+    feed = read_declared(spark, args.corrections, REVISIONS_SCHEMA) if args.corrections else None
+    publish_corrected(_warehouse(spark, args), args.last_year, args.edition, feed)
+    if args.site:
+        _site(spark, args)
+
+
+def _roll_over(spark: SparkSession, args: Namespace) -> None:
+    """Bring tables, coverage checks, shards and streams to a last year, blocked by no check."""
+    roll_over(args.source, _warehouse(spark, args), args.last_year)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Replace the raw table by a delivery, and show the fingerprints of its files."""
-    ingest(args.source, _warehouse(spark, args)).fingerprints.show(ROWS_SHOWN, truncate=False)
+    _print(ingest(args.source, _warehouse(spark, args)).fingerprints)
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build staging and the analytical tables from the raw table, behind their checks."""
     warehouse = _warehouse(spark, args)
-    build(warehouse, warehouse.register(RAW, RAW_COUNTS), args.last_year)
+    table, origin = RAW_COUNTS, None
+    if args.revised:
+        table = revisions.CORRECTED_COUNTS
+        warehouse.replace(RAW, table, revisions.revise_loaded(warehouse))
+        origin = revisions.revised_origin(warehouse)
+    build(warehouse, warehouse.register(RAW, table), args.last_year, origin)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -74,7 +115,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 
 def _site(spark: SparkSession, args: Namespace) -> None:
-    """Copy the live export into plain files for a browser, and print the folder to serve."""
+    """Copy the live export into plain files for a browser, and print where it starts."""
     warehouse = Warehouse(spark, args.destination)
     print(write_browser_files(warehouse.export, VersionedFolder(spark, f"{warehouse.root}/site")))
 
@@ -83,13 +124,41 @@ def _explore(spark: SparkSession, args: Namespace) -> None:
     """Show a delivery's columns, a few rows, its volumes and its oddities."""
     overview = explore(_counts(spark, args))
     print(*map(" ".join, overview.columns), *overview.sample, sep="\n")
-    overview.findings.orderBy("finding", "item").show(ROWS_SHOWN, truncate=False)
+    _print(overview.findings.orderBy("finding", "item"))
+
+
+def _lookup(spark: SparkSession, args: Namespace) -> None:
+    """Show names' histories, years' leaders, or what is known of names in years or of any cells."""
+    raw = _counts(spark, args)
+    if args.requests or (args.name and args.year):
+        if not args.zones:
+            args.refuse("answers about single cells need --zones")
+        requests = lookups.national_requests(spark, args.name, args.year)
+        if args.requests:
+            listed = stage(read_declared(spark, args.requests, COUNTS_SCHEMA))
+            requests = requests.union(listed.select(requests.columns))
+        zones = read_declared(spark, args.zones, SCHEMAS["geo_zones"])
+        _deliver(lookups.answer(requests, stage(raw), zones, edition_years(args.last_year)), args)
+    elif args.name:
+        histories = (name_history(raw, n).select(F.lit(n).alias("prenom"), "*") for n in args.name)
+        _deliver(union_all(histories), args)
+    elif args.year:
+        _deliver(year_leaders(raw, list(map(str, args.year))), args)
+    else:
+        args.refuse("give --requests, --name or --year")
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _print(result)
 
 
 def _check(spark: SparkSession, args: Namespace) -> int:
     """Run every check on a delivery without storing anything."""
     report = quality_report(stage(_counts(spark, args)), edition_years(args.last_year))
-    report.show(ROWS_SHOWN, truncate=False)
+    _print(report)
     return 0 if report.where(report.status == FAIL).isEmpty() else 1
 
 
@@ -99,20 +168,25 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge revisions into the revised counts, which start as a copy of the raw table."""
+    """Merge revisions into the revised counts, which start again with each loaded delivery."""
     warehouse = Warehouse(spark, args.destination)
-    feed = read_declared(spark, args.source, REVISIONS_SCHEMA)
-    raw = warehouse.table(RAW, RAW_COUNTS).read()
     if args.fresh:
-        revisions.store_counts(warehouse.table(RAW, revisions.REVISED_COUNTS), raw)
-    revisions.revise(warehouse, raw, feed)
+        raw, origin = warehouse.table(RAW, RAW_COUNTS).read(), raw_origin(warehouse)
+        revisions.store_counts(warehouse.table(RAW, revisions.REVISED_COUNTS), raw, origin)
+    revisions.revise_loaded(warehouse, read_declared(spark, args.source, REVISIONS_SCHEMA))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the merged batches into the revised counts, which makes them quicker to read."""
+    revisions.compact(Warehouse(spark, args.destination).table(RAW, revisions.REVISED_COUNTS))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current while files arrive in a folder."""
     start, schema = STREAMS[args.job]
     table = StoredTable(spark, args.table)
-    start(arriving_files(spark, args.source, schema), table, args.every).awaitTermination()
+    years = _accepted(start, years=edition_years(args.last_year))
+    start(arriving_files(spark, args.source, schema), table, args.every, **years).awaitTermination()
 
 
 def _files(spark: SparkSession, args: Namespace) -> None:
@@ -124,12 +198,13 @@ def _files(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a query on a data folder, and show its first rows or write all of them."""
-    result = args.query(spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(ROWS_SHOWN, truncate=False)
+    """Run a query on a data folder, and print or write all its rows."""
+    chosen = {"name": args.name[-1]} if args.name else {}
+    chosen |= {"years": tuple(map(str, args.year))} if args.year else {}
+    if len(args.name) > 1 or chosen != _accepted(args.query, **chosen):
+        args.refuse(f"{args.query.__name__} does not take these names or years")
+    last_year = _accepted(args.query, last_year=args.last_year)
+    _deliver(args.query(spark, args.data_dir, **chosen, **last_year), args)
 
 
 def year(text: str) -> int:
@@ -157,21 +232,39 @@ ARGUMENTS = {
     "--fresh": {"action": "store_true", "help": "start again from the raw table"},
     "--every": {"help": "an interval such as '5 minutes'; by default, stop when caught up"},
     "--output": {"help": "a new folder for the result as Parquet"},
+    "--site": {"action": "store_true", "help": "also write the plain files for a browser"},
+    "--revised": {"action": "store_true", "help": "build from the counts with their corrections"},
+    "--edition": {"help": "a delivery to load first, which discards earlier corrections"},
+    "--corrections": {"help": "a Parquet file or folder of revisions"},
+    "--name": {"action": "append", "default": [], "help": "a name, exactly as in the file"},
+    "--year": {"action": "append", "default": [], "type": int, "help": "a year of birth"},
+    "--requests": {"help": "a Parquet table of cells, with the columns of a delivery"},
+    "--zones": {"help": "the Parquet list of zones and their first years"},
 }
 
 COMMANDS = {
-    "publish": (_publish, ["source", "destination", "--last-year", "--prefix"]),
+    "publish": (_publish, ["source", "destination", "--last-year", "--prefix", "--site"]),
+    "correct": (
+        _correct,
+        ["destination", "--edition", "--corrections", "--last-year", "--prefix", "--site"],
+    ),
+    "roll-over": (_roll_over, ["source", "destination", "--last-year", "--prefix"]),
     "ingest": (_ingest, ["source", "destination", "--prefix"]),
-    "build": (_build, ["destination", "--last-year", "--prefix"]),
+    "build": (_build, ["destination", "--last-year", "--prefix", "--revised"]),
     "export": (_export, ["destination", "--prefix"]),
     "site": (_site, ["destination"]),
     "explore": (_explore, ["source"]),
+    "lookup": (
+        _lookup,
+        ["source", "--name", "--year", "--requests", "--zones", "--last-year", "--output"],
+    ),
     "check": (_check, ["source", "--last-year"]),
     "quarantine": (_quarantine, ["source", "destination", "--last-year", "--prefix"]),
     "merge": (_merge, ["source", "destination", "--fresh"]),
-    "stream": (_stream, ["job", "source", "table", "--every"]),
+    "compact": (_compact, ["destination"]),
+    "stream": (_stream, ["job", "source", "table", "--every", "--last-year"]),
     "files": (_files, ["table"]),
-    "query": (_query, ["query", "data_dir", "--output"]),
+    "query": (_query, ["query", "data_dir", "--last-year", "--name", "--year", "--output"]),
 }
 
 
@@ -180,7 +273,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, refuse=command.error)
         for argument in arguments:
             command.add_argument(argument, **ARGUMENTS[argument])
     return parser
@@ -193,6 +286,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or get_session(), args) or 0
-    except (MissingColumnsError, ChecksFailedError, FileNotFoundError) as refusal:
+    except (DeliveryError, RefusedEditionError, MixedTablesError, FileNotFoundError) as refusal:
         log.error("%s", refusal)
         return 1

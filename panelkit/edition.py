@@ -6,7 +6,6 @@ from panelkit.functions.periods import Span
 
 FIRST_YEAR = 1900
 LAST_YEAR = 2025
-PRIOR_LAST_YEAR = LAST_YEAR - 1
 
 # Geographic levels. Each is published on its own, so one is never the sum of another.
 NATION = "FRANCE"

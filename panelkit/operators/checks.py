@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.periods import Span
 from panelkit.functions.text import full_match
 from panelkit.operators.series import period_coverage
-from panelkit.sources.scratch import checkpointed
+from panelkit.sources.scratch import counted
 
 # At eight bytes each, this many hashes are safe to broadcast.
 MAX_SUSPECTS = 5_000_000
@@ -39,24 +39,32 @@ def repeated_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return count_by(frame, keys).where("n_rows > 1")
 
 
-def repeated_periods(
-    frame: DataFrame, keys: Sequence[str], period: str, max_suspects: int = MAX_SUSPECTS
+def possible_repeats(
+    frame: DataFrame, series: Sequence[str], period: str, max_suspects: int = MAX_SUSPECTS
 ) -> DataFrame:
-    """:func:`repeated_keys` for a large table in which repeats are rare and one key is a period.
+    """A few rows, among them all those that share their series and integer period with another.
 
     Shuffling every key only to find it unique is the dearest step of a build. So a first pass
     shuffles just a hash and a bitmap per series and 64 periods. Only where there are more rows
-    than bits can a key repeat, and only those rows are then compared in full. If there are too
-    many suspects to broadcast, all rows are. The result is exact either way.
+    than bits can a key repeat. If there are too many suspects to broadcast, all rows are returned.
     """
-    series = [key for key in keys if key != period]
     hashed = frame.withColumn("_stretch", F.xxhash64(*series, F.shiftright(period, 6)))
     bits = f"bit_count(bit_or(shiftleft(1L, coalesce(`{period}`, 0) & 63)))"
     screened = hashed.groupBy("_stretch").agg(F.expr(f"count(*) > {bits} AS suspect"))
-    suspects = checkpointed(screened.where("suspect").select("_stretch"))
-    if suspects.count() <= max_suspects:
-        frame = hashed.join(F.broadcast(suspects), "_stretch", "left_semi")
-    return repeated_keys(frame, keys)
+    suspects, n_suspects = counted(screened.where("suspect").select("_stretch"))
+    if not n_suspects:
+        return frame.limit(0)
+    if n_suspects > max_suspects:
+        return frame
+    return hashed.join(F.broadcast(suspects), "_stretch", "left_semi").drop("_stretch")
+
+
+def repeated_periods(
+    frame: DataFrame, keys: Sequence[str], period: str, max_suspects: int = MAX_SUSPECTS
+) -> DataFrame:
+    """:func:`repeated_keys` for a large table in which repeats are rare and one key is a period."""
+    series = [key for key in keys if key != period]
+    return repeated_keys(possible_repeats(frame, series, period, max_suspects), keys)
 
 
 def repeated_values(frame: DataFrame, column: str) -> DataFrame:

@@ -9,7 +9,7 @@ from panelkit.operators.checks import code_fits_level
 from panelkit.operators.groups import total_by, union_all
 from panelkit.operators.series import previous_value
 from panelkit.operators.shifts import level_shifts
-from panelkit.plans.registry import official_births
+from panelkit.plans.registry import official_births, repaired
 from panelkit.plans.staging import ZONE, at_level
 from panelkit.sources.scratch import checkpointed
 
@@ -30,11 +30,12 @@ def series_breaks(counts: DataFrame, registry: DataFrame, years: Span = YEARS) -
     ``expected`` and ``observed`` are the figure before and at the break. ``score`` measures a
     step or spike in units of the series' noise; the other kinds are certain and have none.
     Spikes of both kinds in one year point at a fault in the registry rather than in the file.
-    Malformed zone codes are typing errors rather than series, and are left to the checks.
+    Malformed zone codes are typing errors rather than series, and are left to the checks. Nulls
+    in the registry are filled in first.
     """
     totals = checkpointed(total_by(counts, [*ZONE, "year"], "births"))
     in_file = totals.where(code_fits_level("level", "zone", ZONE_PATTERNS))
-    official = checkpointed(official_births(registry, ["zone", "year"], years))
+    official = checkpointed(official_births(repaired(registry, years), ["zone", "year"], years))
     departments = official.where("zone IS NOT NULL AND official_births > 0").selectExpr(
         f"'{DEPARTMENT}' AS level", "*"
     )

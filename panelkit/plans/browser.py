@@ -1,22 +1,25 @@
 """An export as plain files for a French-language static site.
 
-A browser can neither list a folder nor read JSON Lines, so here a shard is one JSON object at a
-known address, ``series/E.json``. A shard too large for one download continues, in name order, in
-``E.2.json``, ``E.3.json`` and so on.
+A browser can neither list a folder nor read JSON Lines. So it starts from ``metadata.json``, the
+one file whose address never changes, and follows the paths in it. Those lead to the two summaries
+and to an index of pages, each one JSON object with a range of names of one initial.
 """
 
 import json
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions.text import folded_initial
 from panelkit.operators.ordering import with_running_totals
-from panelkit.plans.export import DIVERSITY, GAP, MANIFEST, document_path
-from panelkit.plans.shards import LABEL_OF_SHARD, read_shards
-from panelkit.sources.documents import document_json
+from panelkit.plans.export import DECIMALS, DIVERSITY, GAP, MANIFEST, document_path, read_summary
+from panelkit.plans.shards import read_shards
+from panelkit.sources.documents import document_json, records_json
 from panelkit.sources.filesystem import escape_glob
+from panelkit.sources.scratch import checkpointed
 from panelkit.sources.store import VersionedFolder
 
+INDEX = "series"
 PAGE_BYTES = 8 * 1024**2
 
 # What the site calls the fields of the two summaries and of the manifest.
@@ -53,31 +56,40 @@ SITE_FIELDS = {
     "duration_s": "duree_s",
 }
 
-SHARDS_NOTE = "A name is in series/<initial>.json, or further on in <initial>.2.json and so forth."
+SHARDS_NOTE = (
+    f"fichiers.{INDEX} lists the pages. A name is in the one whose initiale is its first letter, in"
+    " upper case without accent, and whose premier and dernier enclose it in code-point order."
+    " All paths start from the site's folder."
+)
 
 
 def write_browser_files(
     export: VersionedFolder, site: VersionedFolder, page_bytes: int = PAGE_BYTES
 ) -> str:
-    """Replace ``site`` by the live content of ``export``, and return the folder to serve."""
+    """Replace ``site`` by the live content of ``export``, and return its manifest's fixed path.
+
+    That file is a copy of the manifest in the new version's folder. It changes last and in one
+    step, so a visitor never sees files of two versions together.
+    """
     files = site.files
-    documents = {
-        name: export.files.read_text(document_path(export, name))
-        for name in (DIVERSITY.document, GAP.document, MANIFEST)
-    }
+    text = export.files.read_text(document_path(export, MANIFEST))
     with site.publish() as draft:
-        # Spark chooses its own file names, so the pages get theirs afterwards.
-        unnamed = f"{draft}/series/unnamed"
-        _pages(read_shards(export), page_bytes).write.partitionBy("page").text(unnamed)
-        for folder in files.children(unnamed):
-            [written] = files.children(f"{unnamed}/{folder}")
-            page = folder.removeprefix("page=")
-            files.rename(f"{unnamed}/{folder}/{written}", f"{draft}/series/{page}.json")
-        files.remove(unnamed)
-        for name, text in documents.items():
-            content = json.loads(text, object_hook=_in_site_terms)
-            files.create_text(f"{draft}/{name}.json", document_json(content))
-    return draft
+        version, pages = draft.rpartition("/")[2], f"{draft}/{INDEX}"
+        _pages(read_shards(export), page_bytes).write.option("maxRecordsPerFile", 1).text(pages)
+        index = _index(site.spark.read.text(escape_glob(pages)), f"{version}/{INDEX}")
+        documents = {INDEX: (index, ["initiale", "premier"])}
+        for summary in (DIVERSITY, GAP):
+            records = read_summary(export, summary).drop("item_no").withColumnsRenamed(SITE_FIELDS)
+            documents[summary.document] = records, [SITE_FIELDS[name] for name in summary.order]
+        for name, (records, order) in documents.items():
+            files.create_text(f"{draft}/{name}.json", records_json(records, order, DECIMALS))
+        paths = {name: f"{version}/{name}.json" for name in documents}
+        manifest = document_json(json.loads(text, object_hook=_in_site_terms) | {"fichiers": paths})
+        files.create_text(f"{draft}/{MANIFEST}.json", manifest)
+    address = f"{site.root}/{MANIFEST}.json"
+    files.update_text(address, manifest)
+    site.remove_own_superseded()
+    return address
 
 
 def list_browser_files(site: VersionedFolder) -> DataFrame:
@@ -91,23 +103,29 @@ def list_browser_files(site: VersionedFolder) -> DataFrame:
 
 
 def _pages(entries: DataFrame, page_bytes: int) -> DataFrame:
-    """One JSON object per ``page``, none longer than ``page_bytes`` plus its last entry."""
+    """One JSON object per page, none longer than ``page_bytes`` plus its last entry."""
     sized = entries.selectExpr(
-        f"{LABEL_OF_SHARD} AS label",
+        "shard",
         "name",
         "substr(entry, 2, length(entry) - 2) AS member",
         "octet_length(entry) AS size",
     )
-    placed = with_running_totals(sized, ["label"], ["name"], {"bytes": F.col("size")})
+    placed = with_running_totals(sized, ["shard"], ["name"], {"bytes": F.col("size")})
     stretch = F.expr(f"(running_bytes - size) DIV {page_bytes} AS stretch")
     members = "array_join(sort_array(collect_list((name, member))).member, ',')"
-    pages = placed.groupBy("label", stretch).agg(F.expr(f"'{{' || {members} || '}}' AS text"))
-    # An entry longer than a page skips stretches, so pages are numbered apart from their text.
-    number = F.row_number().over(Window.partitionBy("label").orderBy("stretch"))
-    numbers = placed.select("label", stretch).distinct().withColumn("number", number)
-    return pages.join(numbers, ["label", "stretch"]).selectExpr(
-        "IF(number = 1, label, label || '.' || number) AS page", "text"
+    pages = placed.groupBy("shard", stretch).agg(F.expr(f"'{{' || {members} || '}}' AS text"))
+    return pages.select("text")
+
+
+def _index(pages: DataFrame, folder: str) -> DataFrame:
+    """The initial, first name, last name and path of each page, as Spark has named its file."""
+    names = pages.selectExpr("json_object_keys(value) AS names", "_metadata.file_name")
+    ranges = names.selectExpr(
+        "array_min(names) AS premier",
+        "array_max(names) AS dernier",
+        f"'{folder}/' || file_name AS fichier",
     )
+    return checkpointed(ranges.select(folded_initial("premier").alias("initiale"), "*"))
 
 
 def _in_site_terms(fields: dict) -> dict:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelkit.edition import CATCH_ALL_PREFIX, NATION, ROUNDING_STEP
 from panelkit.functions.numbers import off_grid
 from panelkit.functions.periods import decade
-from panelkit.operators.checks import repeated_keys
+from panelkit.operators.checks import possible_repeats, repeated_keys
 from panelkit.operators.concentration import histogram, percentiles
 from panelkit.operators.groups import union_all
 from panelkit.operators.profile import distinct_sketch
@@ -57,6 +57,8 @@ def findings(raw: DataFrame, spot_year: int) -> DataFrame:
         f"sum(IF({IS_NATIONAL} AND periode = '{spot_year}', births, NULL))"
         f" AS national_births_{spot_year}",
     )
+    dated = raw.selectExpr(*CELL_COLUMNS, f"{STAGED_COLUMNS['year']} AS year")
+    suspects = possible_repeats(dated, [name for name in CELL_COLUMNS if name != "periode"], "year")
     parts = [
         by_level.selectExpr("'rows_by_level'", "*"),
         by_catch_all.selectExpr(
@@ -64,7 +66,7 @@ def findings(raw: DataFrame, spot_year: int) -> DataFrame:
         ),
         unreadable.selectExpr("'unreadable_year'", "*"),
         overall.unpivot([], None, "finding", "amount").selectExpr("finding", "NULL", "amount"),
-        repeated_keys(raw, CELL_COLUMNS).selectExpr("'repeated_keys'", "NULL", "count(*)"),
+        repeated_keys(suspects, CELL_COLUMNS).selectExpr("'repeated_keys'", "NULL", "count(*)"),
     ]
     return union_all(part.toDF("finding", "item", "amount") for part in parts)
 

@@ -37,8 +37,9 @@ def _null_counts(columns: Sequence[str]) -> list[Column]:
 
 
 def summarize_staged(staged: DataFrame) -> DataFrame:
-    """Rows, births, nulls and unrounded counts per zone, year and sex."""
-    return staged.groupBy(*ZONE, *COHORT).agg(
+    """Rows, births, nulls and unrounded counts per zone, year, sex and ``catch_all`` name."""
+    catch_all = F.when(F.col("name").startswith(CATCH_ALL_PREFIX), F.col("name"))
+    return staged.groupBy(*ZONE, *COHORT, catch_all.alias("catch_all")).agg(
         F.expr("count(*) AS n_rows"),
         F.expr("sum(births) AS births"),
         F.count_if(off_grid("births", ROUNDING_STEP)).alias("n_unrounded"),
@@ -49,6 +50,7 @@ def summarize_staged(staged: DataFrame) -> DataFrame:
 def summarize_series(series: DataFrame) -> DataFrame:
     """Births, published rows, shares and nulls of the national series per year and sex."""
     return series.groupBy(*COHORT).agg(
+        F.expr("count(*) AS n_rows"),
         F.expr("sum(births) AS series_births"),
         F.expr("count_if(published) AS series_rows"),
         F.expr("sum(share) AS share_sum"),

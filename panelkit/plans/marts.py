@@ -37,6 +37,11 @@ GAP_COLUMNS = {
 }
 
 
+def national_slice(staged: DataFrame) -> DataFrame:
+    """The national rows, stored once. They are a tenth of all, and the series reads them thrice."""
+    return measured(at_level(staged, NATION).select(*SERIES, "year", "births", "rank", "level"))
+
+
 def national_series(staged: DataFrame, years: Span = YEARS) -> DataFrame:
     """Every national name and sex in every year, with its share of that year's births.
 

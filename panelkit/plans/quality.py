@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +13,9 @@ from panelkit.operators.suite import WARN, Check, run_checks
 from panelkit.plans import invariants as rules
 from panelkit.plans import marts
 from panelkit.plans.marts import NATIONAL_SERIES, REGIONAL_GAP, YEARLY_DIVERSITY
-from panelkit.plans.staging import STAGED_COUNTS
+from panelkit.plans.staging import STAGED_COUNTS, extent
 from panelkit.session import local_frame
-from panelkit.sources.scratch import checkpointed
+from panelkit.sources.scratch import summarised
 
 
 class Models:
@@ -29,18 +30,23 @@ class Models:
         self.staged = staged
         self.years = years
         self._store = store
-        self._made: dict[str, DataFrame] = {}
+        self._made: dict[str, Any] = {}
         self._locks: dict[str, Lock] = {}
 
     def series(self) -> DataFrame:
         """The national series."""
-        return self._table(NATIONAL_SERIES, lambda: marts.national_series(self.staged, self.years))
+        return self._table(
+            NATIONAL_SERIES,
+            lambda: marts.national_series(marts.national_slice(self.staged), self.years),
+        )
 
     def diversity(self) -> DataFrame:
         """The yearly diversity of the series' published rows."""
-        return self._table(
+        table = self._table(
             YEARLY_DIVERSITY, lambda: marts.yearly_diversity(self.series().where("published"))
         )
+        # Two rows per year, which one task checks without any shuffle.
+        return table.coalesce(1)
 
     def gap(self) -> DataFrame:
         """The regional gap. It needs only totals, so the staged rows are not read again."""
@@ -48,16 +54,20 @@ class Models:
 
     def staged_summary(self) -> DataFrame:
         """The staged counts per zone, year and sex."""
-        return self._once("staged", lambda: checkpointed(rules.summarize_staged(self.staged)))
+        return self._once("staged", lambda: summarised(rules.summarize_staged(self.staged)))
 
     def series_summary(self) -> DataFrame:
         """The national series per year and sex."""
-        return self._once("series", lambda: checkpointed(rules.summarize_series(self.series())))
+        return self._once("series", lambda: summarised(rules.summarize_series(self.series())))
+
+    def extent(self) -> dict[str, int | None]:
+        """The :func:`extent` of the staged counts, from their summary."""
+        return self._once("extent", lambda: extent(self.staged_summary(), "n_rows"))
 
     def _table(self, name: str, plan: Callable[[], DataFrame]) -> DataFrame:
         return self._once(name, lambda: self._store(name, plan()))
 
-    def _once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    def _once(self, name: str, make: Callable[[], Any]) -> Any:
         with self._locks.setdefault(name, Lock()):
             if name not in self._made:
                 self._made[name] = make()
@@ -86,7 +96,7 @@ CHECKS: dict[str, list[Check[Models]]] = {
         Check("check_continuous_years", lambda m: rules.broken_levels(m.staged_summary(), m.years)),
         Check("check_zone_coverage", lambda m: rules.broken_zones(m.staged_summary(), m.years)),
         Check("check_zone_codes", lambda m: rules.misfit_zone_codes(m.staged_summary())),
-        Check("check_no_bucket_names", lambda m: rules.catch_all_names(m.staged)),
+        Check("check_no_bucket_names", Models.staged_summary, "count(DISTINCT catch_all)"),
         Check(
             "check_regional_gap",
             lambda m: rules.implausible_gaps(m.staged_summary()),
@@ -117,12 +127,20 @@ CHECKS: dict[str, list[Check[Models]]] = {
     ],
 }
 
+# Each model's number of rows, which rides along with one of its checks.
+SIZES: dict[str, Check[Models]] = {
+    STAGED_COUNTS: Check("n_rows", Models.staged_summary, "sum(n_rows)"),
+    NATIONAL_SERIES: Check("n_rows", Models.series_summary, "sum(n_rows)"),
+    REGIONAL_GAP: Check("n_rows", Models.gap),
+    YEARLY_DIVERSITY: Check("n_rows", Models.diversity),
+}
+
 
 def quality_report(staged: DataFrame, years: Span = YEARS) -> DataFrame:
     """Run every check of every model, whatever the others find, and publish nothing."""
 
     def keep_small_tables(name: str, table: DataFrame) -> DataFrame:
-        return table if name == NATIONAL_SERIES else checkpointed(table)
+        return table if name == NATIONAL_SERIES else summarised(table)
 
     spark = staged.sparkSession
     owners, checks = zip(*((model, check) for model, own in CHECKS.items() for check in own))

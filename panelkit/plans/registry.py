@@ -6,15 +6,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.edition import DEPARTMENT, MAX_ROUNDING_ERROR, ROUNDING_STEP, YEARS
+from panelkit.edition import DEPARTMENT, MAX_ROUNDING_ERROR, ROUNDING_STEP, SEX_CODES, YEARS
 from panelkit.functions.numbers import relative_gap
 from panelkit.functions.periods import Span
+from panelkit.functions.text import recode_sql
 from panelkit.operators.groups import attach, total_by
 from panelkit.plans.staging import COHORT, at_level
 from panelkit.plans.trends import yearly_shares
+from panelkit.sources.scratch import measured
 
 
 def _communes(registry: DataFrame, years: Span) -> DataFrame:
@@ -22,6 +24,35 @@ def _communes(registry: DataFrame, years: Span) -> DataFrame:
     return distinct.selectExpr("departement AS zone", "annee AS year", "garcons", "filles")
 
 
+def repaired(registry: DataFrame, years: Span = YEARS) -> DataFrame:
+    """The registry with its nulls filled from the same commune, so that none looks like a break.
+
+    A department is the last one known, or else the next. A count follows from the other sex's, at
+    the commune's usual ratio, or else from the nearest years that have one.
+    """
+    commune = Window.partitionBy("commune_id")
+
+    def nearest(column: str) -> list[Column]:
+        orders = (commune.orderBy("annee"), commune.orderBy(F.desc("annee")))
+        return [F.last(column, ignorenulls=True).over(order) for order in orders]
+
+    def filled(own: str, other: str) -> Column:
+        both = F.isnotnull(own) & F.isnotnull(other)
+        sums = (F.sum(F.when(both, F.col(sex))).over(commune) for sex in (own, other))
+        before, after = nearest(own)
+        guesses = [F.col(other) * F.try_divide(*sums), before / 2 + after / 2, before, after]
+        return F.round(F.coalesce(own, *guesses)).cast("long")
+
+    rows = registry.where(years.contains("annee")).distinct()
+    return rows.withColumns(
+        {
+            "departement": F.coalesce(*nearest("departement")),
+            "garcons": filled("garcons", "filles"),
+            "filles": filled("filles", "garcons"),
+        }
+    )
+
+
 def official_births(registry: DataFrame, keys: Sequence[str], years: Span = YEARS) -> DataFrame:
     """Registered births of both sexes by ``zone``, ``year`` or both. Null counts add nothing."""
     return _communes(registry, years).groupBy(*keys).agg(
@@ -144,6 +175,40 @@ def true_diversity(national: DataFrame, registry: DataFrame, years: Span = YEARS
     )
 
 
+def score_true_diversity(records: DataFrame, years: Span = YEARS) -> DataFrame:
+    """Hold :func:`true_diversity` against a register that names every birth.
+
+    The register is rounded and thinned as the publisher would do it, and the estimates made from
+    that stand beside the true figures, with their relative errors.
+    """
+    births = records.where(years.contains("annee")).distinct()
+    births = births.selectExpr("annee AS year", f"{recode_sql('sexe', SEX_CODES)} AS sex", "prenom")
+    names = measured(births.dropna().groupBy(*COHORT, F.col("prenom").alias("name")).count())
+    truth = names.groupBy(*COHORT).agg(
+        F.expr("count(*) AS true_names"),
+        F.expr("pow(sum(count), 2) / sum(pow(count, 2)) AS true_effective_names"),
+    )
+    rounded = F.expr(f"(count + {MAX_ROUNDING_ERROR}) DIV {ROUNDING_STEP} * {ROUNDING_STEP}")
+    totals = names.groupBy(F.col("year").alias("annee"), F.lit("all").alias("departement")).agg(
+        F.expr("sum(IF(sex = 'M', count, 0)) AS garcons"),
+        F.expr("sum(IF(sex = 'F', count, 0)) AS filles"),
+    )
+    in_file = names.withColumn("births", rounded).where("births > 0")
+    return true_diversity(in_file, totals, years).join(truth, COHORT).selectExpr(
+        *COHORT,
+        "published_names",
+        "names_low",
+        "estimated_names",
+        "names_high",
+        "true_names",
+        "estimated_names / true_names - 1 AS names_error",
+        "published_effective_names",
+        "estimated_effective_names",
+        "true_effective_names",
+        "estimated_effective_names / true_effective_names - 1 AS effective_error",
+    )
+
+
 def _at_least(value: str, floor: str) -> str:
     """Like ``greatest``, except that an unknown value stays unknown."""
     return f"IF({value} < {floor}, {floor}, {value})"

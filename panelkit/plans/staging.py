@@ -50,6 +50,12 @@ def publish_staging(warehouse: Warehouse, raw_table: str) -> DataFrame:
     return warehouse.publish_view(STAGING, STAGED_COUNTS, f"SELECT {columns} FROM {raw_table}")
 
 
+def extent(counts: DataFrame, weight: str = "1") -> dict[str, int | None]:
+    """The ``first`` and ``last`` year of staged counts, and their ``n_rows`` by ``weight``."""
+    figures = ["min(year) AS first", "max(year) AS last", f"coalesce(sum({weight}), 0) AS n_rows"]
+    return counts.selectExpr(*figures).first().asDict()
+
+
 def at_level(counts: DataFrame, *levels: str) -> DataFrame:
     """The rows of the given levels, whatever their zone code."""
     return counts.where(F.col("level").isin(*levels))

@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.edition import YEARS
+from panelkit.edition import NATION, YEARS
 from panelkit.functions.periods import Span, decade, stretches
 from panelkit.operators import smoothing
 from panelkit.operators.clustering import refine_clusters
@@ -15,7 +15,7 @@ from panelkit.operators.hierarchy import per_level
 from panelkit.operators.neighbours import NeighbourSearch
 from panelkit.operators.series import lagged_totals, peak_period, presence, turnover
 from panelkit.operators.vectors import sparse_vectors
-from panelkit.plans.staging import COHORT, SERIES
+from panelkit.plans.staging import COHORT, SERIES, at_level, parsed_once
 from panelkit.sources.scratch import checkpointed
 
 
@@ -80,10 +80,18 @@ def series_presence(published_rows: DataFrame, years: Span = YEARS) -> DataFrame
     )
 
 
-def filled_shares(series: DataFrame, years: Span = YEARS) -> DataFrame:
-    """From :func:`series_presence`: how much of the dense table is filling, per sex and in all."""
-    totals = series.rollup("sex").agg(
-        F.expr("count(*) AS n_series"), F.expr("sum(n_published) AS n_published")
+def filled_shares(staged: DataFrame, years: Span = YEARS) -> DataFrame:
+    """How many years of the national series are filling, per sex and, under ``all``, in total.
+
+    Every name and sex of that series counts, also one that is null or has no published year.
+    """
+    national = parsed_once(at_level(staged, NATION))
+    year = F.expr("IF(name IS NULL OR sex IS NULL OR births IS NULL, NULL, year)")
+    dated = national.withColumn("year", year)
+    series = dated.groupBy(*SERIES).agg(years.bitmap("year").alias("map"))
+    n_years = "aggregate(map, 0, (n, word) -> n + bit_count(word)) AS n_years"
+    totals = series.selectExpr("explode(array(sex, 'all')) AS sex", n_years).groupBy("sex").agg(
+        F.expr("count(*) AS n_series"), F.expr("sum(n_years) AS n_published")
     )
     return totals.selectExpr(
         "*",

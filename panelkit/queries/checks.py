@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.edition import LEVELS, SEX_CODES
+from panelkit.edition import LAST_YEAR, LEVELS, SEX_CODES, edition_years
 from panelkit.operators.checks import null_values, repeated_values, unaccepted_values
 from panelkit.plans import invariants, marts, quality
 from panelkit.queries.inputs import (
@@ -21,8 +21,9 @@ from panelkit.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.national_series(staged_counts(spark, data_dir))
+def _series(spark: SparkSession, data_dir: str, last_year: int) -> DataFrame:
+    national = marts.national_slice(staged_counts(spark, data_dir))
+    return marts.national_series(national, edition_years(last_year))
 
 
 def _over_models(query: str, raw: str = "name_counts", last_year: int = 2025) -> str:
@@ -95,9 +96,11 @@ _UNROUNDED_COUNTS = "FROM staged WHERE NOT (births > 0 AND births = births // 5
 UNROUNDED_COUNTS_SQL = _over_models(_UNROUNDED_COUNTS)
 
 
-def check_continuous_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_continuous_years(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The levels whose years do not run without a hole from the first to the last."""
-    return invariants.broken_levels(staged_counts(spark, data_dir))
+    return invariants.broken_levels(staged_counts(spark, data_dir), edition_years(last_year))
 
 
 _BROKEN_LEVELS = """
@@ -111,9 +114,11 @@ WHERE years <> generate_series(1900, (FROM edition))
 BROKEN_LEVELS_SQL = _over_models(_BROKEN_LEVELS)
 
 
-def check_zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_zone_coverage(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The zones that start, end or break off in an unexpected year."""
-    return invariants.broken_zones(staged_counts(spark, data_dir))
+    return invariants.broken_zones(staged_counts(spark, data_dir), edition_years(last_year))
 
 
 _BROKEN_ZONES = """
@@ -129,6 +134,12 @@ WHERE years <> generate_series(expected_first_year, (FROM edition))
 BROKEN_ZONES_SQL = _over_models(_BROKEN_ZONES)
 
 
+def coverage_sql(last_year: int) -> dict[str, str]:
+    """The violations of the two checks that depend on the last year, by name."""
+    checks = {"check_continuous_years": _BROKEN_LEVELS, "check_zone_coverage": _BROKEN_ZONES}
+    return {name: _over_models(query, last_year=last_year) for name, query in checks.items()}
+
+
 def check_zone_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone codes whose form does not fit their level."""
     return invariants.misfit_zone_codes(staged_counts(spark, data_dir))
@@ -181,9 +192,12 @@ WHERE lacking < 0 OR 100 * lacking > 15 * national_births
 IMPLAUSIBLE_GAPS_SQL = _over_models(_IMPLAUSIBLE_GAPS)
 
 
-def check_series_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_series_complete(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The names whose national series does not have exactly one row per year."""
-    return invariants.incomplete_series(_series(spark, data_dir))
+    series = _series(spark, data_dir, last_year)
+    return invariants.incomplete_series(series, edition_years(last_year))
 
 
 _INCOMPLETE_SERIES = """
@@ -194,10 +208,12 @@ WHERE years <> generate_series(1900, (FROM edition))
 INCOMPLETE_SERIES_SQL = _over_models(_INCOMPLETE_SERIES)
 
 
-def check_births_conserved(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_births_conserved(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The years and sexes in which the national series disagrees with its source."""
     return invariants.unconserved_births(
-        invariants.summarize_series(_series(spark, data_dir)),
+        invariants.summarize_series(_series(spark, data_dir, last_year)),
         invariants.summarize_staged(staged_counts(spark, data_dir)),
     )
 
@@ -216,9 +232,12 @@ WHERE (series_births = source_births AND series_rows = source_rows) IS NOT TRUE
 UNCONSERVED_BIRTHS_SQL = _over_models(_UNCONSERVED_BIRTHS)
 
 
-def check_shares_sum_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_shares_sum_to_one(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The years and sexes whose shares in the national series are not a distribution."""
-    return invariants.improper_shares(invariants.summarize_series(_series(spark, data_dir)))
+    series = _series(spark, data_dir, last_year)
+    return invariants.improper_shares(invariants.summarize_series(series))
 
 
 _IMPROPER_SHARES = """
@@ -231,9 +250,11 @@ WHERE NOT (share_min >= 0 AND share_max <= 1 AND share_sum BETWEEN 1 - 1e-9 AND
 IMPROPER_SHARES_SQL = _over_models(_IMPROPER_SHARES)
 
 
-def check_diversity_coherent(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_diversity_coherent(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The diversity rows that are missing, repeated, out of bounds or at odds with the series."""
-    series = _series(spark, data_dir)
+    series = _series(spark, data_dir, last_year)
     diversity = marts.yearly_diversity(series.where("published"))
     return invariants.incoherent_diversity(diversity, invariants.summarize_series(series))
 
@@ -249,9 +270,9 @@ WHERE (n_rows = 1 AND births = series_births) IS NOT TRUE
 INCOHERENT_DIVERSITY_SQL = _over_models(_INCOHERENT_DIVERSITY)
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """The violations and the status of all 39 checks on the current edition."""
-    return quality.quality_report(staged_counts(spark, data_dir))
+    return quality.quality_report(staged_counts(spark, data_dir), edition_years(last_year))
 
 
 def _not_null(model: str, columns: str) -> dict[str, str]:

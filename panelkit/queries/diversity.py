@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.edition import NATION, REGION
+from panelkit.edition import LAST_YEAR, NATION, REGION
 from panelkit.plans import diversity, marts
 from panelkit.queries.inputs import (
     NATIONAL_SQL,
@@ -20,17 +20,17 @@ _METRICS = " UNION ALL ".join(
 )
 
 
-def zone_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_diversity(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """The diversity indices of every zone of every level, per year and sex."""
-    return diversity.zone_diversity(zone_counts(spark, data_dir))
+    return diversity.zone_diversity(zone_counts(spark, data_dir, last_year))
 
 
 ZONE_DIVERSITY_SQL = diversity_sql(ZONED_SQL, "level, zone, year, sex")
 
 
-def top_names_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_names_per_zone(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """The ten most given names of every zone, year and sex."""
-    return diversity.top_names(zone_counts(spark, data_dir))
+    return diversity.top_names(zone_counts(spark, data_dir, last_year))
 
 
 TOP_NAMES_SQL = f"""
@@ -43,9 +43,11 @@ QUALIFY place <= 10
 """
 
 
-def cumulative_name_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_name_shares(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The full concentration curve of each year and sex, name by name."""
-    return diversity.concentration_curve(national_counts(spark, data_dir))
+    return diversity.concentration_curve(national_counts(spark, data_dir, last_year))
 
 
 CONCENTRATION_CURVE_SQL = f"""
@@ -58,9 +60,11 @@ WINDOW cohort AS (PARTITION BY year, sex),
 """
 
 
-def rounding_rank_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def rounding_rank_bounds(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Between which places each national name really lies, given that counts are rounded."""
-    return diversity.rank_bounds(national_counts(spark, data_dir))
+    return diversity.rank_bounds(national_counts(spark, data_dir, last_year))
 
 
 RANK_BOUNDS_SQL = f"""
@@ -72,9 +76,12 @@ FROM names AS own JOIN names AS other USING (year, sex) GROUP BY year, sex, own.
 """
 
 
-def concentration_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def concentration_peaks(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The years in which each diversity index was highest and lowest, per sex."""
-    return diversity.metric_extremes(marts.yearly_diversity(published_counts(spark, data_dir)))
+    rows = published_counts(spark, data_dir, last_year)
+    return diversity.metric_extremes(marts.yearly_diversity(rows))
 
 
 METRIC_EXTREMES_SQL = f"""
@@ -85,9 +92,12 @@ FROM ({_METRICS}) WHERE value IS NOT NULL GROUP BY sex, metric
 """
 
 
-def diversity_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def diversity_yearly_change(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Each diversity index's change from the year before."""
-    return diversity.metric_changes(marts.yearly_diversity(published_counts(spark, data_dir)))
+    rows = published_counts(spark, data_dir, last_year)
+    return diversity.metric_changes(marts.yearly_diversity(rows))
 
 
 METRIC_CHANGES_SQL = f"""
@@ -100,10 +110,11 @@ FROM metrics AS now LEFT JOIN metrics AS past
 
 
 def constant_perimeter_diversity(
-    spark: SparkSession, data_dir: str, late_region: str = "06"
+    spark: SparkSession, data_dir: str, late_region: str = "06", last_year: int = LAST_YEAR
 ) -> DataFrame:
     """National diversity with and without the region that joined the file late."""
-    return diversity.without_region(usable_counts(spark, data_dir, NATION, REGION), late_region)
+    counts = usable_counts(spark, data_dir, last_year, NATION, REGION)
+    return diversity.without_region(counts, late_region)
 
 
 CONSTANT_PERIMETER_SQL = f"""

@@ -5,13 +5,20 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.edition import YEARS
+from panelkit.edition import LAST_YEAR, edition_years
 from panelkit.operators.profile import approximate_profile, exact_profile
-from panelkit.plans import exploration
-from panelkit.plans.staging import in_years, in_zones, usable
-from panelkit.queries.inputs import CELL_SQL, USABLE_SQL, YEAR_SQL, raw_counts, staged_counts
+from panelkit.plans import exploration, lookups
+from panelkit.plans.staging import in_years, in_zones, stage, usable
+from panelkit.queries.inputs import (
+    CELL_SQL,
+    USABLE_SQL,
+    YEAR_SQL,
+    raw_counts,
+    staged_counts,
+    staged_sql,
+)
 from panelkit.sources.schema import read_delivery
-from panelkit.sources.tables import table_path
+from panelkit.sources.tables import read_table, table_path
 from panelkit.sources.warehouse import MARTS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -72,6 +79,38 @@ WHERE niveau_geographique = 'FRANCE' AND rang = 1 AND periode IN ('1950', '2020'
 """
 
 
+def answer_lookups(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
+    """What the edition says of every cell that the feed of corrections mentions."""
+    requests = stage(read_table(spark, data_dir, "count_revisions"))
+    zones = read_table(spark, data_dir, "geo_zones")
+    return lookups.answer(requests, staged_counts(spark, data_dir), zones, edition_years(last_year))
+
+
+_COMPLETE = "name || sex || year || level || zone IS NOT NULL"
+
+LOOKUP_ANSWERS_SQL = f"""
+WITH counts AS (FROM ({staged_sql()}) WHERE {_COMPLETE} AND births > 0),
+asked AS (
+    SELECT DISTINCT name, sex, year, level, zone, EXISTS (
+        FROM geo_zones WHERE niveau_geographique = level AND geographie = zone
+        AND year BETWEEN premiere_annee AND 2025
+    ) AS covered
+    FROM ({staged_sql("count_revisions")}) WHERE {_COMPLETE}
+)
+SELECT name, sex, year, level, zone,
+       CASE WHEN NOT covered THEN 'not_covered' WHEN own > 0 THEN 'published'
+            WHEN name IN (SELECT name FROM counts) THEN 'absent' ELSE 'unknown_name' END AS status,
+       if(covered, coalesce(own, 0), NULL)::BIGINT AS births, births / total AS share,
+       if(covered, first_name, NULL) AS leader
+FROM asked
+NATURAL LEFT JOIN (SELECT name, sex, year, level, zone, sum(births) AS own FROM counts GROUP BY ALL)
+NATURAL LEFT JOIN (
+    SELECT sex, year, level, zone, sum(births) AS total, min(name) FILTER (rank = 1) AS first_name
+    FROM counts GROUP BY ALL
+)
+"""
+
+
 def profile_columns_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of every delivered column."""
     return exact_profile(_delivery(spark, data_dir))
@@ -97,22 +136,27 @@ EXACT_PROFILE_SQL = " UNION ALL ".join(
 
 
 def profile_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics of every delivered column from one pass, with estimates where that needs them."""
+    """Statistics of every delivered column, with estimated distinct counts and quartiles."""
     return approximate_profile(_delivery(spark, data_dir))
 
 
-def approx_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_names(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Distinct names per zone and decade, and to date, estimated from stored sketches."""
     located = in_zones(staged_counts(spark, data_dir))
-    named = in_years(located.where("name IS NOT NULL"), YEARS)
+    named = in_years(located.where("name IS NOT NULL"), edition_years(last_year))
     sketches = exploration.name_sketches(named)
     stored = Warehouse.scratch(spark).replace(MARTS, "name_sketches", sketches)
     return exploration.distinct_names_by_decade(stored)
 
 
-def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_count_quantiles(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The distribution of counts per level and decade, and how many are the smallest possible."""
-    counts = usable(staged_counts(spark, data_dir).where("level IS NOT NULL"))
+    staged = staged_counts(spark, data_dir)
+    counts = usable(staged.where("level IS NOT NULL"), edition_years(last_year))
     return exploration.cell_size_quantiles(counts.withColumn("births", F.expr("int(births)")))
 
 

@@ -1,40 +1,41 @@
 """The JSON export, written and then read back."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.edition import PRIOR_LAST_YEAR, YEARS, edition_years
+from panelkit.edition import LAST_YEAR, edition_years
 from panelkit.functions.json_text import compact_json
 from panelkit.plans import browser, export, marts, shards
-from panelkit.plans.ingest import ingest, open_delivery
-from panelkit.plans.quality import Models
+from panelkit.plans.build import build_unchecked
+from panelkit.plans.ingest import open_delivery
 from panelkit.plans.staging import published, stage
 from panelkit.queries.inputs import PUBLISHED_SQL, published_counts, staged_counts
 from panelkit.queries.models import REGIONAL_GAP_SQL, YEARLY_DIVERSITY_SQL
-from panelkit.session import concurrently
 from panelkit.sources.scratch import scratch_path
 from panelkit.sources.store import VersionedFolder
 from panelkit.sources.tables import read_table, table_path
-from panelkit.sources.warehouse import MARTS, Warehouse
+from panelkit.sources.warehouse import Warehouse
 
 
 def _new_export(spark: SparkSession) -> VersionedFolder:
     return VersionedFolder(spark, scratch_path(spark, "export"))
 
 
-def export_series_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_series_shards(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Each name's shard, and its series as exported."""
     folder = _new_export(spark)
-    shards.export_shards(folder, published_counts(spark, data_dir))
+    shards.export_shards(folder, published_counts(spark, data_dir, last_year))
     entries = shards.read_shards(folder)
     return entries.select("shard", "name", compact_json(entries.series).alias("series_json"))
 
 
-def export_diversity_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_diversity_json(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The records of the diversity document, in its order."""
     folder = _new_export(spark)
-    diversity = marts.yearly_diversity(published_counts(spark, data_dir))
+    diversity = marts.yearly_diversity(published_counts(spark, data_dir, last_year))
     export.export_summary(folder, export.DIVERSITY, diversity)
     return export.read_summary(folder, export.DIVERSITY)
 
@@ -69,49 +70,54 @@ FROM ({REGIONAL_GAP_SQL})
 """
 
 
-def _write_manifest(folder: VersionedFolder, data_dir: str) -> None:
+def _write_manifest(folder: VersionedFolder, data_dir: str, last_year: int) -> None:
     spark = folder.spark
     origin = open_delivery(spark, table_path(data_dir, "name_counts")).origin
     staged, logs = staged_counts(spark, data_dir), read_table(spark, data_dir, "run_logs")
-    export.export_manifest(folder, origin, staged, published(staged), logs)
+    rows = published(staged, edition_years(last_year))
+    export.export_manifest(folder, origin, staged, rows, logs)
 
 
-def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_manifest(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """The manifest's account of the source, the years, the rows and the last run."""
     folder = _new_export(spark)
-    _write_manifest(folder, data_dir)
+    _write_manifest(folder, data_dir, last_year)
     return export.read_manifest(folder)
 
 
-def export_site_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_site_bundle(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """Store the analytical tables unchecked, export them and list the documents."""
     warehouse = Warehouse.scratch(spark)
-    models = Models(staged_counts(spark, data_dir), YEARS, partial(warehouse.replace, MARTS))
-    source = table_path(data_dir, "name_counts")
-    concurrently(spark, [models.diversity, models.gap, lambda: ingest(source, warehouse)])
+    origin = open_delivery(spark, table_path(data_dir, "name_counts")).origin
+    build_unchecked(warehouse, staged_counts(spark, data_dir), last_year, origin)
     export.export_site(warehouse, read_table(spark, data_dir, "run_logs"))
     return export.list_documents(warehouse.export)
 
 
-def export_browser_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_browser_files(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Export the current edition, turn that into plain files for a browser, and list them."""
     folder, site = _new_export(spark), _new_export(spark)
     staged = staged_counts(spark, data_dir)
-    shards.export_shards(folder, published(staged))
-    export.export_summary(folder, export.DIVERSITY, marts.yearly_diversity(published(staged)))
+    rows = published(staged, edition_years(last_year))
+    shards.export_shards(folder, rows)
+    export.export_summary(folder, export.DIVERSITY, marts.yearly_diversity(rows))
     export.export_summary(folder, export.GAP, marts.regional_gap(staged))
-    _write_manifest(folder, data_dir)
+    _write_manifest(folder, data_dir, last_year)
     browser.write_browser_files(folder, site)
     return browser.list_browser_files(site)
 
 
-def restore_series_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_series_from_export(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Complete series with shares, rebuilt from the shards and the diversity document alone."""
     folder = _new_export(spark)
-    rows = published_counts(spark, data_dir)
+    rows = published_counts(spark, data_dir, last_year)
     shards.export_shards(folder, rows)
     export.export_summary(folder, export.DIVERSITY, marts.yearly_diversity(rows))
-    return export.restore_series(folder)
+    return export.restore_series(folder, edition_years(last_year))
 
 
 RESTORED_SERIES_SQL = f"""
@@ -127,11 +133,11 @@ FROM slots LEFT JOIN cells USING (name, sex, year) LEFT JOIN totals USING (sex,
 """
 
 
-def republish_changed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def republish_changed_shards(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Export the prior edition, update it to the current one and tell what became of each shard."""
     folder = _new_export(spark)
     prior = stage(read_table(spark, data_dir, "name_counts_prior"))
-    shards.export_shards(folder, published(prior, edition_years(PRIOR_LAST_YEAR)))
-    report = shards.update_shards(folder, published_counts(spark, data_dir))
-    folder.remove_own_superseded()
-    return report
+    shards.export_shards(folder, published(prior, edition_years(last_year - 1)))
+    return shards.update_shards(folder, published_counts(spark, data_dir, last_year))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.edition import DEPARTMENT, LEVELS, NATION, REGION
+from panelkit.edition import DEPARTMENT, LAST_YEAR, LEVELS, NATION, REGION, edition_years
 from panelkit.plans import geography
 from panelkit.queries.inputs import (
     NATIONAL_SQL,
@@ -62,10 +62,11 @@ GROUP BY zone HAVING n_levels > 1
 """
 
 
-def missing_zone_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_zone_years(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """The stretches of years in which a listed zone has no rows, wholly absent zones included."""
     zones = read_table(spark, data_dir, "geo_zones")
-    return geography.missing_zone_years(staged_counts(spark, data_dir), zones)
+    staged = staged_counts(spark, data_dir)
+    return geography.missing_zone_years(staged, zones, edition_years(last_year))
 
 
 MISSING_ZONE_YEARS_SQL = f"""
@@ -84,9 +85,9 @@ GROUP BY level, zone, stretch
 """
 
 
-def stored_rank_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_rank_audit(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """Per zone, how many of the publisher's ranks contradict its own counts."""
-    return geography.rank_contradictions(zone_counts(spark, data_dir))
+    return geography.rank_contradictions(zone_counts(spark, data_dir, last_year))
 
 
 RANK_CONTRADICTIONS_SQL = f"""
@@ -101,9 +102,9 @@ FROM counts AS own GROUP BY level, zone
 """
 
 
-def gap_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_by_decade(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """How the share of national births missing from the regions moves from decade to decade."""
-    return geography.gap_by_decade(usable_counts(spark, data_dir, NATION, REGION))
+    return geography.gap_by_decade(usable_counts(spark, data_dir, last_year, NATION, REGION))
 
 
 GAP_BY_DECADE_SQL = f"""
@@ -114,9 +115,11 @@ FROM ({gap_sql(USABLE_SQL, "decade, year, sex")}) WHERE gap_share IS NOT NULL GR
 """
 
 
-def regional_gap_by_name_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_gap_by_name_size(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The regional gap by how often a name is given, to see whether rare names explain it."""
-    return geography.gap_by_name_size(usable_counts(spark, data_dir, NATION, REGION))
+    return geography.gap_by_name_size(usable_counts(spark, data_dir, last_year, NATION, REGION))
 
 
 GAP_BY_NAME_SIZE_SQL = f"""
@@ -132,10 +135,13 @@ FROM cases GROUP BY ALL
 """
 
 
-def unexplained_name_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def unexplained_name_gaps(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The names and years whose regional gap is more than rounding and suppression can cause."""
-    counts = usable_counts(spark, data_dir, NATION, REGION)
-    return geography.unexplained_gaps(counts, read_table(spark, data_dir, "geo_zones"))
+    counts = usable_counts(spark, data_dir, last_year, NATION, REGION)
+    zones = read_table(spark, data_dir, "geo_zones")
+    return geography.unexplained_gaps(counts, zones, edition_years(last_year))
 
 
 UNEXPLAINED_GAPS_SQL = f"""
@@ -159,9 +165,11 @@ FROM ranges WHERE national_births - 2 > high OR national_births + 2 < low
 """
 
 
-def department_region_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_region_gap(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Each region against the sum of its departments, per year."""
-    counts = usable_counts(spark, data_dir, REGION, DEPARTMENT)
+    counts = usable_counts(spark, data_dir, last_year, REGION, DEPARTMENT)
     return geography.department_region_gap(counts, read_table(spark, data_dir, "geo_zones"))
 
 
@@ -182,9 +190,9 @@ FROM regions FULL JOIN departments USING (region, year)
 """
 
 
-def zone_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_weights(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """Each region's and department's weight in the national total, per year."""
-    return geography.zone_weights(usable_counts(spark, data_dir, *LEVELS))
+    return geography.zone_weights(usable_counts(spark, data_dir, last_year, *LEVELS))
 
 
 ZONE_WEIGHTS_SQL = f"""
@@ -198,9 +206,11 @@ FROM (
 """
 
 
-def zone_exclusive_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_exclusive_names(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Per department, year and sex, the national names that appear in no other department."""
-    return geography.exclusive_names(usable_counts(spark, data_dir, NATION, DEPARTMENT))
+    return geography.exclusive_names(usable_counts(spark, data_dir, last_year, NATION, DEPARTMENT))
 
 
 EXCLUSIVE_NAMES_SQL = f"""
@@ -219,9 +229,11 @@ USING (year, sex)
 """
 
 
-def regional_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_specialties(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """How over- or under-represented each name is in each region, per decade."""
-    return geography.location_quotients(zone_counts(spark, data_dir, REGION))
+    return geography.location_quotients(zone_counts(spark, data_dir, last_year, REGION))
 
 
 LOCATION_QUOTIENTS_SQL = f"""
@@ -236,9 +248,11 @@ FROM (
 """
 
 
-def department_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_similarity(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """How alike the naming habits of every two departments are, per decade."""
-    return geography.zone_similarity(zone_counts(spark, data_dir, DEPARTMENT))
+    return geography.zone_similarity(zone_counts(spark, data_dir, last_year, DEPARTMENT))
 
 
 DEPARTMENT_SIMILARITY_SQL = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.edition import NATION
+from panelkit.edition import LAST_YEAR, NATION, edition_years
 from panelkit.plans.staging import at_level, in_zones, published, stage, usable
 from panelkit.sources.tables import read_table
 
@@ -17,24 +17,24 @@ def staged_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(raw_counts(spark, data_dir))
 
 
-def published_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_counts(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """The national rows that reach the series and the export."""
-    return published(staged_counts(spark, data_dir))
+    return published(staged_counts(spark, data_dir), edition_years(last_year))
 
 
-def usable_counts(spark: SparkSession, data_dir: str, *levels: str) -> DataFrame:
+def usable_counts(spark: SparkSession, data_dir: str, last_year: int, *levels: str) -> DataFrame:
     """The usable rows of the given levels."""
-    return usable(at_level(staged_counts(spark, data_dir), *levels))
+    return usable(at_level(staged_counts(spark, data_dir), *levels), edition_years(last_year))
 
 
-def national_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_counts(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """The usable national rows."""
-    return usable_counts(spark, data_dir, NATION)
+    return usable_counts(spark, data_dir, last_year, NATION)
 
 
-def zone_counts(spark: SparkSession, data_dir: str, *levels: str) -> DataFrame:
+def zone_counts(spark: SparkSession, data_dir: str, last_year: int, *levels: str) -> DataFrame:
     """The usable rows that name a zone, at the given levels or else at any."""
-    return usable(in_zones(staged_counts(spark, data_dir), *levels))
+    return usable(in_zones(staged_counts(spark, data_dir), *levels), edition_years(last_year))
 
 
 YEAR_SQL = """

@@ -19,7 +19,8 @@ DELIVERED_TABLES = (*EDITION_TABLES, "count_revisions", "birth_totals")
 
 def schema_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each delivered table, and whether it could be loaded as an edition."""
-    tables = {name: read_delivery(spark, table_path(data_dir, name)) for name in DELIVERED_TABLES}
+    paths = {name: table_path(data_dir, name) for name in DELIVERED_TABLES}
+    tables = {name: read_delivery(spark, path, strict=False) for name, path in paths.items()}
     return describe_columns(spark, tables, COUNT_COLUMNS)
 
 
@@ -53,27 +54,32 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(RAW, QUARANTINED_COUNTS).read()
 
 
-QUARANTINED_ROWS_SQL = f"""
-WITH judged AS (
-    SELECT *, {YEAR_SQL} AS year,
-        CASE WHEN (sexe IN ('1', '2')) IS NOT TRUE THEN 'sex'
-             WHEN (prenom <> '' AND NOT starts_with(prenom, '_')) IS NOT TRUE THEN 'name'
-             WHEN (year BETWEEN 1900 AND 2025) IS NOT TRUE THEN 'year'
-             WHEN (niveau_geographique IN ('FRANCE', 'REG', 'DEP')) IS NOT TRUE THEN 'level'
-             WHEN (CASE niveau_geographique
-                       WHEN 'FRANCE' THEN geographie = 'F'
-                       WHEN 'REG' THEN regexp_full_match(geographie, '[0-9][0-9]')
-                       ELSE regexp_full_match(geographie, '[0-9][0-9]|2A|2B|97[1-6]')
-                   END) IS NOT TRUE THEN 'zone'
-             WHEN (valeur > 0 AND valeur % 5 = 0) IS NOT TRUE THEN 'births'
-        END AS fault
-    FROM name_counts
-), counted AS (
-    SELECT *, count(*) OVER (
-        PARTITION BY fault, sexe, prenom, year, niveau_geographique, geographie
-    ) AS copies
-    FROM judged
-)
-SELECT {CELL_SQL}, valeur, rang, coalesce(fault, 'repeat') AS reason
-FROM counted WHERE fault IS NOT NULL OR copies > 1
-"""
+def judged_sql(raw: str = "name_counts", last_year: int = 2025) -> str:
+    """A relation of delivered counts with each row's ``reason`` for quarantine, if any."""
+    return f"""
+    WITH judged AS (
+        SELECT *, {YEAR_SQL} AS year,
+            CASE WHEN (sexe IN ('1', '2')) IS NOT TRUE THEN 'sex'
+                 WHEN (prenom <> '' AND NOT starts_with(prenom, '_')) IS NOT TRUE THEN 'name'
+                 WHEN (year BETWEEN 1900 AND {last_year}) IS NOT TRUE THEN 'year'
+                 WHEN (niveau_geographique IN ('FRANCE', 'REG', 'DEP')) IS NOT TRUE THEN 'level'
+                 WHEN (CASE niveau_geographique
+                           WHEN 'FRANCE' THEN geographie = 'F'
+                           WHEN 'REG' THEN regexp_full_match(geographie, '[0-9][0-9]')
+                           ELSE regexp_full_match(geographie, '[0-9][0-9]|2A|2B|97[1-6]')
+                       END) IS NOT TRUE THEN 'zone'
+                 WHEN (valeur > 0 AND valeur % 5 = 0) IS NOT TRUE THEN 'births'
+            END AS fault
+        FROM {raw}
+    ), counted AS (
+        SELECT *, count(*) OVER (
+            PARTITION BY fault, sexe, prenom, year, niveau_geographique, geographie
+        ) AS copies
+        FROM judged
+    )
+    SELECT {CELL_SQL}, valeur, rang, coalesce(fault, if(copies > 1, 'repeat', NULL)) AS reason
+    FROM counted
+    """
+
+
+QUARANTINED_ROWS_SQL = f"FROM ({judged_sql()}) WHERE reason IS NOT NULL"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.edition import REGION
+from panelkit.edition import LAST_YEAR, REGION, edition_years
 from panelkit.plans import marts
 from panelkit.queries.inputs import (
     PUBLISHED_SQL,
@@ -15,9 +15,10 @@ from panelkit.queries.inputs import (
 from panelkit.sources.warehouse import MARTS, Warehouse
 
 
-def national_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_series(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """Every name's zero-filled national series, with a published flag and its share of births."""
-    series = marts.national_series(staged_counts(spark, data_dir))
+    national = marts.national_slice(staged_counts(spark, data_dir))
+    series = marts.national_series(national, edition_years(last_year))
     return Warehouse.scratch(spark).replace(MARTS, marts.NATIONAL_SERIES, series)
 
 
@@ -40,9 +41,9 @@ def series_sql(staged: str, last_year: int) -> str:
 NATIONAL_SERIES_SQL = series_sql(STAGED_SQL, 2025)
 
 
-def yearly_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_diversity(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """Per year and sex: names, top-ten share, names covering half, and effective names."""
-    diversity = marts.yearly_diversity(published_counts(spark, data_dir))
+    diversity = marts.yearly_diversity(published_counts(spark, data_dir, last_year))
     return Warehouse.scratch(spark).replace(MARTS, marts.YEARLY_DIVERSITY, diversity)
 
 
@@ -90,9 +91,10 @@ def gap_sql(rows: str, keys: str) -> str:
 REGIONAL_GAP_SQL = gap_sql(STAGED_SQL, "year")
 
 
-def regional_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_series(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """Zero-filled series per region and name, from the year in which the region is covered."""
-    series = marts.zone_series(zone_counts(spark, data_dir, REGION)).drop("level")
+    counts = zone_counts(spark, data_dir, last_year, REGION)
+    series = marts.zone_series(counts, edition_years(last_year)).drop("level")
     return Warehouse.scratch(spark).replace(MARTS, marts.REGIONAL_SERIES, series)
 
 

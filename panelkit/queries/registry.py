@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.edition import DEPARTMENT, LEVELS, NATION, REGION
+from panelkit.edition import DEPARTMENT, LAST_YEAR, LEVELS, NATION, REGION, edition_years
 from panelkit.plans import balancing, breaks, registry
+from panelkit.plans.staging import at_level, stage, usable
 from panelkit.queries.inputs import NATIONAL_SQL, ZONED_SQL, national_counts, usable_counts
 from panelkit.sources.tables import read_table
 
@@ -18,9 +19,10 @@ def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "birth_totals")
 
 
-def official_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def official_coverage(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """Per year, how many registered births the names file lacks."""
-    return registry.coverage(national_counts(spark, data_dir), _registry(spark, data_dir))
+    national = national_counts(spark, data_dir, last_year)
+    return registry.coverage(national, _registry(spark, data_dir), edition_years(last_year))
 
 
 COVERAGE_SQL = f"""
@@ -32,9 +34,12 @@ USING (year)
 """
 
 
-def shares_of_official_births(spark: SparkSession, data_dir: str) -> DataFrame:
+def shares_of_official_births(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Each name's share of all registered births, beside its share of those in the file."""
-    return registry.official_shares(national_counts(spark, data_dir), _registry(spark, data_dir))
+    national = national_counts(spark, data_dir, last_year)
+    return registry.official_shares(national, _registry(spark, data_dir), edition_years(last_year))
 
 
 OFFICIAL_SHARES_SQL = f"""
@@ -47,10 +52,13 @@ FROM ({NATIONAL_SQL}) LEFT JOIN (
 """
 
 
-def missing_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_share_trend(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Per department, whether the share of births missing from the file grows over time."""
-    counts = usable_counts(spark, data_dir, DEPARTMENT)
-    return registry.missing_share_trend(counts, _registry(spark, data_dir))
+    counts = usable_counts(spark, data_dir, last_year, DEPARTMENT)
+    years = edition_years(last_year)
+    return registry.missing_share_trend(counts, _registry(spark, data_dir), years)
 
 
 MISSING_SHARE_TREND_SQL = f"""
@@ -69,20 +77,46 @@ FROM yearly GROUP BY zone HAVING n_years > 1
 """
 
 
-def estimate_true_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_true_diversity(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The number and effective number of names per year and sex, unpublished ones included."""
-    return registry.true_diversity(national_counts(spark, data_dir), _registry(spark, data_dir))
+    national = national_counts(spark, data_dir, last_year)
+    return registry.true_diversity(national, _registry(spark, data_dir), edition_years(last_year))
 
 
-def detect_series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_series_breaks(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The years in which a zone's perimeter or completeness changes."""
-    return breaks.series_breaks(usable_counts(spark, data_dir, *LEVELS), _registry(spark, data_dir))
+    counts = usable_counts(spark, data_dir, last_year, *LEVELS)
+    return breaks.series_breaks(counts, _registry(spark, data_dir), edition_years(last_year))
 
 
-def balance_regional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_archive_breaks(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
+    """The years in which a zone of the archive file changes its perimeter or completeness."""
+    years = edition_years(last_year)
+    counts = usable(at_level(stage(read_table(spark, data_dir, "archive_counts")), *LEVELS), years)
+    return breaks.series_breaks(counts, read_table(spark, data_dir, "archive_totals"), years)
+
+
+def score_diversity_estimate(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
+    """How far the estimate of unpublished names is off, on a register that names every birth."""
+    records = read_table(spark, data_dir, "birth_records")
+    return registry.score_true_diversity(records, edition_years(last_year))
+
+
+def balance_regional_counts(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Each name's national births spread over the regions, suppressed cells included."""
     return balancing.balance_regions(
-        usable_counts(spark, data_dir, NATION, REGION),
+        usable_counts(spark, data_dir, last_year, NATION, REGION),
         _registry(spark, data_dir),
         read_table(spark, data_dir, "geo_zones"),
+        edition_years(last_year),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.edition import LAST_YEAR, edition_years
 from panelkit.operators.changes import diff_totals
 from panelkit.plans import marts, revisions
 from panelkit.plans.staging import COHORT
@@ -15,17 +16,26 @@ from panelkit.queries.inputs import (
 )
 from panelkit.queries.models import diversity_sql
 from panelkit.sources.tables import CELL_COLUMNS, read_table
-from panelkit.sources.warehouse import MARTS, Warehouse
+from panelkit.sources.warehouse import MARTS, RAW, Warehouse
 
-_APPLICABLE = f"""
-SELECT DISTINCT * FROM count_revisions
-WHERE change_kind IN ('upsert', 'delete') AND list_count([{CELL_SQL}]) = 5
-"""
 
-WINNING_REVISIONS_SQL = f"""
-FROM ({_APPLICABLE})
-QUALIFY row_number() OVER (PARTITION BY {CELL_SQL} ORDER BY issued_at DESC, revision_id DESC) = 1
-"""
+def _applicable_sql(feed: str) -> str:
+    return f"""
+    SELECT DISTINCT * FROM {feed}
+    WHERE change_kind IN ('upsert', 'delete') AND list_count([{CELL_SQL}]) = 5
+    """
+
+
+def _winners_sql(feed: str) -> str:
+    return f"""
+    FROM ({_applicable_sql(feed)}) QUALIFY row_number() OVER (
+        PARTITION BY {CELL_SQL} ORDER BY issued_at DESC, revision_id DESC
+    ) = 1
+    """
+
+
+_APPLICABLE = _applicable_sql("count_revisions")
+WINNING_REVISIONS_SQL = _winners_sql("count_revisions")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +75,18 @@ def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revise(Warehouse.scratch(spark), raw, feed)
 
 
-MERGED_COUNTS_SQL = f"""
-WITH winners AS ({WINNING_REVISIONS_SQL})
-SELECT {CELL_SQL}, valeur, rang, NULL::BIGINT AS revision_id
-FROM name_counts ANTI JOIN winners USING ({CELL_SQL})
-UNION ALL
-SELECT {CELL_SQL}, valeur, rang, revision_id FROM winners WHERE change_kind = 'upsert'
-"""
+def merged_sql(raw: str, feed: str) -> str:
+    """A relation of delivered counts after a relation of revisions."""
+    return f"""
+    WITH winners AS ({_winners_sql(feed)})
+    SELECT {CELL_SQL}, valeur, rang, NULL::BIGINT AS revision_id
+    FROM {raw} ANTI JOIN winners USING ({CELL_SQL})
+    UNION ALL
+    SELECT {CELL_SQL}, valeur, rang, revision_id FROM winners WHERE change_kind = 'upsert'
+    """
+
+
+MERGED_COUNTS_SQL = merged_sql("name_counts", "count_revisions")
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,15 +104,19 @@ QUALIFY change_kind = 'upsert'
 """
 
 
-def refresh_diversity_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_diversity_incremental(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The stored diversity table after recomputing only the groups that corrections touch."""
-    feed = _feed(spark, data_dir)
-    table = Warehouse.scratch(spark).table(MARTS, marts.YEARLY_DIVERSITY)
-    table.replace(marts.yearly_diversity(published_counts(spark, data_dir)))
-    base = revisions.unrevised(raw_counts(spark, data_dir))
-    revised = revisions.current(revisions.apply_winners(base, revisions.winning_revisions(feed)))
-    touched = revisions.refresh_diversity(table, revised, feed).withColumn("touched", F.lit(True))
-    return table.read().join(touched, COHORT, "left").fillna({"touched": False})
+    feed, warehouse = _feed(spark, data_dir), Warehouse.scratch(spark)
+    table = warehouse.table(MARTS, marts.YEARLY_DIVERSITY)
+    table.replace(marts.yearly_diversity(published_counts(spark, data_dir, last_year)))
+    revised = warehouse.table(RAW, revisions.REVISED_COUNTS)
+    revisions.store_counts(revised, raw_counts(spark, data_dir))
+    revisions.merge_revisions(revised, feed)
+    touched = revisions.refresh_diversity(table, revised, feed, edition_years(last_year))
+    marked = table.read().join(touched.withColumn("touched", F.lit(True)), COHORT, "left")
+    return marked.fillna({"touched": False})
 
 
 REFRESHED_DIVERSITY_SQL = f"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelkit.edition import LAST_YEAR
 from panelkit.plans import spelling
 from panelkit.queries.inputs import NATIONAL_SQL, national_counts, staged_counts
 
@@ -22,14 +23,16 @@ WHERE unicode(symbol) NOT BETWEEN 65 AND 90 GROUP BY symbol
 """
 
 
-def accent_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def accent_variant_groups(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The national spellings that differ only in accents, case or outer spaces, pooled."""
-    return spelling.accent_variants(national_counts(spark, data_dir))
+    return spelling.accent_variants(national_counts(spark, data_dir, last_year))
 
 
-def spelling_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def spelling_families(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """The national names, grouped by chains of one-character differences."""
-    return spelling.families(national_counts(spark, data_dir))
+    return spelling.families(national_counts(spark, data_dir, last_year))
 
 
 SPELLING_FAMILIES_SQL = f"""

@@ -1,11 +1,14 @@
 """The streaming jobs, each run until it has caught up with its input table."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from panelkit.edition import LAST_YEAR, edition_years
+from panelkit.plans.revisions import resolved
 from panelkit.plans.staging import COHORT
 from panelkit.queries.inputs import CELL_SQL, STAGED_SQL, USABLE_SQL
 from panelkit.queries.models import gap_sql
@@ -22,16 +25,16 @@ def _caught_up(
     data_dir: str,
     source: str,
     start: Callable[[DataFrame, StoredTable], StreamingQuery],
-) -> DataFrame:
+) -> StoredTable:
     table = StoredTable(spark, scratch_path(spark, "stream"))
     stream = arriving_files(spark, table_path(data_dir, source), SCHEMAS[source])
     start(stream, table).awaitTermination()
-    return table.read()
+    return table
 
 
 def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and births per level, year and sex in the table that the edition was streamed into."""
-    staged = _caught_up(spark, data_dir, "name_counts", counts.start_ingest)
+    staged = _caught_up(spark, data_dir, "name_counts", counts.start_ingest).read()
     return staged.groupBy("level", *COHORT).agg(
         F.expr("count(*) AS n_rows"), F.expr("sum(births) AS births")
     )
@@ -43,9 +46,12 @@ FROM ({STAGED_SQL}) GROUP BY ALL
 """
 
 
-def stream_regional_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_regional_gap(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The regional gap and its status per year and sex, once the whole edition has arrived."""
-    return _caught_up(spark, data_dir, "name_counts", counts.start_regional_gap)
+    start = partial(counts.start_regional_gap, years=edition_years(last_year))
+    return _caught_up(spark, data_dir, "name_counts", start).read()
 
 
 GAP_STATUS_SQL = f"""
@@ -57,14 +63,17 @@ WHERE coalesce(national_births, regional_births) IS NOT NULL
 """
 
 
-def stream_yearly_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_yearly_diversity(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """The diversity table that is kept current while the edition arrives."""
-    return _caught_up(spark, data_dir, "name_counts", counts.start_yearly_diversity)
+    start = partial(counts.start_yearly_diversity, years=edition_years(last_year))
+    return _caught_up(spark, data_dir, "name_counts", start).read()
 
 
 def stream_latest_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of each corrected cell, withdrawn ones included."""
-    cells = _caught_up(spark, data_dir, "count_revisions", revisions.start_merge)
+    cells = resolved(_caught_up(spark, data_dir, "count_revisions", revisions.start_merge))
     return cells.select(*CELL_COLUMNS, "revision_id", "issued_at", "deleted", "valeur")
 
 
@@ -77,7 +86,7 @@ FROM ({WINNING_REVISIONS_SQL})
 
 def stream_revision_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions and their faults per day of issue, counted as the feed arrives."""
-    return _caught_up(spark, data_dir, "count_revisions", revisions.start_quality)
+    return _caught_up(spark, data_dir, "count_revisions", revisions.start_quality).read()
 
 
 REVISION_QUALITY_SQL = f"""

@@ -2,8 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelkit.edition import LAST_YEAR, edition_years
 from panelkit.plans import trends
-from panelkit.queries.inputs import NATIONAL_SQL, PUBLISHED_SQL, national_counts, published_counts
+from panelkit.queries.inputs import (
+    NATIONAL_SQL,
+    PUBLISHED_SQL,
+    national_counts,
+    published_counts,
+    staged_counts,
+)
+from panelkit.queries.models import NATIONAL_SERIES_SQL
 
 # Every name in every year, with its births then, the year before and in all earlier years.
 _TIMELINES = f"""
@@ -20,9 +28,9 @@ WINDOW timeline AS (PARTITION BY name, sex ORDER BY year)
 """
 
 
-def name_peak_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_peak_years(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """When each name peaked, in births and in share of births."""
-    return trends.peak_years(national_counts(spark, data_dir))
+    return trends.peak_years(national_counts(spark, data_dir, last_year))
 
 
 PEAK_YEARS_SQL = f"""
@@ -34,9 +42,9 @@ GROUP BY name, sex
 """
 
 
-def name_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_movers(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """The ten names that gained and the ten that lost most births, per year and sex."""
-    return trends.movers(national_counts(spark, data_dir))
+    return trends.movers(national_counts(spark, data_dir, last_year), edition_years(last_year))
 
 
 MOVERS_SQL = f"""
@@ -51,9 +59,10 @@ QUALIFY place <= 10
 """
 
 
-def name_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_turnover(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """Each year's change in the number of names, as first appearances, returns and departures."""
-    return trends.name_turnover(national_counts(spark, data_dir))
+    national = national_counts(spark, data_dir, last_year)
+    return trends.name_turnover(national, edition_years(last_year))
 
 
 TURNOVER_SQL = f"""
@@ -65,9 +74,9 @@ FROM ({_TIMELINES}) GROUP BY year, sex
 """
 
 
-def unisex_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def unisex_names(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """The balance between girls and boys of the names given to both, per decade."""
-    return trends.unisex_names(national_counts(spark, data_dir))
+    return trends.unisex_names(national_counts(spark, data_dir, last_year))
 
 
 UNISEX_NAMES_SQL = f"""
@@ -78,9 +87,10 @@ FROM ({NATIONAL_SQL}) GROUP BY name, decade HAVING count(DISTINCT sex) = 2
 """
 
 
-def series_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_presence(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """How much of each name's national series is published, and where its holes are."""
-    return trends.series_presence(published_counts(spark, data_dir))
+    rows = published_counts(spark, data_dir, last_year)
+    return trends.series_presence(rows, edition_years(last_year))
 
 
 SERIES_PRESENCE_SQL = f"""
@@ -100,29 +110,43 @@ GROUP BY name, sex
 """
 
 
-def series_filled_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of filled-in years over all national series: per sex, and under null for both."""
-    return trends.filled_shares(series_presence(spark, data_dir))
+def series_filled_share(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
+    """The share of filled-in years over all national series: per sex, and under ``all``."""
+    return trends.filled_shares(staged_counts(spark, data_dir), edition_years(last_year))
 
 
 FILLED_SHARES_SQL = f"""
-SELECT sex, count(DISTINCT (name, sex)) AS n_series,
-       count(DISTINCT (name, sex, year)) AS n_published, 126 * n_series - n_published AS n_filled,
-       1 - n_published / (126 * n_series) AS filled_share
-FROM ({PUBLISHED_SQL}) GROUP BY ROLLUP (sex) HAVING count(*) > 0
+SELECT if(grouping(own_sex) = 1, 'all', own_sex) AS sex, count(*) // 126 AS n_series,
+       count(*) FILTER (published) AS n_published, count(*) FILTER (NOT published) AS n_filled,
+       n_filled / count(*) AS filled_share
+FROM (
+    SELECT sex AS own_sex, bool_or(published) AS published
+    FROM ({NATIONAL_SERIES_SQL}) GROUP BY name, sex, year
+)
+GROUP BY ROLLUP (own_sex) HAVING count(*) > 0
 """
 
 
-def similar_name_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_name_curves(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """For each name, five names of the same sex whose national curves have the nearest shape."""
-    return trends.similar_curves(national_counts(spark, data_dir))
+    national = national_counts(spark, data_dir, last_year)
+    return trends.similar_curves(national, edition_years(last_year))
 
 
-def cluster_name_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_name_trajectories(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Eight generations of names, learnt from how their births spread over the decades."""
-    return trends.generations(national_counts(spark, data_dir))
+    return trends.generations(national_counts(spark, data_dir, last_year), edition_years(last_year))
 
 
-def forecast_name_births(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_name_births(
+    spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
+) -> DataFrame:
     """One-year-ahead forecasts for the last five years, beside what really happened."""
-    return trends.backtest_forecasts(national_counts(spark, data_dir))
+    national = national_counts(spark, data_dir, last_year)
+    return trends.backtest_forecasts(national, edition_years(last_year))

@@ -12,6 +12,14 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# One stream remembers every revision id, so state is kept on disk rather than on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # No result depends on these settings; they only make the jobs faster or tidier.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -26,12 +34,10 @@ SETTINGS = {
     "spark.buffer.pageSize": "4m",
     # One sketch per zone and decade fits in memory; beyond the default 128 Spark would sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Writing to a few folders at once needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # One stream remembers every revision id, so state is kept on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
@@ -47,6 +53,14 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some settings changed, which leaves the caller's own alone."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a short report into a DataFrame that can be read without starting Python workers."""
     struct = StructType.fromDDL(schema)

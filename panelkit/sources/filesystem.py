@@ -1,6 +1,7 @@
 """Listing and small-file access on whatever storage Spark itself can reach."""
 
 import re
+from collections.abc import Iterable
 from contextlib import closing
 from typing import NamedTuple
 from uuid import uuid4
@@ -24,6 +25,7 @@ class FileSystem:
     """The Hadoop file system that holds ``path``, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._gateway = spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(path).getFileSystem(settings)
@@ -62,12 +64,28 @@ class FileSystem:
         with closing(self._fs.open(self._path(path))) as stream:
             return stream.readAllBytes().decode()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all. Never replaces a file."""
+    def create_text(self, path: str, text: str | Iterable[str]) -> None:
+        """Create a UTF-8 file that appears whole or not at all. Never replaces a file."""
+        self.rename(self._draft(path, text), path)
+
+    def update_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file, or give it new content, in one step."""
+        hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(self._path(self._draft(path, text)), self._path(path), options)
+
+    def _draft(self, path: str, text: str | Iterable[str]) -> str:
         draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}.draft"
         with closing(self._fs.create(self._path(draft), False)) as stream:
-            stream.write(text.encode())
-        self.rename(draft, path)
+            for piece in [text] if isinstance(text, str) else text:
+                stream.write(piece.encode())
+        return draft
+
+    def create_folder(self, path: str) -> None:
+        """Create a folder unless it exists."""
+        self._fs.mkdirs(self._path(path))
 
     def rename(self, source: str, target: str) -> None:
         """Give a file another name in an existing folder. Never replaces a file."""

@@ -1,33 +1,47 @@
 """File fingerprints, which tell for every loaded row which bytes it came from."""
 
 import hashlib
-import os
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
-from urllib.parse import quote, unquote
+from itertools import groupby
+from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.fs as arrow_fs
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.operators.vectors import runs
+from panelkit.session import with_settings
 from panelkit.sources.filesystem import FileSystem, escape_glob
+from panelkit.sources.folders import EVERY_FILE, depth_of, unescaped_sql
 
 LOADED_AT = "_loaded_at"
 SOURCE_SHA256 = "_source_sha256"
 LINEAGE_COLUMNS = (LOADED_AT, SOURCE_SHA256)
 SOURCE_FILE = "_source_file"
 
-# A larger file is hashed block by block instead of being held in memory.
-MAX_WHOLE_FILE_BYTES = 128 * 1024**2
+FINGERPRINTS = (
+    f"{SOURCE_FILE} string, n_bytes long, sha256 string, n_rows long, columns array<string>"
+)
 
-# A Parquet file ends in its footer, the footer's length in four bytes, and four magic bytes.
-TRAILER_BYTES = 8
+# Every page of a Parquet file starts with this byte, so no piece between two is longer than a page.
+PAGE_START = "\x15"
+
+# So much of a file's end is kept for its footer. Parquet readers refuse footers of over 100 MB.
+TAIL_BYTES = 128 * 1024**2
+
+# The text reader would decompress a file with such an ending, so one so named is read in one piece.
+CODEC_ENDINGS = ["bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd"]
+
+ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+}
 
 # At a few hundred bytes each, this many fingerprints are safe to broadcast.
-MAX_BROADCAST_FILES = 1_000_000
+MAX_BROADCAST_FILES = 100_000
 
 
 def source_file() -> Column:
@@ -40,52 +54,49 @@ def uri_pattern(uri: str) -> str:
     return escape_glob(unquote(uri))
 
 
-def fingerprint_files(
-    spark: SparkSession, paths: Sequence[str], max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
-    """``(_source_file, n_bytes, sha256, footer)`` for every Parquet file at or below the paths.
+def fingerprint_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The :data:`FINGERPRINTS` of every Parquet file at or below the paths.
 
-    Executors hash the files in parallel. Those above ``max_whole_bytes`` are read through
-    pyarrow's file systems, which need the same access to the storage as Spark has.
+    A task streams each file once, through the session's own storage client, and decodes only its
+    footer. Files of every size take this path.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(list(paths)).select(source_file(), F.expr("length AS n_bytes"), "content")
-    length = ", ".join(f"substr(content, {i - TRAILER_BYTES}, 1)" for i in reversed(range(4)))
-    footer = f"substr(content, -{TRAILER_BYTES} - int(conv(hex(concat({length})), 16, 10)))"
-    hashed = files.where(f"n_bytes <= {max_whole_bytes}").selectExpr(
-        SOURCE_FILE, "n_bytes", "sha2(content, 256) AS sha256", f"{footer} AS footer"
-    )
-    large = files.where(f"n_bytes > {max_whole_bytes}").drop("content")
-    if n_large := large.count():
-        streamed = large.repartition(n_large, SOURCE_FILE).mapInArrow(_hash_files, hashed.schema)
-        return hashed.union(streamed)
-    return hashed
+    return _pieces(spark, paths).mapInArrow(_hash_files, FINGERPRINTS)
 
 
-def _hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        uri = quote(re.sub(r"^s3[an]:", "s3:", file[SOURCE_FILE]), safe="%/:@")
-        storage, path = arrow_fs.FileSystem.from_uri(uri)
-        with storage.open_input_file(path) as stream:
-            digest = hashlib.file_digest(stream, "sha256").hexdigest()
-            stream.seek(-TRAILER_BYTES, os.SEEK_END)
-            stream.seek(-TRAILER_BYTES - int.from_bytes(stream.read(4), "little"), os.SEEK_END)
-            yield pa.RecordBatch.from_pylist([{**file, "sha256": digest, "footer": stream.read()}])
+def _pieces(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each file's bytes in order. Spark's binary reader cannot stream, but its text reader can."""
+    unsplit = with_settings(spark, ONE_TASK_PER_FILE)
+    file = [source_file(), F.col("_metadata.file_size")]
+    misnamed = F.lower(F.substring_index(F.col("_metadata.file_name"), ".", -1)).isin(CODEC_ENDINGS)
+    text = unsplit.read.text(list(paths), lineSep=PAGE_START, **EVERY_FILE).where(~misnamed)
+    whole = unsplit.read.load(list(paths), "binaryFile", **EVERY_FILE).where(misnamed)
+    piece = F.concat("value", F.lit(PAGE_START)).cast("binary").alias("piece")
+    return text.select(*file, piece).union(whole.select(*file, "content"))
 
 
-def read_footers(fingerprints: DataFrame) -> DataFrame:
-    """Replace each file's ``footer`` by what it says: ``n_rows`` and the names of ``columns``."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            files = [pq.read_metadata(pa.BufferReader(raw)) for raw in batch["footer"].to_pylist()]
-            n_rows = pa.array([file.num_rows for file in files], pa.int64())
-            columns = pa.array([file.schema.names for file in files], pa.list_(pa.string()))
-            described = batch.drop_columns("footer").append_column("n_rows", n_rows)
-            yield described.append_column("columns", columns)
-
-    kept = fingerprints.drop("footer").schema.toDDL()
-    return fingerprints.mapInArrow(read, f"{kept}, n_rows bigint, columns array<string>")
+def _hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def joined(pieces: pa.Array) -> bytes:
+        whole = pa.ListArray.from_arrays([0, len(pieces)], pieces)
+        return pc.binary_join(whole, pa.scalar(b"", pieces.type))[0].as_py()
+
+    slices = (batch[run] for batch in batches for run in runs(batch[SOURCE_FILE]))
+    for (uri, size), own in groupby(slices, lambda rows: (rows[0][0].as_py(), rows[1][0].as_py())):
+        found = _fingerprint(uri, size, (joined(rows["piece"]) for rows in own))
+        yield pa.RecordBatch.from_pylist([{SOURCE_FILE: uri, "n_bytes": size, **found}])
+
+
+def _fingerprint(uri: str, n_bytes: int, blocks: Iterable[bytes]) -> dict:
+    digest, tail, unread = hashlib.sha256(), [], n_bytes
+    for block in blocks:
+        tail.append(block[:unread])
+        digest.update(tail[-1])
+        unread -= len(tail[-1])
+        if unread > TAIL_BYTES:
+            tail.clear()
+    if unread:
+        raise OSError(f"{uri} ended {unread} bytes short of its listed size")
+    footer = pq.read_metadata(pa.BufferReader(b"".join(tail)))
+    return {"sha256": digest.hexdigest(), "n_rows": footer.num_rows, "columns": footer.schema.names}
 
 
 def with_lineage(
@@ -99,19 +110,12 @@ def with_lineage(
     return stamped.join(hashes, SOURCE_FILE, "left").drop(SOURCE_FILE)
 
 
-def file_inventory(
-    spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
+def file_inventory(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, n_bytes, n_rows, sha256)`` for each file of a Parquet table.
 
-    ``file_name`` is the path below the table's folder, or the name of a single file. Each file is
-    read once and never decoded: its footer tells how many rows it has.
+    ``file_name`` is the path below the table's folder, or the name of a single file.
     """
-    files = FileSystem(spark, path)
-    root = files.qualified(path)
-    folder = root.rpartition("/")[0] if files.is_file(root) else root
-    decoded = f"url_decode(replace({SOURCE_FILE}, '+', '%2B'))"
-    depth = len(re.split("/+", folder))
-    return read_footers(fingerprint_files(spark, [path], max_whole_bytes)).selectExpr(
-        f"split({decoded}, '/+', {depth + 1})[{depth}] AS file_name", "n_bytes", "n_rows", "sha256"
-    )
+    files = fingerprint_files(spark, [path])
+    depth = depth_of(files, path) - FileSystem(spark, path).is_file(path)
+    name = f"split({unescaped_sql(SOURCE_FILE)}, '/+', {depth + 1})[{depth}] AS file_name"
+    return files.selectExpr(name, "n_bytes", "n_rows", "sha256")

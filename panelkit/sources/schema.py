@@ -2,15 +2,27 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from panelkit.session import local_frame
 from panelkit.sources.filesystem import FileSystem
-from panelkit.sources.tables import listing_options
+from panelkit.sources.folders import EVERY_FILE, depth_of, folder_columns, with_folder_columns
+from panelkit.sources.lineage import SOURCE_FILE, uri_pattern
+from panelkit.sources.tables import COUNTS_SCHEMA
 
+# Within each of these lists, a column of one type can be read as any later type.
+WIDENINGS = (["tinyint", "smallint", "int", "bigint"], ["float", "double"])
 
-class MissingColumnsError(ValueError):
+
+class DeliveryError(ValueError):
+    """A delivery cannot be loaded as it is."""
+
+
+class MissingColumnsError(DeliveryError):
     """A delivery lacks required columns, which ``missing`` lists in sorted order."""
 
     def __init__(self, missing: Sequence[str]) -> None:
@@ -18,11 +30,46 @@ class MissingColumnsError(ValueError):
         self.missing = list(missing)
 
 
-def read_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file, folder or pattern with every column that any of its files has."""
+def read_delivery(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """Read a Parquet file, folder or pattern with every column of its files and their folders.
+
+    A column whose width differs between files gets the widest. Any other clash of types raises a
+    :class:`DeliveryError`; without ``strict`` the first type stands, for a look at the schema.
+    """
     if not FileSystem(spark, path).matches(path):
         raise FileNotFoundError(f"There is no delivery at {path}")
-    return spark.read.parquet(path, mergeSchema=True, **listing_options(spark, path))
+    fields: dict[str, list[StructField]] = {}
+    for field in _footer_fields(spark, [path]):
+        fields.setdefault(field.name.lower(), []).append(field)
+    schema = [StructField(own[0].name, _common_type(own, strict)) for own in fields.values()]
+    rows = spark.read.schema(StructType(schema)).parquet(path, **EVERY_FILE)
+    if in_folders := folder_columns(rows, path).keys() - set(rows.columns):
+        schema += [field for field in StructType.fromDDL(COUNTS_SCHEMA) if field.name in in_folders]
+        rows = spark.read.schema(StructType(schema)).parquet(path, **EVERY_FILE)
+    return with_folder_columns(rows, path)
+
+
+def _footer_fields(spark: SparkSession, paths: list[str]) -> list[StructField]:
+    """The fields in the files' footers. Files that disagree are halved until each half agrees."""
+    try:
+        return spark.read.parquet(*paths, mergeSchema=True, **EVERY_FILE).schema.fields
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    listing = spark.read.schema("any int").parquet(*paths, **EVERY_FILE)
+    files = sorted(map(uri_pattern, listing.inputFiles()))
+    half = len(files) // 2
+    return _footer_fields(spark, files[:half]) + _footer_fields(spark, files[half:])
+
+
+def _common_type(fields: Sequence[StructField], strict: bool) -> DataType:
+    types = {field.dataType.simpleString(): field.dataType for field in fields}
+    for widths in WIDENINGS:
+        if types.keys() <= set(widths):
+            return types[max(types, key=widths.index)]
+    if strict and len(types) > 1:
+        raise DeliveryError(f"Column {fields[0].name} has several types: {', '.join(types)}")
+    return fields[0].dataType
 
 
 def missing_columns(frame: DataFrame, required: Iterable[str]) -> list[str]:
@@ -36,14 +83,17 @@ def require_columns(frame: DataFrame, required: Iterable[str]) -> None:
         raise MissingColumnsError(missing)
 
 
-def require_uniform_columns(files: DataFrame, required: Iterable[str]) -> None:
-    """Raise if a required column is among the ``columns`` of some files but not of all.
+def require_uniform_columns(files: DataFrame, path: str, required: Iterable[str]) -> None:
+    """Raise if a file below ``path`` has a required column neither in it nor in a folder's name.
 
-    Spark would read it as nulls from the others.
+    Spark would read that column as nulls. ``files`` are the fingerprints of all the files.
     """
-    names = files.selectExpr("explode(array_distinct(transform(columns, c -> lower(c)))) AS name")
-    holders = names.where(F.col("name").isin(*map(str.lower, required))).groupBy("name").count()
-    if missing := sorted(row.name for row in holders.where(f"count < {files.count()}").collect()):
+    parts = f"split({SOURCE_FILE}, '/+')"
+    is_folder = f"i >= {depth_of(files, path)} AND i < size({parts}) - 1 AND contains(part, '=')"
+    keys = f"transform(filter({parts}, (part, i) -> {is_folder}), f -> substring_index(f, '=', 1))"
+    held = F.expr(f"transform(columns || {keys}, name -> lower(name))")
+    lacking = F.explode(F.array_except(F.lit([name.lower() for name in required]), held))
+    if missing := sorted(name for [name] in files.select(lacking).distinct().collect()):
         raise MissingColumnsError(missing)
 
 

@@ -5,10 +5,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit.sources.filesystem import FileSystem, escape_glob
 
+# One task reads this many short rows sooner than several can exchange them.
+ONE_TASK_ROWS = 100_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``.
@@ -36,6 +40,18 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a frame, and count its rows on the way."""
+    size = Observation()
+    return checkpointed(frame.observe(size, F.count("*").alias("n_rows"))), size.get["n_rows"]
+
+
+def summarised(frame: DataFrame) -> DataFrame:
+    """Checkpoint a summary. While it is small, joining and grouping it then need no shuffle."""
+    stored, n_rows = counted(frame)
+    return stored.coalesce(1) if n_rows <= ONE_TASK_ROWS else stored
+
+
 def measured(frame: DataFrame) -> DataFrame:
     """Compute a frame once, now, into Parquet files, so that the planner knows its true size.
 

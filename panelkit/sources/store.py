@@ -8,8 +8,8 @@ numbered record in ``_commits`` lists it::
     v1-…/part=1990/…
     v2-…/part=2020/…
 
-A folder has one writer at a time. What earlier runs wrote is never deleted:
-:meth:`VersionedFolder.superseded` lists it for whoever is in charge of retention.
+A record that only adds parts lists just those. A folder has one writer at a time. What earlier runs
+wrote is never deleted: :meth:`VersionedFolder.superseded` lists it for a retention job.
 """
 
 import json
@@ -20,9 +20,11 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelkit.sources.filesystem import FileSystem, escape_glob
+from panelkit.sources.folders import EVERY_FILE
 
 VERSION_NAME = re.compile("v[0-9]+-[0-9a-f]{32}")
 
@@ -34,7 +36,7 @@ class VersionedFolder:
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
-        self._version = 0
+        self._known: dict = {"version": 0, "parts": {}}
         self._written: dict[str, set[str]] = {}
 
     def exists(self) -> bool:
@@ -46,16 +48,16 @@ class VersionedFolder:
         return self._paths(self._latest())
 
     def note(self, name: str) -> Any:
-        """A value that was published together with the live parts."""
-        return self._latest()[name]
+        """A value that was published together with the live parts, or None."""
+        return self._latest().get(name)
 
     @contextmanager
     def publish(self, keep: Callable[[str], bool] | None = None, **notes: object) -> Iterator[str]:
         """Yield a new folder; when the block ends, its children become the live parts.
 
         An earlier part stays live only if ``keep`` accepts its name and no new part has that
-        name. ``notes`` are JSON values to record in the same step. If the block raises, the new
-        folder is removed and nothing changes.
+        name. ``notes`` are JSON values to record in the same step. Earlier notes stay if all
+        earlier parts do. If the block raises, the new folder is removed and nothing changes.
         """
         before = self._latest()
         version = before["version"] + 1
@@ -69,6 +71,8 @@ class VersionedFolder:
         kept = {part: path for part, path in before["parts"].items() if keep and keep(part)}
         written = {part: f"{name}/{part}" for part in self.files.children(draft)}
         record = {"version": version, "parts": kept | written, **notes}
+        if kept and kept == before["parts"]:
+            record |= {"parts": written, "adds": True}
         self.files.create_text(self._record(version), json.dumps(record))
         self._written[draft] = {f"{draft}/{part}" for part in written}
 
@@ -103,16 +107,23 @@ class VersionedFolder:
 
     def _latest(self) -> dict:
         # A stream commits very often, so the records are listed once and then followed one by one.
-        if not self._version:
-            records = self.files.children(f"{self.root}/_commits")
-            self._version = int(records[-1].removesuffix(".json")) if records else 0
-        version = self._version
+        known = self._known
+        version = known["version"]
+        if not version and (records := self.files.children(f"{self.root}/_commits")):
+            version = int(records[-1].removesuffix(".json"))
         while self.files.exists(self._record(version + 1)):
             version += 1
-        self._version = version
-        if not version:
-            return {"version": 0, "parts": {}}
-        return json.loads(self.files.read_text(self._record(version)))
+        additions = []
+        for number in range(version, known["version"], -1):
+            record = json.loads(self.files.read_text(self._record(number)))
+            if not record.get("adds"):
+                known = record
+                break
+            additions.append(record)
+        for record in reversed(additions):
+            known = known | record | {"parts": known["parts"] | record["parts"]}
+        self._known = known
+        return known
 
     def _paths(self, record: dict) -> dict[str, str]:
         return {part: f"{self.root}/{path}" for part, path in record["parts"].items()}
@@ -130,26 +141,62 @@ class StoredTable(VersionedFolder):
             raise FileNotFoundError(f"No table has been written to {self.root}")
         paths = self._paths(record)
         wanted = paths if labels is None else paths.keys() & map(_part, labels)
-        reader = self.spark.read.schema(StructType.fromJson(record["schema"]))
-        return reader.parquet(*(escape_glob(paths[part]) for part in sorted(wanted)))
+        return self._read(StructType.fromJson(record["schema"]), [paths[p] for p in sorted(wanted)])
+
+    def labels(self) -> list[str]:
+        """The labels of the live parts."""
+        return [part.removeprefix(_part("")) for part in self.parts()]
 
     def location(self) -> str:
         """The one folder that holds a table written by :meth:`replace`."""
         return self.parts()[_part(self.WHOLE)]
 
-    def replace(self, rows: DataFrame, **notes: object) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+    def replace(
+        self,
+        rows: DataFrame,
+        apart: Column | None = None,
+        expected_rows: int | None = None,
+        **notes: object,
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored.
+
+        Rows that differ in ``apart`` go to different files, which lets filters skip whole files.
+        Nothing changes if the new files' footers do not add up to ``expected_rows``.
+        """
         with self.publish(schema=rows.schema.jsonValue(), **notes) as draft:
-            rows.write.parquet(f"{draft}/{_part(self.WHOLE)}")
+            folder = f"{draft}/{_part(self.WHOLE)}"
+            if apart is None:
+                rows.write.parquet(folder)
+            else:
+                rows.withColumn("_apart", apart).write.partitionBy("_apart").parquet(folder)
+            if expected_rows is not None:
+                if (n_rows := self._read(rows.schema, [folder]).count()) != expected_rows:
+                    raise OSError(f"{n_rows} rows were written instead of {expected_rows}")
         return self.read()
 
+    def replace_diverting(
+        self, rows: DataFrame, mark: str, divert: Callable[[DataFrame], object]
+    ) -> None:
+        """Make the rows with a null ``mark`` the table, and hand the others to ``divert``.
+
+        The rows are computed only once. Those diverted can be read until ``divert`` returns.
+        """
+        label = F.when(F.isnull(mark), self.WHOLE).otherwise("diverted")
+        with self.publish(schema=rows.drop(mark).schema.jsonValue()) as draft:
+            rows.withColumn("part", label).write.partitionBy("part").parquet(draft)
+            diverted = f"{draft}/{_part('diverted')}"
+            for folder in (f"{draft}/{_part(self.WHOLE)}", diverted):
+                self.files.create_folder(folder)
+            divert(self._read(rows.schema, [diverted]))
+            self.files.remove(diverted)
+
     def replace_parts(
-        self, rows: DataFrame, label: Column, only: Collection[str] | None = None
+        self, rows: DataFrame, label: Column, only: Collection[str] | None = None, **notes: object
     ) -> None:
         """Store ``rows`` split by ``label``, in place of the parts in ``only`` or else of all."""
         replaced = set(self.parts() if only is None else map(_part, only))
         schema = rows.schema.jsonValue()
-        with self.publish(lambda part: part not in replaced, schema=schema) as draft:
+        with self.publish(lambda part: part not in replaced, schema=schema, **notes) as draft:
             rows.withColumn("part", label).write.partitionBy("part").parquet(draft)
 
     def append(self, rows: DataFrame, label: str) -> None:
@@ -157,6 +204,9 @@ class StoredTable(VersionedFolder):
         with self.publish(lambda part: True, schema=rows.schema.jsonValue()) as draft:
             rows.write.parquet(f"{draft}/{_part(label)}")
 
+    def _read(self, schema: StructType, folders: Collection[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(escape_glob, folders), **EVERY_FILE)
+
 
 def _part(label: str) -> str:
     return f"part={label}"

@@ -5,7 +5,7 @@ A data folder holds each table as ``<name>.parquet``, which is one file or a fol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.sources.filesystem import FileSystem
+from panelkit.sources.folders import EVERY_FILE, with_folder_columns
 
 # The columns that identify one published count, and all columns of a delivery.
 CELL_COLUMNS = ("sexe", "prenom", "periode", "niveau_geographique", "geographie")
@@ -19,6 +19,7 @@ REVISIONS_SCHEMA = (
     "revision_id bigint, issued_at timestamp_ntz, received_at timestamp_ntz, change_kind string,"
     f" {COUNTS_SCHEMA}, motif string"
 )
+REGISTRY_SCHEMA = "commune_id bigint, departement string, annee int, garcons int, filles int"
 RUN_LOGS_SCHEMA = "log_id bigint, collected_at timestamp_ntz, log_json string"
 
 SCHEMAS = {
@@ -26,7 +27,10 @@ SCHEMAS = {
     "name_counts_prior": COUNTS_SCHEMA,
     "count_revisions": REVISIONS_SCHEMA,
     "run_logs": RUN_LOGS_SCHEMA,
-    "birth_totals": "commune_id bigint, departement string, annee int, garcons int, filles int",
+    "birth_totals": REGISTRY_SCHEMA,
+    "archive_counts": COUNTS_SCHEMA,
+    "archive_totals": REGISTRY_SCHEMA,
+    "birth_records": "birth_id bigint, sexe string, prenom string, annee int",
     "geo_zones": (
         "niveau_geographique string, geographie string, parent_code string, libelle string,"
         " premiere_annee int"
@@ -39,18 +43,10 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def listing_options(spark: SparkSession, path: str) -> dict[str, str]:
-    """Reader options under which no file below a path is missed.
-
-    By itself Spark enters only subfolders named ``column=value``, and skips others in silence.
-    """
-    partitioned = FileSystem(spark, path).matches(f"{path}/*=*")
-    return {} if partitioned else {"recursiveFileLookup": "true"}
-
-
 def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read Parquet files against a declared schema, which spares Spark a job to infer it."""
-    return spark.read.schema(schema).parquet(path, **listing_options(spark, path))
+    rows = spark.read.schema(schema).parquet(path, **EVERY_FILE)
+    return with_folder_columns(rows, path).select(rows.columns)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

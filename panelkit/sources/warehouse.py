@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.functions.text import literal_sql
 from panelkit.sources.filesystem import FileSystem, escape_glob
+from panelkit.sources.folders import EVERY_FILE, folder_columns
+from panelkit.sources.schema import read_delivery
 from panelkit.sources.scratch import scratch_path
 from panelkit.sources.store import StoredTable, VersionedFolder
-from panelkit.sources.tables import listing_options
 
 RAW = "raw"
 STAGING = "staging"
@@ -42,9 +43,9 @@ class Warehouse:
         """The stored table of that name, whether or not it has been written yet."""
         return StoredTable(self.spark, f"{self.root}/{layer}/{name}")
 
-    def replace(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, layer: str, name: str, rows: DataFrame, **notes: object) -> DataFrame:
         """Replace a table, point its name at the new files and return the rows as stored."""
-        stored = self.table(layer, name).replace(rows)
+        stored = self.table(layer, name).replace(rows, **notes)
         self.register(layer, name)
         return stored
 
@@ -62,16 +63,19 @@ class Warehouse:
                 return qualified
             # Dropping an external table forgets its name and leaves its files alone.
             self.spark.sql(f"DROP TABLE {qualified}")
-        catalog.createTable(qualified, location, "parquet", schema)
+        catalog.createTable(qualified, location, "parquet", schema, **EVERY_FILE)
         return qualified
 
     def link(self, layer: str, name: str, path: str) -> str:
         """Give Parquet files that lie elsewhere a new name in a layer, without copying them."""
-        qualified = self._qualified(layer, name)
         location = FileSystem(self.spark, path).qualified(path)
-        options = listing_options(self.spark, path)
-        self.spark.catalog.createTable(qualified, location, "parquet", **options)
-        return qualified
+        schema = read_delivery(self.spark, path).schema
+        stored = self._qualified(layer, f"{name}_files")
+        files = self.spark.catalog.createTable(stored, location, "parquet", schema, **EVERY_FILE)
+        columns = {own: f"`{own}`" for own in schema.names} | folder_columns(files, path)
+        values = ", ".join(f"{sql} AS `{own}`" for own, sql in columns.items())
+        self.publish_view(layer, name, f"SELECT {values} FROM {stored}")
+        return self._qualified(layer, name)
 
     def publish_view(self, layer: str, name: str, query: str) -> DataFrame:
         """Name a SQL query in a layer, storing no rows."""

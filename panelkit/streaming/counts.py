@@ -1,5 +1,10 @@
-"""Following an edition that arrives in pieces. No row is ever too late."""
+"""Following an edition that arrives in pieces. No row is ever too late.
 
+The yearly figures are kept for all years, and the edition's years only decide which are shown. So
+a stream that is restarted with a later last year already has that year's earlier rows.
+"""
+
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -23,6 +28,8 @@ from panelkit.sources.scratch import checkpointed
 from panelkit.sources.store import StoredTable
 from panelkit.streaming.files import keep_current
 
+ALL_YEARS = Span(-(2**31), 2**31 - 1)
+
 
 def start_ingest(raw: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
     """Append every arriving row, staged and with its lineage, exactly once.
@@ -44,14 +51,14 @@ def start_regional_gap(
     raw: DataFrame, table: StoredTable, every: str | None = None, years: Span = YEARS
 ) -> StreamingQuery:
     """Keep the regional gap of each year and sex, with a ``status``. The state is two sums each."""
-    gaps = nation_and_regions(usable(at_level(stage(raw), NATION, REGION), years), COHORT)
+    gaps = nation_and_regions(usable(at_level(stage(raw), NATION, REGION), ALL_YEARS), COHORT)
     implausible = gap_out_of_bounds("national_births", "regional_births", MAX_REGIONAL_GAP)
     status = F.when(F.isnull("gap_share"), "incomplete").when(implausible, "warn").otherwise("pass")
 
-    def upsert(changed: DataFrame, number: int) -> None:
-        _upsert_cohorts(table, changed.withColumn("status", status))
+    def upsert(stored: StoredTable, changed: DataFrame) -> None:
+        _upsert_cohorts(stored, changed.withColumn("status", status))
 
-    return keep_current(gaps, table, upsert, "update", every)
+    return keep_current(gaps, table, _showing(years, table, upsert), "update", every)
 
 
 def start_yearly_diversity(
@@ -59,15 +66,38 @@ def start_yearly_diversity(
 ) -> StreamingQuery:
     """Keep the diversity table. The state is a histogram of counts, and holds no names."""
 
-    def upsert(bins: DataFrame, number: int) -> None:
+    def upsert(stored: StoredTable, bins: DataFrame) -> None:
         indices = diversity_indices(bins, COHORT)
-        if table.exists():
+        if stored.exists():
             # Rows only ever arrive, so a group has changed exactly if it has more of them.
-            indices = indices.join(table.read(), [*COHORT, "n_names"], "left_anti")
-        _upsert_cohorts(table, indices)
+            indices = indices.join(stored.read(), [*COHORT, "n_names"], "left_anti")
+        _upsert_cohorts(stored, indices)
+
+    state = histogram(published(stage(raw), ALL_YEARS), COHORT, "births")
+    return keep_current(state, table, _showing(years, table, upsert), "complete", every)
+
+
+def _showing(
+    years: Span, table: StoredTable, upsert: Callable[[StoredTable, DataFrame], None]
+) -> Callable[[DataFrame, int], None]:
+    """A sink that upserts into a table of all years, and shows those of ``years`` in ``table``.
+
+    If the table was last shown for other years, that is put right now, as no batch may follow.
+    """
+    all_years = StoredTable(table.spark, f"{table.root}/_all_years")
+    span = [years.first, years.last]
+
+    def show() -> None:
+        table.replace(all_years.read().where(years.contains("year")), years=span)
+
+    def update(batch: DataFrame, number: int) -> None:
+        upsert(all_years, batch)
+        all_years.remove_own_superseded()
+        show()
 
-    state = histogram(published(stage(raw), years), COHORT, "births")
-    return keep_current(state, table, upsert, "complete", every)
+    if all_years.exists() and table.note("years") != span:
+        show()
+    return update
 
 
 def _upsert_cohorts(table: StoredTable, rows: DataFrame) -> None:

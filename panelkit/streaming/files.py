@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from panelkit.sources.filesystem import FileSystem, escape_glob
+from panelkit.sources.folders import EVERY_FILE, with_folder_columns
 from panelkit.sources.store import StoredTable
-from panelkit.sources.tables import listing_options
 
 FILES_PER_BATCH = 2000
 
@@ -22,7 +22,8 @@ def arriving_files(
         path = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # By default a file is ignored for good if it is a week older than the newest one seen.
-    return reader.option("maxFileAge", "36500d").parquet(path, **listing_options(spark, path))
+    rows = reader.option("maxFileAge", "36500d").parquet(path, **EVERY_FILE)
+    return with_folder_columns(rows, path)
 
 
 def keep_current(

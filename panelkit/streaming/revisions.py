@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from panelkit.edition import ROUNDING_STEP
 from panelkit.functions.numbers import off_grid
 from panelkit.plans.revisions import KNOWN_KIND, WHOLE_CELL, merge_revisions
+from panelkit.session import STATE_ON_DISK
 from panelkit.sources.store import StoredTable
 from panelkit.streaming.files import keep_current
 
@@ -18,7 +19,7 @@ def start_merge(feed: DataFrame, table: StoredTable, every: str | None = None) -
     """
 
     def merge(batch: DataFrame, number: int) -> None:
-        merge_revisions(table, batch)
+        merge_revisions(table, batch, f"stream-{number}")
 
     return keep_current(feed.drop("motif", "received_at"), table, merge, "append", every)
 
@@ -46,8 +47,11 @@ def start_quality(feed: DataFrame, table: StoredTable, every: str | None = None)
     """Keep the :func:`daily_quality` report.
 
     A watermark would drop the very revisions that are to be counted as late, so every id seen
-    stays in the state. That calls for the RocksDB state store, which ``get_session`` selects.
+    stays in the state. So a session that has chosen no state store is given RocksDB.
     """
+    settings = feed.sparkSession.conf
+    for key, value in STATE_ON_DISK.items():
+        settings.set(key, settings.get(key, value))
 
     def replace(report: DataFrame, number: int) -> None:
         table.replace(report)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from panelkit.plans.breaks import series_breaks
-from panelkit.plans.registry import true_diversity
+from panelkit.plans.registry import score_true_diversity, true_diversity
 from panelkit.plans.trends import backtest_forecasts, generations, similar_curves
 from panelkit.queries import exploration, registry, spelling, trends
 from panelkit.queries.inputs import NATIONAL_SQL, STAGED_SQL, ZONED_SQL, national_counts
@@ -196,6 +196,19 @@ def test_true_diversity_is_recovered_from_a_censored_population(spark, exponent)
     assert row.estimated_effective_names == pytest.approx(effective, rel=0.01)
 
 
+def test_true_diversity_is_scored_on_a_population_that_follows_no_power_law(spark):
+    rng = np.random.default_rng(10)
+    population = rng.poisson(rng.lognormal(-1.5, 2, 12_000))
+    names = np.repeat(np.arange(len(population)), population).tolist()
+    records = [(number, "2", str(name), 2021) for number, name in enumerate(names)]
+    records += [*records[:500], (-1, "3", "X", 2021), (-2, "2", None, 2021)]
+    [row] = score_true_diversity(local_frame(spark, records, SCHEMAS["birth_records"])).collect()
+    assert row.names_low <= row.true_names == np.count_nonzero(population) <= row.names_high
+    assert row.true_effective_names == pytest.approx(len(names) ** 2 / np.square(population).sum())
+    assert row.published_names < row.true_names / 2
+    assert abs(row.names_error) < 0.05 and abs(row.effective_error) < 0.01
+
+
 def test_true_diversity_is_never_below_the_published_one(spark, data_dir):
     rows = registry.estimate_true_diversity(spark, data_dir).collect()
     expected = sql_rows(f"SELECT year, sex, count(*) FROM ({NATIONAL_SQL}) GROUP BY ALL", data_dir)
@@ -206,7 +219,8 @@ def test_true_diversity_is_never_below_the_published_one(spark, data_dir):
             assert row.estimated_effective_names >= row.published_effective_names * (1 - 1e-12)
 
 
-def test_planted_breaks_are_found_and_nothing_else(spark):
+@pytest.mark.parametrize("with_nulls", [False, True])
+def test_planted_breaks_are_found_and_nothing_else(spark, with_nulls):
     rng = np.random.default_rng(9)
     counts, totals = [], []
     for year in range(1900, 2026):
@@ -222,6 +236,10 @@ def test_planted_breaks_are_found_and_nothing_else(spark):
         counts += [("FRANCE", "F", "A", "M", year, nation)]
         counts += [("REG", "11", "A", "M", year, nation // 2)] * {1987: 2, 1930: 0}.get(year, 1)
     counts.append(("DEP", "2a", "A", "M", 1950, 5))
+    if with_nulls:
+        for at in range(0, len(totals), 14):
+            blank = (1, 3, 4)[at // 42 % 3]
+            totals[at] = (*totals[at][:blank], None, *totals[at][blank + 1 :])
     breaks = series_breaks(
         local_frame(spark, counts, COUNTS), local_frame(spark, totals, SCHEMAS["birth_totals"])
     )
@@ -237,7 +255,8 @@ def test_planted_breaks_are_found_and_nothing_else(spark):
     ]
 
 
-def test_breaks_are_reported_once_and_within_the_edition(spark, data_dir):
-    rows = registry.detect_series_breaks(spark, data_dir).collect()
+@pytest.mark.parametrize("query", [registry.detect_series_breaks, registry.detect_archive_breaks])
+def test_breaks_are_reported_once_and_within_the_edition(spark, data_dir, query):
+    rows = query(spark, data_dir).collect()
     assert len({row[:4] for row in rows}) == len(rows)
     assert all(1900 < row.year <= 2025 and None not in row[:6] for row in rows)

@@ -110,6 +110,7 @@ def test_an_update_writes_only_what_changed_and_ends_like_a_fresh_export(spark,
         ("Ø", 0, 1, 0, 0, "deleted"),
     ]
     assert folder.parts().items() & before.items() == {("series=A", before["series=A"])}
+    assert [part for part, path in before.items() if local(path).exists()] == ["series=A"]
     fresh = VersionedFolder(spark, str(tmp_path / "fresh"))
     shards.export_shards(fresh, old)
     shards.export_shards(fresh, new)
@@ -156,9 +157,9 @@ def test_a_summary_is_one_ordered_array_with_its_nulls(spark, folder):
     )
 
 
-def test_a_table_too_long_for_one_document_is_refused(spark):
-    with pytest.raises(ValueError, match="too many"):
-        records_json(spark.range(4), ["id"], decimals=6, max_records=3)
+def test_a_document_holds_any_number_of_records_in_order(spark):
+    text = "".join(records_json(spark.range(100_000, -1, -1), ["id"], decimals=6))
+    assert json.loads(text) == [{"id": number} for number in range(100_001)]
 
 
 def test_the_manifest_describes_the_source_and_the_last_readable_run(spark, data_dir):
@@ -189,26 +190,28 @@ def test_the_last_run_is_found_behind_any_number_of_damaged_logs(spark, folder,
     assert "not a build" in caplog.text
 
 
-def test_browser_files_hold_the_whole_export_in_pages(spark, folder, staged, odd_dir, tmp_path):
+def test_a_browser_finds_every_name_from_one_address(spark, folder, staged, odd_dir, tmp_path):
     shards.export_shards(folder, published_counts(spark, odd_dir))
     export.export_summary(folder, export.DIVERSITY, marts.yearly_diversity(published(staged)))
     export.export_summary(folder, export.GAP, marts.regional_gap(staged))
     write_manifest(folder, staged, ['{"results": [{"unique_id": "test.p.x", "status": "pass"}]}'])
     site = VersionedFolder(spark, str(tmp_path / "site"))
-    served = local(browser.write_browser_files(folder, site, page_bytes=300))
-
-    expected = nested(odd_dir)
-    pages = {file.name: json.loads(file.read_bytes()) for file in served.glob("series/*.json")}
-    entries = [entry for page in pages.values() for entry in page.items()]
-    assert sorted(entries) == sorted(expected.items())
-    n_pages = sum(name.startswith("A.") for name in pages)
-    in_order = ["A.json", *(f"A.{number}.json" for number in range(2, n_pages + 1))]
-    assert n_pages > 1
-    assert [name for page in in_order for name in pages[page]] == sorted(
-        name for name in expected if initial(name) == "A"
-    )
-    assert json.loads((served / "ecart_regions.json").read_text())[0]["part_ecart"] == 0.076923
-    manifest = json.loads((served / "metadata.json").read_text())
+    for page_bytes in (10**6, 300):
+        browser.write_browser_files(folder, site, page_bytes)
+
+    def fetch(path):
+        return json.loads((tmp_path / "site" / path).read_bytes())
+
+    manifest, expected = fetch("metadata.json"), nested(odd_dir)
+    index = fetch(manifest["fichiers"]["series"])
+    for name, series in expected.items():
+        own = [page for page in index if page["initiale"] == initial(name)]
+        [page] = [page for page in own if page["premier"] <= name <= page["dernier"]]
+        assert fetch(page["fichier"])[name] == series
+    assert "ŒDIPE" in expected and sum(page["initiale"] == "A" for page in index) > 1
+    assert sum(len(fetch(page["fichier"])) for page in index) == len(expected)
+    assert site.superseded() == []
+    assert fetch(manifest["fichiers"]["ecart_regions"])[0]["part_ecart"] == 0.076923
     assert manifest["annees"] == {"premiere": 1900, "derniere": 1902}
     assert manifest[browser.SITE_FIELDS["run"]]["tests"] == {"total": 1, "pass": 1}
 
@@ -217,5 +220,6 @@ def test_the_browser_files_are_listed(spark, data_dir):
     files = dict(exports.export_browser_files(spark, data_dir).drop("n_bytes").collect())
     assert files.pop("diversite.json") == len(sql_rows(YEARLY_DIVERSITY_SQL, data_dir))
     assert files.pop("ecart_regions.json") == len(sql_rows(REGIONAL_GAP_SQL, data_dir))
-    assert files.pop("metadata.json") == 9
+    assert files.pop("metadata.json") == 11
+    assert files.pop("series.json") == len(files)
     assert sorted(files.values()) == sorted(Counter(map(initial, nested(data_dir))).values())

@@ -9,16 +9,18 @@ import pytest
 
 from panelkit.plans.ingest import RAW_COUNTS, ingest
 from panelkit.plans.quarantine import ACCEPTED_COUNTS, QUARANTINED_COUNTS, quarantine
-from panelkit.plans.staging import publish_staging
+from panelkit.plans.staging import publish_staging, stage
 from panelkit.queries import loading
 from panelkit.queries.inputs import raw_counts
 from panelkit.queries.streams import stream_ingest_counts
 from panelkit.sources.lineage import LINEAGE_COLUMNS, file_inventory
-from panelkit.sources.schema import MissingColumnsError
+from panelkit.sources.schema import DeliveryError, MissingColumnsError
 from panelkit.sources.tables import COUNT_COLUMNS, COUNTS_SCHEMA, table_path
 from panelkit.sources.warehouse import RAW
+from panelkit.streaming.counts import start_ingest
+from panelkit.streaming.files import arriving_files
 from tests.compare import bag
-from tests.tables import clean_edition, write_parquet
+from tests.tables import clean_edition, write_data_folder, write_parquet
 
 
 def sha256(path):
@@ -60,7 +62,7 @@ def test_the_inventory_skips_markers_and_keeps_copies_in_subfolders(spark, tmp_p
     assert sorted(inventory.collect()) == [(name, 45, sha256(tmp_path / name)) for name in names]
 
 
-@pytest.mark.parametrize("folders", [("", "late/more"), ("batch=1", "batch=2")])
+@pytest.mark.parametrize("folders", [("", "late/more"), ("batch=1", "batch=2"), ("", "batch=1")])
 def test_files_in_subfolders_are_read_by_every_kind_of_job(spark, warehouse, tmp_path, folders):
     source = table_path(str(tmp_path), "name_counts")
     for folder in folders:
@@ -71,12 +73,55 @@ def test_files_in_subfolders_are_read_by_every_kind_of_job(spark, warehouse, tmp
     assert sum(row.n_rows for row in stream_ingest_counts(spark, str(tmp_path)).collect()) == 90
 
 
-def test_large_files_are_hashed_in_blocks_to_the_same_digest(spark, tmp_path):
-    small = write_parquet(tmp_path / "small.parquet", [])
-    large = write_parquet(tmp_path / "a b+é" / "large%20.gz", clean_edition())
-    limit = Path(small).stat().st_size
-    found = file_inventory(spark, str(tmp_path), max_whole_bytes=limit).select("n_rows", "sha256")
-    assert sorted(found.collect()) == [(0, sha256(small)), (45, sha256(large))]
+def test_a_mixed_layout_loads_whole_with_its_folders_values_as_text(spark, warehouse, tmp_path):
+    source = Path(table_path(str(tmp_path / "periode=ignored"), "name_counts"))
+    own = clean_edition()[:2]
+    write_parquet(source / "ed=2025.parquet", own[:1])
+    write_parquet(source / "late" / "x.parquet", own[1:])
+    narrow = "sexe string, valeur int, rang int"
+    for zone in ("06", "__HIVE_DEFAULT_PARTITION__"):
+        folder = f"july/niveau_geographique=REG/periode=1950/geographie={zone}/prenom=É+%2F A"
+        write_parquet(source / folder / "x.parquet", [("1", 5, 1)], narrow)
+    expected = Counter(own + [("1", "É+/ A", "1950", "REG", zone, 5, 1) for zone in ("06", None)])
+
+    streamed = warehouse.table(RAW, "streamed")
+    start_ingest(arriving_files(spark, str(source), COUNTS_SCHEMA), streamed).awaitTermination()
+    declared = raw_counts(spark, str(source.parent))
+    linked = spark.table(warehouse.link(RAW, "linked", str(source)))
+    for rows in (ingest(str(source), warehouse).rows, declared, linked):
+        assert bag(rows.select(*COUNT_COLUMNS)) == expected
+    assert bag(streamed.read().drop(*LINEAGE_COLUMNS)) == bag(stage(declared))
+
+
+def test_files_of_any_size_and_name_are_hashed_whole(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "1k")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    rows = [("1", str(n**3), "1950", "REG", "11", n, n) for n in range(50_000)]
+    sizes = {"small.parquet": 0, "a b+é/large%20.gz": 45, "plain": 50_000, "x.zstd": 7}
+    files = {name: write_parquet(tmp_path / name, rows[:size]) for name, size in sizes.items()}
+    found = file_inventory(spark, str(tmp_path)).select("file_name", "n_rows", "sha256")
+    assert bag(found) == Counter((name, sizes[name], sha256(files[name])) for name in sizes)
+
+
+def test_mixed_types_are_reported_and_are_widened_or_refused(spark, warehouse, tmp_path):
+    data_dir = write_data_folder(tmp_path / "data", {"name_counts": clean_edition()})
+    source = Path(table_path(data_dir, "name_counts"))
+    wide = COUNTS_SCHEMA.replace("valeur int", "valeur bigint")
+    write_parquet(source / "wide.parquet", clean_edition(), wide)
+    assert bag(ingest(str(source), warehouse).rows.select(*COUNT_COLUMNS)) == Counter(
+        2 * clean_edition()
+    )
+    write_parquet(source / "text.parquet", [], COUNTS_SCHEMA.replace("rang int", "rang string"))
+    with pytest.raises(DeliveryError, match="rang"):
+        ingest(str(source), warehouse)
+    report = loading.schema_contract_report(spark, data_dir).collect()
+    assert ("name_counts", "valeur", "present", 6, "bigint", True) in report
+
+
+def test_national_rows_have_raw_files_of_their_own(warehouse, tmp_path):
+    load = ingest(write_parquet(tmp_path / "in.parquet", clean_edition()), warehouse)
+    files = load.rows.selectExpr("_metadata.file_path", "niveau_geographique = 'FRANCE'").distinct()
+    assert len(dict(files.collect())) == files.count() == 2
 
 
 def test_column_names_may_have_any_case_and_extra_columns_are_kept(warehouse, tmp_path):

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from panelkit.cli import main
 from panelkit.plans import export, marts
-from panelkit.plans.build import ChecksFailedError
+from panelkit.plans.build import ChecksFailedError, RefusedEditionError
 from panelkit.plans.publish import publish_edition
+from panelkit.plans.revisions import current, resolved
 from panelkit.plans.run_logs import last_run, summarize
 from panelkit.plans.shards import read_pairs
-from panelkit.sources.tables import REVISIONS_SCHEMA
+from panelkit.sources.tables import REVISIONS_SCHEMA, table_path
 from panelkit.sources.warehouse import MARTS, RAW
 from tests.compare import bag
 from tests.tables import clean_edition, revision, write_parquet
@@ -47,8 +48,34 @@ def test_only_a_sound_edition_is_published(warehouse, source, faulty_source, cap
         (1, "pass=38,warn=1"),
         (2, "fail=1,pass=13,skipped=24,warn=1"),
     ]
+    before = export.read_manifest(warehouse.export).drop("generated_at").first()
     export.export_site(warehouse)
-    assert "The last build failed" in caplog.text
+    assert export.read_manifest(warehouse.export).drop("generated_at").first() == before
+    assert "loaded but not built" in caplog.text
+
+
+def test_an_edition_without_rows_is_refused(warehouse, tmp_path):
+    with pytest.raises(RefusedEditionError, match="no rows"):
+        publish_edition(write_parquet(tmp_path / "empty.parquet", []), warehouse, 1902)
+    assert not warehouse.export.exists()
+
+
+def test_a_correction_releases_a_quarantined_row_until_the_next_edition(
+    warehouse, faulty_source, tmp_path
+):
+    def correct(*arguments):
+        where = [warehouse.root, "--prefix", warehouse.prefix, "--last-year", "1902"]
+        assert main(["correct", *where, *arguments]) == 0
+        path = export.document_path(warehouse.export, export.MANIFEST)
+        manifest = json.loads(warehouse.export.files.read_text(path))
+        marie = read_pairs(warehouse.export).where("name = 'MARIE' AND year = 1900").collect()
+        return manifest["rows"]["source"], manifest["revisions"], [row.births for row in marie]
+
+    upsert = revision(1, 0, "upsert", clean_edition()[0][:5], 55)
+    feed = write_parquet(tmp_path / "feed", [upsert, upsert], REVISIONS_SCHEMA)
+    assert correct("--edition", faulty_source, "--corrections", feed) == (45, 1, [55])
+    assert warehouse.table(RAW, "name_counts").read().count() == 46
+    assert correct("--edition", faulty_source) == (44, 0, [])
 
 
 def test_an_edition_that_lacks_its_last_year_is_refused(warehouse, source):
@@ -72,12 +99,14 @@ def test_a_faulty_series_blocks_diversity_but_not_the_gap(warehouse, source, mon
         "yearly_diversity": False,
     }
     assert not warehouse.table(MARTS, marts.YEARLY_DIVERSITY).exists()
+    with pytest.raises(export.MixedTablesError):
+        export.export_site(warehouse)
 
 
 def test_a_run_stopped_during_the_export_can_be_rerun(warehouse, source, tmp_path, monkeypatch):
     earlier = [row for row in clean_edition() if row[2] != "1902"]
     publish_edition(write_parquet(tmp_path / "earlier.parquet", earlier), warehouse, 1901)
-    before = bag(read_pairs(warehouse.export))
+    before, first_parts = bag(read_pairs(warehouse.export)), warehouse.export.parts()
 
     def stop(content):
         raise KeyboardInterrupt
@@ -94,6 +123,7 @@ def test_a_run_stopped_during_the_export_can_be_rerun(warehouse, source, tmp_pat
         for sex, name, year, level, _, births, _ in clean_edition()
         if level == "FRANCE"
     )
+    assert not any(map(warehouse.export.files.exists, first_parts.values()))
 
 
 def test_the_stages_run_one_by_one_from_the_command_line(warehouse, source, capsys):
@@ -104,7 +134,7 @@ def test_the_stages_run_one_by_one_from_the_command_line(warehouse, source, caps
     assert main(["export", *where]) == 0
     capsys.readouterr()
     assert main(["site", warehouse.root]) == 0
-    assert warehouse.export.files.exists(f"{capsys.readouterr().out.strip()}/series/E.json")
+    assert capsys.readouterr().out.strip() == f"{warehouse.root}/site/metadata.json"
     assert main(["files", warehouse.export.root]) == 0
     assert capsys.readouterr().out.count("live\t") == 7 + 3
 
@@ -124,9 +154,15 @@ def test_revisions_are_merged_and_streamed_from_the_command_line(warehouse, sour
     assert main(["ingest", source, warehouse.root, "--prefix", warehouse.prefix]) == 0
     assert main(["merge", feeds[0], warehouse.root]) == 0
     assert main(["stream", "revisions", feeds[1], table.root]) == 0
-    assert table.read().where("NOT deleted").count() == 43
+    assert current(resolved(table)).count() == 43
+    assert main(["compact", warehouse.root]) == 0
+    assert current(table.read()).count() == 43
     assert main(["merge", feeds[1], warehouse.root, "--fresh"]) == 0
-    assert table.read().where("NOT deleted").count() == 44
+    assert current(resolved(table)).count() == 44
+    where = [warehouse.root, "--prefix", warehouse.prefix, "--last-year", "1902"]
+    assert main(["build", *where, "--revised"]) == 0
+    built_from = warehouse.table(MARTS, marts.REGIONAL_GAP).note("source")
+    assert (built_from["extent"]["n_rows"], built_from["origin"]["n_revisions"]) == (44, 1)
 
 
 def test_mistaken_arguments_are_refused_before_anything_is_written(warehouse, source, caplog):
@@ -148,3 +184,23 @@ def test_queries_run_from_the_command_line(spark, source, odd_dir, tmp_path, cap
     assert {row.name for row in spark.read.parquet(output).collect()} == {"_", "_RARES"}
     with pytest.raises(SystemExit):
         main(["query", "checks.nothing", odd_dir])
+
+
+def test_names_years_and_the_last_year_reach_queries_and_lookups(spark, source, odd_dir, capsys):
+    def printed(*arguments):
+        assert main(list(arguments)) == 0
+        return [line.split("\t") for line in capsys.readouterr().out.splitlines()[1:]]
+
+    assert printed("lookup", source, "--name", "A'LIA") == [["A'LIA", "1900", "2", "10"]]
+    assert [row[2] for row in printed("lookup", source, "--year", "1902")] == ["LUC", "EMMA"]
+    zones = ["--zones", table_path(odd_dir, "geo_zones")]
+    assert sorted(printed("lookup", source, "--name", "A'LIA", "--year", "1900", *zones)) == [
+        ["A'LIA", "F", "1900", "FRANCE", "F", "published", "10", "0.1", "MARIE"],
+        ["A'LIA", "M", "1900", "FRANCE", "F", "absent", "0", "0.0", "SIMON"],
+    ]
+    assert len(printed("lookup", source, "--requests", source, *zones)) == 45
+    history = printed("query", "exploration.name_history", odd_dir, "--name", "OUTSIDER")
+    assert history == [["1899", "1", "5"]]
+    diversity = printed("query", "models.yearly_diversity", odd_dir, "--last-year", "2026")
+    assert max(row[0] for row in diversity) == "2026"
+    assert len(printed("query", "checks.check_not_null", odd_dir)) > 100

@@ -1,8 +1,18 @@
-"""What queries promise beyond their rows: an order, a parameter or a warning."""
+"""What queries promise beyond their SQL: an order, a warning, or figures worked out by hand."""
 
 import pytest
 
+from panelkit.edition import edition_years
+from panelkit.plans.diversity import rank_bounds
+from panelkit.plans.exploration import explore
+from panelkit.plans.geography import unexplained_gaps
+from panelkit.plans.trends import filled_shares
 from panelkit.queries import checks, exploration, runs
+from panelkit.session import local_frame
+from panelkit.sources.tables import COUNTS_SCHEMA, SCHEMAS
+from tests.tables import clean_edition
+
+STAGED = "name string, sex string, year int, level string, births bigint"
 
 
 @pytest.mark.parametrize("query", [exploration.name_history, exploration.year_leaders])
@@ -26,3 +36,41 @@ def test_a_warning_is_logged_only_when_due(spark, odd_dir, empty_dir, caplog, qu
     assert warning not in caplog.text
     query(spark, odd_dir)
     assert warning in caplog.text
+
+
+def test_an_overview_shows_ten_of_the_delivered_rows(spark):
+    sample = explore(local_frame(spark, clean_edition(), COUNTS_SCHEMA)).sample
+    assert len(set(sample)) == 10 and set(sample) < set(clean_edition())
+
+
+def test_only_counts_within_both_rounding_errors_can_swap_places(spark):
+    counts = {"A": 20, "B": 15, "C": 15, "D": 11, "E": 5}
+    rows = [(name, "F", 2000, "FRANCE", births) for name, births in counts.items()]
+    found = rank_bounds(local_frame(spark, rows, STAGED)).collect()
+    places = {row.name: (row.best_place, row.worst_place) for row in found}
+    assert places == {"A": (1, 1), "B": (2, 4), "C": (2, 4), "D": (2, 4), "E": (5, 5)}
+
+
+def test_a_gap_is_unexplained_beyond_two_births_per_count(spark):
+    # With three regions the nation may be 8 above their sum, and 4 below a single one.
+    totals = {"FITS": (20, 15), "LACKS": (30, 20), "EXCEEDS": (10, 15)}
+    rows = [
+        (name, "F", 2000, level, births)
+        for name, own in totals.items()
+        for level, births in zip(["FRANCE", "REG"], own)
+    ]
+    regions = [("REG", str(n), "F", None, start) for n, start in enumerate([1900] * 3 + [2012])]
+    zones = local_frame(spark, regions, SCHEMAS["geo_zones"])
+    found = unexplained_gaps(local_frame(spark, rows, STAGED), zones).collect()
+    assert {row.name: row.excess for row in found} == {"LACKS": 2, "EXCEEDS": -1}
+
+
+def test_series_without_a_published_year_count_as_wholly_filled(spark):
+    cells = [("A", "F", 1900, 5)] * 2 + [("B", "F", 1899, 5), ("C", "M", 1901, None)]
+    rows = [(*cell[:3], "FRANCE", cell[3]) for cell in [*cells, ("D", None, 1900, 5)]]
+    assert set(filled_shares(local_frame(spark, rows, STAGED), edition_years(1903)).collect()) == {
+        ("F", 2, 1, 7, 7 / 8),
+        ("M", 1, 0, 4, 1.0),
+        (None, 1, 0, 4, 1.0),
+        ("all", 4, 1, 15, 15 / 16),
+    }

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelkit.operators.groups import total_by, with_share
 from panelkit.operators.ordering import with_next, with_running_totals
 from panelkit.plans import marts
+from panelkit.plans.quality import quality_report
 from panelkit.queries import diversity, exploration, trends
 from panelkit.queries.inputs import published_counts, staged_counts
 from panelkit.sources.scratch import measured
@@ -44,6 +45,18 @@ def test_national_queries_push_their_filter_down_and_parse_the_year_once(spark,
     assert text.count("RLIKE") == 1
 
 
+def test_the_quality_report_reads_its_source_four_times_at_most(spark, sample_dir):
+    staged, n_read = staged_counts(spark, sample_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    quality_report(staged.mapInArrow(counting, staged.schema))
+    assert 0 < n_read.value <= 4 * staged.count()
+
+
 def test_a_lookup_by_name_reaches_the_scan(spark, sample_dir, plan):
     assert "EqualTo(prenom,A'LIA)" in plan(exploration.name_history(spark, sample_dir, "A'LIA"))
 

@@ -42,6 +42,13 @@ def test_a_failed_write_changes_nothing(spark, table):
     assert table.superseded() == []
 
 
+def test_a_write_of_fewer_rows_than_expected_changes_nothing(spark, table):
+    table.replace(spark.range(2))
+    with pytest.raises(OSError, match="3 rows were written instead of 4"):
+        table.replace(spark.range(3), expected_rows=4)
+    assert ids(table.read()) == [0, 1]
+
+
 def test_what_a_killed_job_left_behind_is_ignored_and_listed(spark, table):
     table.replace(spark.range(2))
     with pytest.raises(KeyboardInterrupt), table.publish() as draft:
@@ -72,7 +79,8 @@ def test_parts_are_replaced_and_emptied_one_by_one(spark, table):
 def test_appending_under_the_same_label_does_not_double_rows(spark, table):
     for label, start in [("a", 0), ("b", 1), ("b", 1)]:
         table.append(spark.range(start, start + 1), label)
-    assert ids(table.read()) == [0, 1]
+    assert ids(table.read()) == ids(StoredTable(spark, table.root).read()) == [0, 1]
+    assert "part=a" not in table.files.read_text(f"{table.root}/_commits/00000003.json")
 
 
 def test_only_files_of_the_same_run_are_ever_removed(spark, table):

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from panelkit.plans.revisions import resolved
 from panelkit.queries import streams
 from panelkit.queries.inputs import STAGED_SQL
 from panelkit.queries.models import YEARLY_DIVERSITY_SQL
@@ -45,7 +46,7 @@ def test_a_stream_stopped_right_after_a_write_resumes_exactly(spark, odd_dir, tm
         table.files.create_text = commit
         stream = arriving_files(spark, str(inbox), SCHEMAS[source], files_per_batch=1)
         start(stream, table).awaitTermination()
-        return table.read()
+        return resolved(table) if start is revisions.start_merge else table.read()
 
     shutil.copy(second, inbox)
     assert not catch_up().isEmpty()
