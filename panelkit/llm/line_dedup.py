@@ -12,6 +12,7 @@ fail try all the others. Only Spark's built-in functions are used.
 
 import math
 from fractions import Fraction
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -29,18 +30,24 @@ from panelkit.sources.scratch import measured
 
 PLACE = [*DOC, "line_no"]
 
-# Words are counted in a table of this fixed size. Sharing a slot costs speed, never a match.
-SLOTS = 1 << 20
-SLOTS_PER_PAGE = 1 << 10
+# Words are counted in a table of fixed size, under the first bits of their hash. Sharing a slot
+# costs speed, never a match.
+SLOT_BITS = 20
 
-# A token is a word's hash in the low bits, under the frequency class of its slot.
-HASH_BITS = 56
+# A token is a word's hash with its first bits replaced by the frequency class of its slot.
+CLASS_BITS = 8
 
 
 class Rarity(NamedTuple):
-    """The frequency class of each slot, and the first token that could overload a task."""
+    """The order of the words, and two tokens that divide it.
 
-    classes: bytes
+    ``masks`` is one array that holds for each slot what turns a hash into a token. From
+    ``first_common`` on lie about half of a line's tokens, and from ``first_crowded`` on those that
+    could overload a task.
+    """
+
+    masks: DataFrame
+    first_common: int
     first_crowded: int
 
 
@@ -84,8 +91,8 @@ def later_matches(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         raise ValueError("threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(1_000_000)
     texts = keyed(docs)
-    rarity = _count_words(texts)
     with intermediate_tables() as store:
+        rarity = _count_words(texts, store)
         lines = store(_signatures(_lines(texts), rarity, least)).where("size > 0")
         copies, originals = _part_copies(lines, store)
         entries = store(_screen(_prefix_entries(originals), rarity, least))
@@ -93,7 +100,7 @@ def later_matches(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
         places = sets.select("line", F.struct(*PLACE).alias("place"))
         entries = entries.join(broadcast_if_small(places), "line")
-        head = F.min(F.struct("place", "line", "size", "rest", "parity", "half_parity"))
+        head = F.min(F.struct("place", "line", "size", "rest", "rare_bits", "common_bits"))
         heads = entries.groupBy("token").agg(head.alias("head")).select("token", "head.*")
         easy = store(_matches(entries, store(heads), sets, least))
         undecided = entries.join(broadcast_if_small(easy.select("line")), "line", "left_anti")
@@ -112,38 +119,39 @@ def _lines(texts: DataFrame) -> DataFrame:
     return texts.select(*DOC, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
 
 
-def _count_words(texts: DataFrame) -> Rarity:
+def _count_words(texts: DataFrame, store: Store) -> Rarity:
     """Count every word of the corpus. A class spans half a doubling of the count."""
+    spark, low_bits = texts.sparkSession, 64 - CLASS_BITS
     words = texts.select(F.explode(_words(F.col("text"), "\t\r\n")).alias("word"))
-    counts = words.groupBy(F.expr(f"xxhash64(word) & {SLOTS - 1}").alias("slot")).count()
-    filled = "sort_array(collect_list((slot, int(2 * log2(count)) AS class)))"
-    pages = counts.groupBy(F.expr(f"slot & {-SLOTS_PER_PAGE}").alias("start")).agg(
-        F.expr(f"{filled} AS filled"), F.sum("count").alias("n_words")
-    )
-    gap = "int(own.slot - coalesce(get(filled, i - 1).slot, start - 1))"
-    spelled = f"transform(filled, (own, i) -> lpad(chr(own.class), {gap}, chr(0)))"
-    classes, n_words = bytearray(SLOTS), 0
-    for page in pages.selectExpr("start", "n_words", f"array_join({spelled}, '') AS s").collect():
-        classes[page.start : page.start + len(page.s)] = page.s.encode()
-        n_words += page.n_words
-    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    crowd = max(n_words / (10 * n_tasks), 1000)
-    return Rarity(bytes(classes), int(2 * math.log2(crowd)) << HASH_BITS)
+    slots = words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - SLOT_BITS).alias("id"))
+    counts = store(slots.count().withColumn("class", F.expr("bigint(2 * log2(count))")))
+
+    every_slot = spark.range(1 << SLOT_BITS).join(counts, "id", "left")
+    packed = f"sort_array(collect_list(shiftleft(id, {CLASS_BITS}) + coalesce(class, 0)))"
+    mask = f"shiftleft(own ^ shiftright(own, {SLOT_BITS}), {low_bits})"
+    masks = store(every_slot.selectExpr(f"transform({packed}, own -> {mask}) AS masks"))
 
+    by_class = sorted(counts.groupBy("class").sum("count").collect())
+    running = [0, *accumulate(n_words for _, n_words in by_class)]
+    rarer = [own for (own, _), before in zip(by_class, running) if before <= 0.4 * running[-1]]
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    crowded = int(2 * math.log2(max(running[-1] / (10 * n_tasks), 1000)))
+    return Rarity(masks, max(rarer, default=0) << low_bits, crowded << low_bits)
 
-def _tokens(rarity: Rarity) -> Column:
-    """The distinct words of the line ``text`` as integers, sorted with the rarest first."""
+
+def _with_tokens(lines: DataFrame, rarity: Rarity) -> DataFrame:
+    """Replace each line's ``text`` by its distinct words as integers, with the rarest first."""
 
     def token(word_hash: Column) -> Column:
-        slot = word_hash.bitwiseAND(SLOTS - 1).cast("int")
-        word_class = F.ascii(F.substring(F.lit(rarity.classes), slot + 1, 1).cast("string"))
-        low_bits = word_hash.bitwiseAND((1 << HASH_BITS) - 1)
-        value = F.shiftleft(word_class.cast("long"), HASH_BITS).bitwiseOR(low_bits)
+        slot = F.shiftrightunsigned(word_hash, 64 - SLOT_BITS).cast("int")
         # Spark sorts an array much faster when it knows that no element is null.
-        return F.coalesce(value, F.lit(0))
+        return F.coalesce(word_hash.bitwiseXOR(F.get("masks", slot)), word_hash)
 
-    hashes = F.transform(F.array_remove(_words(F.col("text")), ""), lambda word: F.xxhash64(word))
-    return F.sort_array(F.array_distinct(F.transform(hashes, token)))
+    hashes = F.array_distinct(F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)))
+    tokens = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), token))
+    # Used only once, the subquery is looked up in place rather than copied into each row.
+    with_masks = lines.withColumn("masks", rarity.masks.scalar())
+    return with_masks.select(*lines.drop("text").columns, tokens.alias("tokens"))
 
 
 def _spare(size: str) -> str:
@@ -160,17 +168,22 @@ def _least_overlap(size: str, least: Fraction) -> str:
 
 def _signatures(lines: DataFrame, rarity: Rarity, least: Fraction) -> DataFrame:
     """What the filters need to know of each line, and a 128-bit digest of its set."""
-    overlap = _least_overlap("size(tokens)", least)
-    return lines.select(*PLACE, _tokens(rarity).alias("tokens")).selectExpr(
+
+    def parity(tokens: str) -> str:
+        return f"aggregate({tokens}, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t & 63)))"
+
+    overlap, divide = _least_overlap("size(tokens)", least), f"{rarity.first_common}L"
+    n_rare = f"int(array_position(sort_array(tokens || array({divide})), {divide})) - 1"
+    divided = _with_tokens(lines, rarity).withColumn("n_rare", F.expr(n_rare))
+    return divided.selectExpr(
         *PLACE,
         "monotonically_increasing_id() AS line",
         "xxhash64(tokens) AS digest",
         "xxhash64(1, tokens) AS second_digest",
         "size(tokens) AS size",
         f"slice(tokens, 1, int(size(tokens) - {overlap} + 1 + {_spare(overlap)})) AS prefix",
-        "aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t & 63))) AS parity",
-        "aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(shiftright(t, 6) & 1, int(t & 63)))"
-        " AS half_parity",
+        f"{parity('slice(tokens, 1, n_rare)')} AS rare_bits",
+        f"{parity('slice(tokens, n_rare + 1, size(tokens))')} AS common_bits",
     )
 
 
@@ -187,16 +200,15 @@ def _part_copies(lines: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
 
 def _prefix_entries(lines: DataFrame) -> DataFrame:
     """One row per prefix ``token``, with the ``rest`` of the line's tokens counted from it."""
-    carried = ["line", "size", "parity", "half_parity"]
+    carried = ["line", "size", "rare_bits", "common_bits"]
     entries = lines.select(*carried, F.posexplode("prefix").alias("position", "token"))
     return entries.selectExpr(*carried, "token", "size - position AS rest")
 
 
 def _may_match(least: Fraction) -> Column:
-    """Whether the entries ``a`` and ``b`` pass the prefix, bitmap, length and positional filters."""
+    """Whether entries ``a`` and ``b`` pass the prefix, bitmap, length and positional filters."""
     p, q = f"{least.numerator}L", f"{least.denominator}L"
-    half = "a.half_parity ^ b.half_parity"
-    differences = f"bit_count({half}) + bit_count({half} ^ a.parity ^ b.parity)"
+    differences = "bit_count(a.rare_bits ^ b.rare_bits) + bit_count(a.common_bits ^ b.common_bits)"
     spare = _spare(_least_overlap("least(a.size, b.size)", least))
     return F.expr(
         f"""a.token = b.token
@@ -228,7 +240,7 @@ def _token_sets(
     holders = texts.join(broadcast_if_small(per_doc, places.count()), DOC)
     picked = "own -> transform(wanted, w -> (w.line_no, w.line, own[w.line_no] AS text))"
     found = holders.selectExpr(*DOC, f"inline(transform(array(split(text, '\\n')), {picked})[0])")
-    return found.distinct().select(*PLACE, "line", _tokens(rarity).alias("tokens"))
+    return _with_tokens(found.distinct(), rarity)
 
 
 def _matches(probes: DataFrame, index: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
@@ -244,4 +256,5 @@ def _matches(probes: DataFrame, index: DataFrame, sets: DataFrame, least: Fracti
         f" >= (size(tokens) + size(other_tokens)) * {least.numerator}L"
     )
     verified = pairs.join(others, "other").join(sets, "line").where(similar)
-    return verified.select("line", *PLACE).distinct()
+    # Grouping by another key than the join's leaves Spark free to split a line's many pairs.
+    return verified.groupBy(*PLACE).agg(F.min("line").alias("line"))
