@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from panelkit.sources.scratch import measured
 
+# JSON would otherwise cut times to milliseconds, and make different rows look identical.
+EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def prefix_sums(frame: DataFrame, order: Sequence[str | Column], amount: Column) -> DataFrame:
     """Each ``row`` as a struct, with its ``amount``, ``rank``, the sum ``before`` it and ``total``.
@@ -17,7 +23,7 @@ def prefix_sums(frame: DataFrame, order: Sequence[str | Column], amount: Column)
     """
     keys = [part for key in order for part in (F.isnull(key), key)]
     rows = frame.select(
-        F.struct(*keys, F.xxhash64(F.to_json(F.struct("*")))).alias("key"),
+        F.struct(*keys, F.xxhash64(F.to_json(F.struct("*"), EXACT_TIMES))).alias("key"),
         F.struct("*").alias("row"),
         amount.cast("long").alias("amount"),
     )

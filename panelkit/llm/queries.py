@@ -39,6 +39,31 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_removed_lines", "removed_lines", "text")
 
 
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(own) AS line, (generate_subscripts(own, 1) - 1)::INTEGER AS line_no
+    FROM (SELECT doc_id, string_split(text, chr(10)) AS own FROM documents)
+), sets AS (
+    SELECT *, row_number() OVER (ORDER BY doc_id, line_no) AS place,
+           list_distinct(regexp_extract_all(line, '[^ \t\r]+')) AS words, len(words) AS size
+    FROM lines
+), postings AS (SELECT place, size, unnest(words) AS word FROM sets),
+later AS (
+    SELECT a.place FROM postings a JOIN postings b USING (word)
+    WHERE b.place < a.place AND 5 * least(a.size, b.size) >= 4 * greatest(a.size, b.size)
+    GROUP BY a.place, b.place, a.size, b.size
+    HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))
+), cleaned AS (
+    SELECT doc_id, list(line_no ORDER BY line_no) FILTER (gone) AS numbers,
+           coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT gone), '') AS text
+    FROM (SELECT *, place IN (FROM later) AS gone FROM sets) GROUP BY doc_id
+)
+SELECT doc_id, coalesce(len(numbers), 0)::INTEGER AS n_removed_lines,
+       coalesce(numbers, []) AS removed_lines, cleaned.text
+FROM documents LEFT JOIN cleaned USING (doc_id)
+"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures, its share of content and whether it is kept."""
     docs = read_corpus_table(spark, data_dir)
@@ -66,6 +91,30 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "class_id", "is_duplicate")
 
 
+NEAR_DUPLICATE_CLASSES_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[^\x20\x09-\x0D]+') AS words,
+           greatest(len(words) - 4, 1) AS size
+    FROM documents
+), bags AS (
+    SELECT doc_id, size, shingle, count(*) AS n
+    FROM (
+        SELECT doc_id, size, unnest([words[i : i + 4] FOR i IN generate_series(1, size)]) AS shingle
+        FROM texts
+    )
+    GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT a.doc_id AS a, b.doc_id AS b FROM bags a JOIN bags b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 5 * sum(least(a.n, b.n)) >= 4 * (a.size + b.size - sum(least(a.n, b.n)))
+), reached(doc_id, other) AS (
+    FROM links UNION SELECT doc_id, b FROM reached JOIN links ON other = a
+)
+SELECT doc_id, min(other) AS class_id, class_id < doc_id AS is_duplicate
+FROM reached GROUP BY doc_id
+"""
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in sixteen contiguous shards of nearly equal bytes."""
     sized = read_corpus_table(spark, data_dir).select(

@@ -113,8 +113,8 @@ def _covering_patterns(visits: DataFrame) -> DataFrame:
 def _decide(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """The as-of join. A visit meets only the intervals that touch its day.
 
-    The days on which a pattern was visited are found first, so that a busy host with a long
-    history costs its visits plus its entries, rather than their product.
+    A pattern's history is matched with the days on which it was visited, and only then with the
+    visits. So a busy host with a long history does not cost its visits times its entries.
     """
 
     def holding(first: str, last: str) -> str:

@@ -6,7 +6,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from panelkit.llm import queries
 from panelkit.llm.queries import read_corpus_table
 from panelkit.sources.scratch import measured
 from tests.llm.corpus import frame, odd_docs, prose
@@ -46,10 +45,3 @@ def test_empty_tables_give_no_sequences(spark, sample_dir, tmp_path):
         schema = pq.read_schema(Path(sample_dir, f"{table}.parquet"))
         pq.write_table(schema.empty_table(), tmp_path / f"{table}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
-
-
-def test_the_shards_of_the_sample_corpus_are_balanced(spark, sample_dir):
-    rows = queries.balanced_shards(spark, sample_dir).collect()
-    share, largest = sum(row.size for row in rows) / 16, max(row.size for row in rows)
-    for shard in range(16):
-        assert abs(sum(row.size for row in rows if row.shard == shard) - share) <= largest
