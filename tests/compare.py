@@ -9,8 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelkit.sources.tables import SCHEMAS, table_path
-
 
 def bag(frame: DataFrame) -> Counter:
     """A frame's rows as tuples, in no order."""
@@ -36,11 +34,9 @@ def sql_rows(statement: str, data_dir: str) -> list[tuple]:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(table_path(data_dir, table))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
