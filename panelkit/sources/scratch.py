@@ -1,7 +1,7 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -63,15 +63,15 @@ def measured(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def briefly_measured(frame: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`measured`, but the files are removed when the block ends."""
+def briefly_measured(frame: DataFrame, options: Mapping | None = None) -> Iterator[DataFrame]:
+    """Like :func:`measured`, with any writer ``options``. The files go when the block ends."""
     path = scratch_path(frame.sparkSession, "lookup")
     try:
-        yield _through_files(frame, path)
+        yield _through_files(frame, path, options)
     finally:
         FileSystem(frame.sparkSession, path).remove(path)
 
 
-def _through_files(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def _through_files(frame: DataFrame, path: str, options: Mapping | None = None) -> DataFrame:
+    frame.write.options(**(options or {})).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(path))
