@@ -16,14 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.frames import (
-    DOC,
-    broadcast_if_small,
-    intermediate_tables,
-    keyed,
-    valid_text,
-    with_findings,
-)
+from panelkit.llm.frames import DOC, intermediate_tables, keyed, valid_text, with_findings
 from panelkit.llm.words import (
     ALPHANUMERIC,
     GOLDEN,
@@ -73,7 +66,7 @@ def remove_repeats(
         units = store(keyed(docs).withColumn("text", valid_text()).mapInArrow(split, UNITS))
         # Half a digest is enough to set aside the many units that occur once.
         seen_again = store(units.groupBy("digest").count().where("count > 1").select("digest"))
-        repeated = store(units.join(broadcast_if_small(seen_again), "digest", "left_semi"))
+        repeated = store(units.join(seen_again, "digest", "left_semi"))
         place = F.struct(*DOC, "first")
         earliest = store(repeated.groupBy(*DIGEST).agg(F.min(place).alias("earliest")))
         later = repeated.join(earliest, DIGEST).where(place != F.col("earliest"))
@@ -83,7 +76,6 @@ def remove_repeats(
         F.expr("sort_array(collect_set(array(first, end))) AS units"),
         F.expr("sum(end - first) AS n_words"),
     )
-    per_doc = broadcast_if_small(per_doc.where(F.col("n_words") >= min_words), later.count())
 
     @F.arrow_udf(f"text string, spans {SPANS}")
     def cut(texts: pa.Array, units: pa.Array) -> pa.Array:
@@ -102,7 +94,7 @@ def remove_repeats(
             "n_removed_chars": removed,
         }
 
-    return with_findings(docs, per_doc, cleaned)
+    return with_findings(docs, per_doc.where(F.col("n_words") >= min_words), cleaned)
 
 
 def _units(
