@@ -1,7 +1,6 @@
 """Everything that depends on the edition's last year, kept in step with that one setting."""
 
 import logging
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame

@@ -35,9 +35,11 @@ def folder_columns(frame: DataFrame, path: str) -> dict[str, str]:
 
     Files that lie in no such folder keep their own value. Any column of a stream may yet be named.
     """
+    files = [] if frame.isStreaming else frame.inputFiles()
+    if not frame.isStreaming and not any("=" in file for file in files):
+        return {}
     depth = depth_of(frame, path)
     fields = {field.name.lower(): field for field in frame.schema}
-    files = [] if frame.isStreaming else frame.inputFiles()
     named = Counter(fields.keys() if frame.isStreaming else ())
     for file in files:
         folders = re.split("/+", file)[depth:-1]

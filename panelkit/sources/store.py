@@ -71,7 +71,7 @@ class VersionedFolder:
         kept = {part: path for part, path in before["parts"].items() if keep and keep(part)}
         written = {part: f"{name}/{part}" for part in self.files.children(draft)}
         record = {"version": version, "parts": kept | written, **notes}
-        if kept and kept == before["parts"]:
+        if keep and kept == before["parts"]:
             record |= {"parts": written, "adds": True}
         self.files.create_text(self._record(version), json.dumps(record))
         self._written[draft] = {f"{draft}/{part}" for part in written}
