@@ -31,19 +31,21 @@ def series_breaks(counts: DataFrame, registry: DataFrame, years: Span = YEARS) -
     step or spike in units of the series' noise; the other kinds are certain and have none.
     Spikes of both kinds in one year point at a fault in the registry rather than in the file.
     Malformed zone codes are typing errors rather than series, and are left to the checks. Nulls
-    in the registry are filled in first.
+    in the registry are filled in first, and a spike of one sex alone is taken for a faulty row.
     """
-    totals = checkpointed(total_by(counts, [*ZONE, "year"], "births"))
-    in_file = totals.where(code_fits_level("level", "zone", ZONE_PATTERNS))
+    totals = checkpointed(total_by(counts, [*ZONE, "year", "sex"], "births"))
+    by_sex = totals.where(code_fits_level("level", "zone", ZONE_PATTERNS))
+    in_file = total_by(by_sex, [*ZONE, "year"], "births")
     official = checkpointed(official_births(repaired(registry, years), ["zone", "year"], years))
     departments = official.where("zone IS NOT NULL AND official_births > 0").selectExpr(
         f"'{DEPARTMENT}' AS level", "*"
     )
     nation = official.groupBy("year").agg(F.expr("sum(official_births) AS all_births"))
+    shifts = _shifts(in_file.join(departments, [*ZONE, "year"], "full").join(nation, "year"))
     events = [
         _coverage_changes(in_file, years),
         _registry_changes(in_file, departments),
-        _shifts(in_file.join(departments, [*ZONE, "year"], "full").join(nation, "year")),
+        _without_one_sided_spikes(shifts, by_sex),
     ]
     return union_all(
         frame.selectExpr(
@@ -102,3 +104,17 @@ def _shifts(zone_years: DataFrame) -> DataFrame:
     ratios = signals.withColumn("ratio", F.try_divide("part", "whole"))
     shifts = level_shifts(ratios, [*ZONE, "signal"], "year", "ratio", events="part")
     return shifts.withColumn("kind", F.expr("signal || '_' || shape"))
+
+
+def _without_one_sided_spikes(shifts: DataFrame, by_sex: DataFrame) -> DataFrame:
+    """Drop the spikes that move the ratio of the sexes more than they move the total.
+
+    A break leaves that ratio alone. A lost or repeated row moves it by twice the spike's size.
+    """
+    ratio = "try_divide(sum(IF(sex = 'M', births, NULL)), sum(IF(sex = 'F', births, NULL)))"
+    yearly = by_sex.groupBy(*ZONE, "year").agg(F.expr(f"ln({ratio}) AS balance"))
+    nearby = Window.partitionBy(*ZONE).orderBy("year").rowsBetween(-5, 5)
+    usual = F.percentile_approx("balance", 0.5).over(nearby)
+    tilts = yearly.withColumn("tilt", F.abs(F.col("balance") - usual))
+    one_sided = "shape = 'spike' AND tilt > abs(ln(observed / expected))"
+    return shifts.join(tilts, [*ZONE, "year"], "left").where(f"({one_sided}) IS NOT TRUE")

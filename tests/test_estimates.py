@@ -255,6 +255,18 @@ def test_planted_breaks_are_found_and_nothing_else(spark, with_nulls):
     ]
 
 
+def test_a_lost_or_repeated_row_is_no_break_but_a_year_lost_for_both_sexes_is(spark):
+    years = range(1900, 2026)
+    cells = [(name, sex, year) for name in "ABCD" for sex in "MF" for year in years]
+    cells = [cell for cell in cells if cell != ("A", "F", 1930)] + [("B", "M", 1960)]
+    counts = [("DEP", "01", *cell, 500 if cell[2] == 1990 else 1000) for cell in cells]
+    totals = [(1, "01", year, 4400, 4400) for year in years]
+    breaks = series_breaks(
+        local_frame(spark, counts, COUNTS), local_frame(spark, totals, SCHEMAS["birth_totals"])
+    )
+    assert [row[:4] for row in breaks.collect()] == [("DEP", "01", 1990, "completeness_spike")]
+
+
 @pytest.mark.parametrize("query", [registry.detect_series_breaks, registry.detect_archive_breaks])
 def test_breaks_are_reported_once_and_within_the_edition(spark, data_dir, query):
     rows = query(spark, data_dir).collect()
