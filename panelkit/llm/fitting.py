@@ -4,6 +4,9 @@ from collections.abc import Callable
 
 import numpy as np
 
+# Gradients shrink by orders of magnitude on separable data, so old ones are forgotten quickly.
+MEMORY = 0.9
+
 
 def minimise(
     gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int, rate: float
@@ -12,9 +15,9 @@ def minimise(
     point, mean, square = start.astype(float), 0.0, 0.0
     for step in range(1, steps + 1):
         slope = gradient(point)
-        mean = 0.9 * mean + 0.1 * slope
-        square = 0.99 * square + 0.01 * slope**2
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        mean = MEMORY * mean + (1 - MEMORY) * slope
+        square = MEMORY * square + (1 - MEMORY) * slope**2
+        direction = mean / (np.sqrt(square * (1 - MEMORY**step)) + 1e-8)
         point -= rate * (1 - step / (steps + 1)) * direction
     return point
 

@@ -1,4 +1,4 @@
-"""A paragraph classifier for licence families: logistic regression on words and word pairs."""
+"""A paragraph classifier for licence families: logistic regression on word n-grams."""
 
 import random
 import re
@@ -21,16 +21,24 @@ TEMPLATES = [
     for text in (*wording.NAMES.get(family, ()), *wording.NOTICES.get(family, ()))
 ]
 
+# Single words are common by chance, so they enter the fit at this fraction of a longer n-gram.
+SINGLE_WORD_SCALE = 0.15
+
 Example = tuple[str, set[str]]
 
 
-def _grams(paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of each word, that of the pair which it opens or else 0, and paragraph bounds."""
+def _grams(paragraphs: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+    """The hashes of the one, two and three words from each word on, and the paragraphs' bounds.
+
+    An n-gram that would run past its paragraph is 0.
+    """
     words = Words.of(pc.utf8_lower(plain_punctuation(paragraphs)), ALPHANUMERIC)
-    singles = words.hashes()
-    pairs = mix(singles) + np.roll(singles, -1)
-    pairs[words.text_bounds[words.text_bounds > 0] - 1] = 0
-    return singles, pairs, words.text_bounds
+    grams, bounds = [words.hashes()], words.text_bounds
+    for shift in (1, 2):
+        longer = (mix(grams[-1]) + np.roll(grams[0], -shift)) * (grams[-1] != 0)
+        longer[bounds[bounds >= shift] - shift] = 0
+        grams.append(longer)
+    return grams, bounds
 
 
 class LicenceModel:
@@ -45,8 +53,10 @@ class LicenceModel:
         known = [text for _, text in TEMPLATES] + wording.LOOKALIKES
         known += [name + version for name in names for version in wording.VERSIONS]
         known += [part for statement in wording.STATEMENTS for part in statement.split("{}")]
-        singles, pairs, bounds = _grams(pa.array(known))
-        self.vocabulary = Vocabulary(np.append(singles, pairs[pairs != 0]))
+        (singles, pairs, triples), bounds = _grams(pa.array(known))
+        grams = np.concatenate([singles, pairs, triples])
+        self.vocabulary = Vocabulary(grams[grams != 0])
+        self._scales = np.where(np.isin(self.vocabulary.hashes, singles), SINGLE_WORD_SCALE, 1)
         self.templates = [
             (family, np.unique(self.vocabulary.find(pairs[start:end])[1]))
             for (family, _), start, end in zip(TEMPLATES, bounds, bounds[1:])
@@ -56,11 +66,14 @@ class LicenceModel:
 
     def features(self, paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The paragraph and the number of each distinct n-gram that is a feature, in order."""
-        singles, pairs, bounds = _grams(paragraphs)
-        words, single_numbers = self.vocabulary.find(singles)
-        openers, pair_numbers = self.vocabulary.find(pairs[words])
-        paragraph = bounds.searchsorted(np.append(words, words[openers]), "right") - 1
-        cells = np.sort(paragraph * len(self.weights) + np.append(single_numbers, pair_numbers))
+        grams, bounds = _grams(paragraphs)
+        starts, found = np.arange(bounds[-1]), []
+        # A longer n-gram can be known only where the shorter one is.
+        for hashes in grams:
+            known, numbers = self.vocabulary.find(hashes[starts])
+            starts = starts[known]
+            found.append((bounds.searchsorted(starts, "right") - 1) * len(self.weights) + numbers)
+        cells = np.sort(np.concatenate(found))
         return np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(self.weights))
 
     def log_odds(self, n_paragraphs: int, rows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
@@ -77,14 +90,15 @@ class LicenceModel:
         """Learn the weights by maximum likelihood, under a quadratic ``penalty``."""
         paragraphs, targets = _tabulate(examples)
         design = np.zeros((len(examples), len(self.weights) + 1), np.float32)
-        design[self.features(paragraphs)] = design[:, -1] = 1
+        rows, numbers = self.features(paragraphs)
+        design[rows, numbers], design[:, -1] = self._scales[numbers], 1
 
         def gradient(weights: np.ndarray) -> np.ndarray:
             errors = sigmoid(design @ weights.astype(np.float32)) - targets
             return design.T @ errors + penalty * weights
 
-        fitted = minimise(gradient, np.vstack([self.weights, self.bias - 4]), steps=120, rate=0.3)
-        self.weights, self.bias = fitted[:-1], fitted[-1]
+        fitted = minimise(gradient, np.vstack([self.weights, self.bias - 4]), steps=150, rate=0.5)
+        self.weights, self.bias = fitted[:-1] * self._scales[:, None], fitted[-1]
 
     def calibrate(self, held_out: Sequence[Example]) -> None:
         """Rescale each class's log-odds so that its probabilities hold on unseen examples."""
