@@ -16,6 +16,9 @@ DOC = ["doc_rank", "doc_hash"]
 # The most short rows that are broadcast, which is some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Intermediate tables are mostly hashes, for which building a dictionary is wasted work.
+NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
+
 
 def doc_key() -> list[Column]:
     """The values of :data:`DOC`, from ``doc_id`` and ``text``."""
@@ -82,4 +85,4 @@ def intermediate_tables() -> Iterator[Store]:
     Such a table outlives any executor. All of them are removed when the block ends.
     """
     with ExitStack() as tables:
-        yield lambda frame: tables.enter_context(briefly_measured(frame))
+        yield lambda frame: tables.enter_context(briefly_measured(frame, NO_DICTIONARY))

@@ -30,23 +30,21 @@ from panelkit.sources.scratch import measured
 
 PLACE = [*DOC, "line_no"]
 
-# Words are counted in a table of fixed size, under the first bits of their hash. Sharing a slot
-# costs speed, never a match.
-SLOT_BITS = 20
+# Words are counted in a table of fixed size. Sharing a slot costs speed, never a match.
+SLOTS = 1 << 18
 
-# A token is a word's hash with its first bits replaced by the frequency class of its slot.
+# A token is the frequency class of a word's slot, followed by the first bits of its hash.
 CLASS_BITS = 8
 
 
 class Rarity(NamedTuple):
     """The order of the words, and two tokens that divide it.
 
-    ``masks`` is one array that holds for each slot what turns a hash into a token. From
-    ``first_common`` on lie about half of a line's tokens, and from ``first_crowded`` on those that
-    could overload a task.
+    ``classes`` is one array with the lowest token of each slot. From ``first_common`` on lie about
+    half of a line's tokens, and from ``first_crowded`` on those that could overload a task.
     """
 
-    masks: DataFrame
+    classes: DataFrame
     first_common: int
     first_crowded: int
 
@@ -96,20 +94,21 @@ def later_matches(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         lines = store(_signatures(_lines(texts), rarity, least)).where("size > 0")
         copies, originals = _part_copies(lines, store)
         entries = store(_screen(_prefix_entries(originals), rarity, least))
-        sets = store(_token_sets(texts, lines, entries, rarity, store))
+        sets = store(_word_sets(texts, lines, entries, store))
 
         places = sets.select("line", F.struct(*PLACE).alias("place"))
         entries = entries.join(broadcast_if_small(places), "line")
         head = F.min(F.struct("place", "line", "size", "rest", "rare_bits", "common_bits"))
         heads = entries.groupBy("token").agg(head.alias("head")).select("token", "head.*")
-        easy = store(_matches(entries, store(heads), sets, least))
+        easy = store(_matches(entries, store(heads), sets, least, store))
         undecided = entries.join(broadcast_if_small(easy.select("line")), "line", "left_anti")
-        near = easy.unionByName(_matches(undecided, entries, sets, least))
+        near = easy.unionByName(_matches(undecided, entries, sets, least, store))
         return measured(copies.unionByName(near.select(*PLACE)))
 
 
-def _words(text: Column, separators: str = "\t\r") -> Column:
-    """Words and empty strings. Splitting at one plain character spares a regular expression."""
+def _words(separators: str = "\t\r") -> Column:
+    """The words of ``text``, and empty strings. A regular expression would be much slower."""
+    text = F.col("text")
     for separator in separators:
         text = F.replace(text, F.lit(separator), F.lit(" "))
     return F.split(text, " ")
@@ -119,39 +118,48 @@ def _lines(texts: DataFrame) -> DataFrame:
     return texts.select(*DOC, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
 
 
+def _slot(word: Column) -> Column:
+    return F.hash(word).bitwiseAND(SLOTS - 1)
+
+
 def _count_words(texts: DataFrame, store: Store) -> Rarity:
-    """Count every word of the corpus. A class spans half a doubling of the count."""
+    """Count every word of the corpus. A class spans half a doubling of the count.
+
+    Words that only a tab or a carriage return parts count as one, as any order gives one result.
+    """
     spark, low_bits = texts.sparkSession, 64 - CLASS_BITS
-    words = texts.select(F.explode(_words(F.col("text"), "\t\r\n")).alias("word"))
-    slots = words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - SLOT_BITS).alias("id"))
+    words = texts.select(F.explode(_words("\n")).alias("word"))
+    slots = words.groupBy(_slot(F.col("word")).alias("id"))
     counts = store(slots.count().withColumn("class", F.expr("bigint(2 * log2(count))")))
 
-    every_slot = spark.range(1 << SLOT_BITS).join(counts, "id", "left")
+    every_slot = spark.range(SLOTS).join(counts, "id", "left")
     packed = f"sort_array(collect_list(shiftleft(id, {CLASS_BITS}) + coalesce(class, 0)))"
-    mask = f"shiftleft(own ^ shiftright(own, {SLOT_BITS}), {low_bits})"
-    masks = store(every_slot.selectExpr(f"transform({packed}, own -> {mask}) AS masks"))
+    unpacked = f"transform({packed}, own -> shiftleft(own, {low_bits})) AS classes"
+    classes = store(every_slot.selectExpr(unpacked))
 
     by_class = sorted(counts.groupBy("class").sum("count").collect())
     running = [0, *accumulate(n_words for _, n_words in by_class)]
     rarer = [own for (own, _), before in zip(by_class, running) if before <= 0.4 * running[-1]]
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     crowded = int(2 * math.log2(max(running[-1] / (10 * n_tasks), 1000)))
-    return Rarity(masks, max(rarer, default=0) << low_bits, crowded << low_bits)
+    return Rarity(classes, max(rarer, default=0) << low_bits, crowded << low_bits)
 
 
 def _with_tokens(lines: DataFrame, rarity: Rarity) -> DataFrame:
-    """Replace each line's ``text`` by its distinct words as integers, with the rarest first."""
+    """Each line's place, and its distinct words as ``tokens``."""
 
-    def token(word_hash: Column) -> Column:
-        slot = F.shiftrightunsigned(word_hash, 64 - SLOT_BITS).cast("int")
+    def token(word: Column, classes: Column) -> Column:
+        value = F.get(classes, _slot(word)).bitwiseOR(
+            F.shiftrightunsigned(F.xxhash64(word), CLASS_BITS)
+        )
         # Spark sorts an array much faster when it knows that no element is null.
-        return F.coalesce(word_hash.bitwiseXOR(F.get("masks", slot)), word_hash)
+        return F.coalesce(value, F.lit(0))
 
-    hashes = F.array_distinct(F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)))
-    tokens = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), token))
-    # Used only once, the subquery is looked up in place rather than copied into each row.
-    with_masks = lines.withColumn("masks", rarity.masks.scalar())
-    return with_masks.select(*lines.drop("text").columns, tokens.alias("tokens"))
+    tokens = F.array_distinct(F.transform(_words(), lambda word: token(word, F.col("classes"))))
+    no_word = token(F.lit(""), rarity.classes.scalar())
+    # A lambda cannot hold a subquery, but Spark moves one there from a column that is used once.
+    classified = lines.withColumn("classes", rarity.classes.scalar())
+    return classified.select(*PLACE, F.array_remove(tokens, no_word).alias("tokens"))
 
 
 def _spare(size: str) -> str:
@@ -172,18 +180,25 @@ def _signatures(lines: DataFrame, rarity: Rarity, least: Fraction) -> DataFrame:
     def parity(tokens: str) -> str:
         return f"aggregate({tokens}, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t & 63)))"
 
-    overlap, divide = _least_overlap("size(tokens)", least), f"{rarity.first_common}L"
-    n_rare = f"int(array_position(sort_array(tokens || array({divide})), {divide})) - 1"
-    divided = _with_tokens(lines, rarity).withColumn("n_rare", F.expr(n_rare))
+    overlap, divide = _least_overlap("size", least), f"{rarity.first_common}L"
+    ordered = _with_tokens(lines, rarity).selectExpr(
+        *PLACE, f"sort_array(tokens || array({divide})) AS marked"
+    )
+    divided = ordered.selectExpr(
+        *PLACE,
+        "size(marked) - 1 AS size",
+        f"int(array_position(marked, {divide})) - 1 AS n_rare",
+        f"array_remove(marked, {divide}) AS tokens",
+    )
     return divided.selectExpr(
         *PLACE,
+        "size",
         "monotonically_increasing_id() AS line",
         "xxhash64(tokens) AS digest",
         "xxhash64(1, tokens) AS second_digest",
-        "size(tokens) AS size",
-        f"slice(tokens, 1, int(size(tokens) - {overlap} + 1 + {_spare(overlap)})) AS prefix",
+        f"slice(tokens, 1, int(size - {overlap} + 1 + {_spare(overlap)})) AS prefix",
         f"{parity('slice(tokens, 1, n_rare)')} AS rare_bits",
-        f"{parity('slice(tokens, n_rare + 1, size(tokens))')} AS common_bits",
+        f"{parity('slice(tokens, n_rare + 1, size)')} AS common_bits",
     )
 
 
@@ -230,9 +245,7 @@ def _screen(entries: DataFrame, rarity: Rarity, least: Fraction) -> DataFrame:
     return partnered.unionByName(entries.where(crowded))
 
 
-def _token_sets(
-    texts: DataFrame, lines: DataFrame, entries: DataFrame, rarity: Rarity, store: Store
-) -> DataFrame:
+def _word_sets(texts: DataFrame, lines: DataFrame, entries: DataFrame, store: Store) -> DataFrame:
     """The whole sets of the lines that have entries, read again from their documents."""
     wanted = broadcast_if_small(store(entries.select("line").distinct()))
     places = store(lines.join(wanted, "line", "left_semi").select(*PLACE, "line"))
@@ -240,21 +253,26 @@ def _token_sets(
     holders = texts.join(broadcast_if_small(per_doc, places.count()), DOC)
     picked = "own -> transform(wanted, w -> (w.line_no, w.line, own[w.line_no] AS text))"
     found = holders.selectExpr(*DOC, f"inline(transform(array(split(text, '\\n')), {picked})[0])")
-    return _with_tokens(found.distinct(), rarity)
+    hashes = F.array_distinct(F.transform(_words(), lambda word: F.xxhash64(word)))
+    hashes = F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes")
+    return found.distinct().select(*PLACE, "line", hashes)
 
 
-def _matches(probes: DataFrame, index: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+def _matches(
+    probes: DataFrame, index: DataFrame, sets: DataFrame, least: Fraction, store: Store
+) -> DataFrame:
     """The lines of ``probes`` that are verified to match an earlier line of ``index``."""
     earlier = _may_match(least) & F.expr("b.place < a.place")
     spare = _spare(_least_overlap("least(a.size, b.size)", least))
     shared = probes.alias("a").join(index.alias("b"), earlier)
     shared = shared.selectExpr("a.line", "b.line AS other", f"{spare} AS spare")
-    pairs = shared.groupBy("line", "other", "spare").count().where("count > spare")
-    others = sets.selectExpr("line AS other", "tokens AS other_tokens")
+    pairs = store(shared.groupBy("line", "other", "spare").count().where("count > spare"))
+    others = sets.selectExpr("line AS other", "hashes AS other_hashes")
+    own = sets.join(broadcast_if_small(pairs.select("line")), "line", "left_semi")
     similar = F.expr(
-        f"size(array_intersect(tokens, other_tokens)) * {least.numerator + least.denominator}L"
-        f" >= (size(tokens) + size(other_tokens)) * {least.numerator}L"
+        f"size(array_intersect(hashes, other_hashes)) * {least.numerator + least.denominator}L"
+        f" >= (size(hashes) + size(other_hashes)) * {least.numerator}L"
     )
-    verified = pairs.join(others, "other").join(sets, "line").where(similar)
+    verified = others.join(broadcast_if_small(pairs), "other").join(own, "line").where(similar)
     # Grouping by another key than the join's leaves Spark free to split a line's many pairs.
     return verified.groupBy(*PLACE).agg(F.min("line").alias("line"))
