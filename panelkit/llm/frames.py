@@ -69,6 +69,16 @@ def kept_rows(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFr
     return result.select(*values).toDF(*docs.columns)
 
 
+def sample_by_hash(frame: DataFrame, n_rows: int) -> DataFrame:
+    """At most so many distinct rows, the same whatever the partitioning.
+
+    A limit alone would take that many from every partition, so a threshold thins them out first.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(*frame.columns), 1)
+    share = (2 * n_rows + 100) / max(frame.count(), 1)
+    return frame.where(lot <= share * 2.0**63).distinct().orderBy(lot).limit(n_rows)
+
+
 def broadcast_if_small(frame: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Let a join broadcast a stored table of few short rows, and shuffle a larger one.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.fitting import sigmoid
-from panelkit.llm.frames import valid_text, with_derived
+from panelkit.llm.frames import sample_by_hash, valid_text, with_derived
 from panelkit.llm.licence_model import CLASSES, UNKNOWN, LicenceModel, make_examples
 from panelkit.llm.words import bounds_of, map_texts, owners
 
@@ -32,7 +32,8 @@ def fit_licence_model(docs: DataFrame, max_examples: int = 4000) -> LicenceModel
     The examples set known licence wording against, and into, the corpus's own prose, of which at
     most ``max_examples`` lines are chosen by hash. An empty corpus still gives a working model.
     """
-    lines = docs.select(F.explode(F.split(valid_text(), "\n")).alias("line"))
+    chosen = sample_by_hash(docs.select("text"), max_examples)
+    lines = chosen.select(F.explode(F.split(valid_text(), "\n")).alias("line"))
     lines = lines.where(F.octet_length("line").between(1, MAX_PROSE_BYTES))
     sample = lines.withColumn("lot", F.xxhash64("line")).orderBy("lot").limit(max_examples)
     examples = make_examples([row.line for row in sample.collect()], max_examples)

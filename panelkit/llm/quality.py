@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.crf import ChainModel, fit_chain
-from panelkit.llm.frames import valid_text, with_derived
+from panelkit.llm.frames import sample_by_hash, valid_text, with_derived
 from panelkit.llm.line_features import FEATURES, measure
 from panelkit.llm.words import bounds_of, chunks, map_texts, owners, ranges, run_totals
 
@@ -33,7 +33,7 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_examples: int = 4000)
     """
     verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id")
     verdicts = verdicts.agg((F.min("quality").cast("int") > 0).alias("good"))
-    chosen = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    chosen = sample_by_hash(verdicts, max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sequences = examples.select(valid_text().alias("text"), "good").mapInArrow(
         _training_sequences, "features array<double>, labels array<long>"
