@@ -14,7 +14,8 @@ from panelkit.operators.concentration import histogram, percentiles
 from panelkit.operators.groups import union_all
 from panelkit.operators.profile import distinct_sketch
 from panelkit.plans.staging import STAGED_COLUMNS, ZONE
-from panelkit.sources.scratch import checkpointed
+from panelkit.session import concurrently
+from panelkit.sources.scratch import summarised
 from panelkit.sources.tables import CELL_COLUMNS
 
 IS_NATIONAL = f"niveau_geographique = '{NATION}'"
@@ -39,12 +40,16 @@ def findings(raw: DataFrame, spot_year: int) -> DataFrame:
     The national total of ``spot_year`` is included for comparison with an outside figure.
     """
     catch_all = F.when(F.col("prenom").startswith(CATCH_ALL_PREFIX), F.col("prenom"))
-    summary = checkpointed(
-        raw.groupBy("niveau_geographique", "periode", catch_all.alias("catch_all")).agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("sum(valeur) AS births"),
-            F.count_if(off_grid("valeur", ROUNDING_STEP)).alias("n_unrounded"),
-        )
+    volumes = raw.groupBy("niveau_geographique", "periode", catch_all.alias("catch_all")).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("sum(valeur) AS births"),
+        F.count_if(off_grid("valeur", ROUNDING_STEP)).alias("n_unrounded"),
+    )
+    dated = raw.selectExpr(*CELL_COLUMNS, "try_cast(periode AS INT) AS year")
+    series = [name for name in CELL_COLUMNS if name != "periode"]
+    summary, suspects = concurrently(
+        raw.sparkSession,
+        [lambda: summarised(volumes), lambda: possible_repeats(dated, series, "year")],
     )
     by_level = summary.groupBy("niveau_geographique").agg(F.expr("sum(n_rows) AS n_rows"))
     by_catch_all = summary.where("catch_all IS NOT NULL").groupBy("catch_all").agg(
@@ -57,8 +62,6 @@ def findings(raw: DataFrame, spot_year: int) -> DataFrame:
         f"sum(IF({IS_NATIONAL} AND periode = '{spot_year}', births, NULL))"
         f" AS national_births_{spot_year}",
     )
-    dated = raw.selectExpr(*CELL_COLUMNS, f"{STAGED_COLUMNS['year']} AS year")
-    suspects = possible_repeats(dated, [name for name in CELL_COLUMNS if name != "periode"], "year")
     parts = [
         by_level.selectExpr("'rows_by_level'", "*"),
         by_catch_all.selectExpr(

@@ -13,7 +13,7 @@ from panelkit.operators.groups import total_by, with_share
 from panelkit.operators.hierarchy import per_level
 from panelkit.operators.series import fill_gaps
 from panelkit.plans.staging import COHORT, SERIES, ZONE, at_level, parsed_once, published
-from panelkit.sources.scratch import measured
+from panelkit.sources.scratch import checkpointed, measured
 
 NATIONAL_SERIES = "national_series"
 YEARLY_DIVERSITY = "yearly_diversity"
@@ -39,7 +39,7 @@ GAP_COLUMNS = {
 
 def national_slice(staged: DataFrame) -> DataFrame:
     """The national rows, stored once. They are a tenth of all, and the series reads them thrice."""
-    return measured(at_level(staged, NATION).select(*SERIES, "year", "births", "rank", "level"))
+    return checkpointed(at_level(staged, NATION).select(*SERIES, "year", "births", "rank", "level"))
 
 
 def national_series(staged: DataFrame, years: Span = YEARS) -> DataFrame:

@@ -36,6 +36,8 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Writing to a few folders at once needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Comparing a long hash in every row only to note its extremes slows each load.
+    "spark.hadoop.parquet.column.statistics.enabled#_source_sha256": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     **STATE_ON_DISK,
     "spark.python.sql.dataFrameDebugging.enabled": "false",

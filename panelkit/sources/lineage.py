@@ -100,13 +100,18 @@ def _fingerprint(uri: str, n_bytes: int, blocks: Iterable[bytes]) -> dict:
 
 
 def with_lineage(
-    rows: DataFrame, fingerprints: DataFrame, n_files: int, loaded_at: datetime
+    rows: DataFrame, fingerprints: DataFrame | str, n_files: int, loaded_at: datetime
 ) -> DataFrame:
-    """Swap the rows' ``_source_file`` for the load time and that file's hash, as last columns."""
+    """Swap the rows' ``_source_file`` for the load time and that file's hash, as last columns.
+
+    The hash of a single file can be given as it is, which spares a join.
+    """
+    stamped = rows.drop(*LINEAGE_COLUMNS).withColumn(LOADED_AT, F.lit(loaded_at))
+    if isinstance(fingerprints, str):
+        return stamped.drop(SOURCE_FILE).withColumn(SOURCE_SHA256, F.lit(fingerprints))
     hashes = fingerprints.select(SOURCE_FILE, F.col("sha256").alias(SOURCE_SHA256))
     if n_files <= MAX_BROADCAST_FILES:
         hashes = F.broadcast(hashes)
-    stamped = rows.drop(*LINEAGE_COLUMNS).withColumn(LOADED_AT, F.lit(loaded_at))
     return stamped.join(hashes, SOURCE_FILE, "left").drop(SOURCE_FILE)
 
 
