@@ -1,8 +1,11 @@
 """A destination folder with its three layers, its run logs and its export."""
 
+import weakref
+from queue import Empty, SimpleQueue
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from panelkit.functions.text import literal_sql
 from panelkit.sources.filesystem import FileSystem, escape_glob
@@ -15,6 +18,9 @@ RAW = "raw"
 STAGING = "staging"
 MARTS = "marts"
 
+# The prefixes of scratch warehouses that are no longer in use, each with the names it still holds.
+_released: SimpleQueue[tuple[str, dict[str, str]]] = SimpleQueue()
+
 
 class Warehouse:
     """Everything that the jobs keep under ``root``.
@@ -33,11 +39,24 @@ class Warehouse:
             raise ValueError(f"The catalog would take {root} for a pattern; choose a plainer path")
         self.export = VersionedFolder(spark, f"{self.root}/export")
         self._logs = f"{self.root}/logs"
+        self._names: dict[str, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared folder, whose names clash with no other's."""
-        return cls(spark, scratch_path(spark, "warehouse"), f"scratch_{uuid4().hex[:12]}_")
+        """An empty warehouse in the shared folder, whose names clash with no other's.
+
+        It takes over the databases of one that is no longer in use, so the catalog does not grow
+        with each call. That one's files stay, and so frames that were read from it still work.
+        """
+        try:
+            prefix, stale = _released.get_nowait()
+        except Empty:
+            prefix, stale = f"scratch_{uuid4().hex[:12]}_", {}
+        for name, kind in reversed(stale.items()):
+            spark.sql(f"DROP {kind} IF EXISTS {name}")
+        warehouse = cls(spark, scratch_path(spark, "warehouse"), prefix)
+        weakref.finalize(warehouse, _released.put, (prefix, warehouse._names))
+        return warehouse
 
     def table(self, layer: str, name: str) -> StoredTable:
         """The stored table of that name, whether or not it has been written yet."""
@@ -63,7 +82,7 @@ class Warehouse:
                 return qualified
             # Dropping an external table forgets its name and leaves its files alone.
             self.spark.sql(f"DROP TABLE {qualified}")
-        catalog.createTable(qualified, location, "parquet", schema, **EVERY_FILE)
+        self._create_table(qualified, location, schema)
         return qualified
 
     def link(self, layer: str, name: str, path: str) -> str:
@@ -71,7 +90,7 @@ class Warehouse:
         location = FileSystem(self.spark, path).qualified(path)
         schema = read_delivery(self.spark, path).schema
         stored = self._qualified(layer, f"{name}_files")
-        files = self.spark.catalog.createTable(stored, location, "parquet", schema, **EVERY_FILE)
+        files = self._create_table(stored, location, schema)
         columns = {own: f"`{own}`" for own in schema.names} | folder_columns(files, path)
         values = ", ".join(f"{sql} AS `{own}`" for own, sql in columns.items())
         self.publish_view(layer, name, f"SELECT {values} FROM {stored}")
@@ -81,6 +100,7 @@ class Warehouse:
         """Name a SQL query in a layer, storing no rows."""
         qualified = self._qualified(layer, name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {query}")
+        self._names[qualified] = "VIEW"
         return self.spark.table(qualified)
 
     def add_run_log(self, text: str) -> None:
@@ -98,6 +118,11 @@ class Warehouse:
             "value AS log_json",
         )
 
+    def _create_table(self, qualified: str, location: str, schema: StructType) -> DataFrame:
+        table = self.spark.catalog.createTable(qualified, location, "parquet", schema, **EVERY_FILE)
+        self._names[qualified] = "TABLE"
+        return table
+
     def _qualified(self, layer: str, name: str) -> str:
         database = f"`{self.prefix}{layer}`"
         location = literal_sql(f"{self.root}/{layer}")
