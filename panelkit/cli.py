@@ -176,6 +176,12 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     revisions.revise_loaded(warehouse, read_declared(spark, args.source, REVISIONS_SCHEMA))
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Update and show the diversity of the revised counts, recomputing only what was corrected."""
+    diversity = revisions.update_diversity(_warehouse(spark, args), edition_years(args.last_year))
+    _print(diversity.orderBy("year", "sex"))
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Fold the merged batches into the revised counts, which makes them quicker to read."""
     revisions.compact(Warehouse(spark, args.destination).table(RAW, revisions.REVISED_COUNTS))
@@ -261,6 +267,7 @@ COMMANDS = {
     "check": (_check, ["source", "--last-year"]),
     "quarantine": (_quarantine, ["source", "destination", "--last-year", "--prefix"]),
     "merge": (_merge, ["source", "destination", "--fresh"]),
+    "refresh": (_refresh, ["destination", "--last-year", "--prefix"]),
     "compact": (_compact, ["destination"]),
     "stream": (_stream, ["job", "source", "table", "--every", "--last-year"]),
     "files": (_files, ["table"]),
