@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.sources.scratch import briefly_measured
@@ -96,3 +96,14 @@ def intermediate_tables() -> Iterator[Store]:
     """
     with ExitStack() as tables:
         yield lambda frame: tables.enter_context(briefly_measured(frame, NO_DICTIONARY))
+
+
+@contextmanager
+def tuned(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
+    """Change a setting until the block ends. Other threads see it, so it must affect only speed."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -12,7 +12,9 @@ fail try all the others. Only Spark's built-in functions are used.
 
 import math
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,7 @@ from panelkit.llm.frames import (
     broadcast_if_small,
     intermediate_tables,
     keyed,
+    tuned,
     with_findings,
 )
 from panelkit.sources.scratch import measured
@@ -31,7 +34,11 @@ from panelkit.sources.scratch import measured
 PLACE = [*DOC, "line_no"]
 
 # Words are counted in a table of fixed size. Sharing a slot costs speed, never a match.
-SLOTS = 1 << 18
+SLOT_BITS = 18
+SLOTS = 1 << SLOT_BITS
+
+# The size of the table in which generated code aggregates before it turns to a slower one.
+FAST_TABLE_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 # A token is the frequency class of a word's slot, followed by the first bits of its hash.
 CLASS_BITS = 8
@@ -40,8 +47,9 @@ CLASS_BITS = 8
 class Rarity(NamedTuple):
     """The order of the words, and two tokens that divide it.
 
-    ``classes`` is one array with the lowest token of each slot. From ``first_common`` on lie about
-    half of a line's tokens, and from ``first_crowded`` on those that could overload a task.
+    ``classes`` is one array with the class of each slot. From ``first_common`` on lie about
+    half of a line's tokens, and from ``first_crowded`` on those that could overload a task. The
+    empty word has the class of ``first_common``, so that it marks the divide in a sorted line.
     """
 
     classes: DataFrame
@@ -93,7 +101,7 @@ def later_matches(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         rarity = _count_words(texts, store)
         lines = store(_signatures(_lines(texts), rarity, least)).where("size > 0")
         copies, originals = _part_copies(lines, store)
-        entries = store(_screen(_prefix_entries(originals), rarity, least))
+        entries = _screen(_prefix_entries(originals), rarity, least, store)
         sets = store(_word_sets(texts, lines, entries, store))
 
         places = sets.select("line", F.struct(*PLACE).alias("place"))
@@ -107,11 +115,13 @@ def later_matches(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def _words(separators: str = "\t\r") -> Column:
-    """The words of ``text``, and empty strings. A regular expression would be much slower."""
+    """The words of ``text``, and at least one empty one. A regular expression would be slower."""
     text = F.col("text")
     for separator in separators:
         text = F.replace(text, F.lit(separator), F.lit(" "))
-    return F.split(text, " ")
+    # Looking for a character is much quicker than replacing it nowhere.
+    needed = reduce(or_, map(F.col("text").contains, separators))
+    return F.split(F.concat(F.when(needed, text).otherwise(F.col("text")), F.lit(" ")), " ")
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -130,36 +140,36 @@ def _count_words(texts: DataFrame, store: Store) -> Rarity:
     spark, low_bits = texts.sparkSession, 64 - CLASS_BITS
     words = texts.select(F.explode(_words("\n")).alias("word"))
     slots = words.groupBy(_slot(F.col("word")).alias("id"))
-    counts = store(slots.count().withColumn("class", F.expr("bigint(2 * log2(count))")))
-
-    every_slot = spark.range(SLOTS).join(counts, "id", "left")
-    packed = f"sort_array(collect_list(shiftleft(id, {CLASS_BITS}) + coalesce(class, 0)))"
-    unpacked = f"transform({packed}, own -> shiftleft(own, {low_bits})) AS classes"
-    classes = store(every_slot.selectExpr(unpacked))
+    with tuned(spark, FAST_TABLE_BITS, SLOT_BITS):
+        counts = store(slots.count().withColumn("class", F.expr("bigint(2 * log2(count))")))
 
     by_class = sorted(counts.groupBy("class").sum("count").collect())
     running = [0, *accumulate(n_words for _, n_words in by_class)]
     rarer = [own for (own, _), before in zip(by_class, running) if before <= 0.4 * running[-1]]
+    common = max(rarer, default=0)
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     crowded = int(2 * math.log2(max(running[-1] / (10 * n_tasks), 1000)))
-    return Rarity(classes, max(rarer, default=0) << low_bits, crowded << low_bits)
+
+    own_class = F.when(F.col("id") == _slot(F.lit("")), common).otherwise(F.zeroifnull("class"))
+    every_slot = spark.range(SLOTS).join(counts, "id", "left").withColumn("class", own_class)
+    packed = f"sort_array(collect_list(shiftleft(id, {CLASS_BITS}) + class))"
+    unpacked = f"transform({packed}, own -> tinyint(own % {1 << CLASS_BITS})) AS classes"
+    return Rarity(store(every_slot.selectExpr(unpacked)), common << low_bits, crowded << low_bits)
 
 
 def _with_tokens(lines: DataFrame, rarity: Rarity) -> DataFrame:
-    """Each line's place, and its distinct words as ``tokens``."""
+    """Each line's place, and its distinct words and the empty one as sorted ``tokens``."""
 
-    def token(word: Column, classes: Column) -> Column:
-        value = F.get(classes, _slot(word)).bitwiseOR(
-            F.shiftrightunsigned(F.xxhash64(word), CLASS_BITS)
-        )
+    def token(word: Column) -> Column:
+        lowest = F.shiftleft(F.get("classes", _slot(word)).cast("long"), 64 - CLASS_BITS)
+        value = lowest.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), CLASS_BITS))
         # Spark sorts an array much faster when it knows that no element is null.
         return F.coalesce(value, F.lit(0))
 
-    tokens = F.array_distinct(F.transform(_words(), lambda word: token(word, F.col("classes"))))
-    no_word = token(F.lit(""), rarity.classes.scalar())
+    tokens = F.sort_array(F.array_distinct(F.transform(_words(), token)))
     # A lambda cannot hold a subquery, but Spark moves one there from a column that is used once.
     classified = lines.withColumn("classes", rarity.classes.scalar())
-    return classified.select(*PLACE, F.array_remove(tokens, no_word).alias("tokens"))
+    return classified.select(*PLACE, tokens.alias("tokens"))
 
 
 def _spare(size: str) -> str:
@@ -180,25 +190,26 @@ def _signatures(lines: DataFrame, rarity: Rarity, least: Fraction) -> DataFrame:
     def parity(tokens: str) -> str:
         return f"aggregate({tokens}, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t & 63)))"
 
-    overlap, divide = _least_overlap("size", least), f"{rarity.first_common}L"
-    ordered = _with_tokens(lines, rarity).selectExpr(
-        *PLACE, f"sort_array(tokens || array({divide})) AS marked"
-    )
-    divided = ordered.selectExpr(
+    divide = f"{rarity.first_common}L | shiftrightunsigned(xxhash64(''), {CLASS_BITS})"
+    position = f"int(array_position(tokens, {divide}))"
+    divided = _with_tokens(lines, rarity).selectExpr(
         *PLACE,
-        "size(marked) - 1 AS size",
-        f"int(array_position(marked, {divide})) - 1 AS n_rare",
-        f"array_remove(marked, {divide}) AS tokens",
+        "tokens",
+        f"slice(tokens, 1, {position} - 1) AS rare",
+        f"slice(tokens, {position} + 1, size(tokens)) AS common",
     )
-    return divided.selectExpr(
+    sized = divided.withColumn("size", F.size("rare") + F.size("common"))
+    overlap = _least_overlap("size", least)
+    length = f"int(size - {overlap} + 1 + {_spare(overlap)})"
+    return sized.selectExpr(
         *PLACE,
         "size",
         "monotonically_increasing_id() AS line",
         "xxhash64(tokens) AS digest",
         "xxhash64(1, tokens) AS second_digest",
-        f"slice(tokens, 1, int(size - {overlap} + 1 + {_spare(overlap)})) AS prefix",
-        f"{parity('slice(tokens, 1, n_rare)')} AS rare_bits",
-        f"{parity('slice(tokens, n_rare + 1, size)')} AS common_bits",
+        f"slice(array_remove(slice(tokens, 1, {length} + 1), {divide}), 1, {length}) AS prefix",
+        f"{parity('rare')} AS rare_bits",
+        f"{parity('common')} AS common_bits",
     )
 
 
@@ -234,15 +245,39 @@ def _may_match(least: Fraction) -> Column:
     )
 
 
-def _screen(entries: DataFrame, rarity: Rarity, least: Fraction) -> DataFrame:
+def _screen(entries: DataFrame, rarity: Rarity, least: Fraction, store: Store) -> DataFrame:
     """The entries that may match any other. The search for a partner stops at the first one.
 
-    Spark cannot split both sides of a semi join, so entries of crowded tokens all pass unseen.
+    An entry late in its prefix can only match a shorter line, so two late ones never match. As they
+    hold the commonest tokens, only the early ones are searched. The few late entries that find a
+    partner then point out the early ones that have no other.
+
+    Spark cannot split both sides of a semi join, so an entry of a crowded token is keyed by its
+    line, where it finds itself and passes unseen. An entry may be returned twice.
     """
-    crowded = F.col("token") >= rarity.first_crowded
-    usual = entries.where(~crowded)
-    partnered = usual.alias("a").join(usual.alias("b"), _may_match(least), "left_semi")
-    return partnered.unionByName(entries.where(crowded))
+
+    def key(side: str = "") -> Column:
+        token = f"{side}token"
+        return F.expr(f"IF({token} < {rarity.first_crowded}L, {token}, ~{side}line)")
+
+    p, q = least.as_integer_ratio()
+    spare = _spare(_least_overlap("size", least))
+    crowded = f"token >= {rarity.first_crowded}L"
+    is_early = F.expr(f"(rest + {spare}) * {p + q}L >= size * {2 * p}L OR {crowded}")
+
+    # No partner differs in more words than the slack, which rules out most pairs in one step.
+    slack = F.expr(f"size * {q - p}L DIV {p} AS slack")
+    close = F.expr("bit_count(a.rare_bits ^ b.rare_bits) <= a.slack")
+    partners = (key("a.") == key("b.")) & close & (F.expr(f"a.{crowded}") | _may_match(least))
+    # Spark moves nothing past a generator, so both sides of the join share this one shuffle.
+    marks = F.inline(F.array(F.struct(is_early.alias("early"), slack)))
+    dealt = entries.repartition(key()).select("*", marks)
+    partnered = dealt.alias("a").join(dealt.where("early").alias("b"), partners, "left_semi")
+    found = store(partnered.select(entries.columns))
+
+    late = broadcast_if_small(found.where(~is_early)).alias("b")
+    sought = entries.where(is_early).alias("a").join(late, _may_match(least), "left_semi")
+    return found.union(store(sought))
 
 
 def _word_sets(texts: DataFrame, lines: DataFrame, entries: DataFrame, store: Store) -> DataFrame:

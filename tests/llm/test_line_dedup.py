@@ -66,3 +66,14 @@ def test_two_texts_under_one_id_keep_a_shared_line_once_and_no_python_runs(spark
 
 def test_no_documents_give_no_rows(spark):
     assert remove_similar_lines(frame(spark, [])).isEmpty()
+
+
+def test_a_line_matches_its_extension_by_rarer_words_whichever_comes_first(spark):
+    rng = random.Random(6)
+    lines = []
+    for size in (4, 8, 20, 60, 100, 400) * 2:
+        shared = words(rng, size)
+        pair = [" ".join(shared), " ".join(shared + words(rng, size // 4))]
+        # Repeats make the shared words common, so that the others fill the longer line's prefix.
+        lines += [*rng.sample(pair, 2), " ".join(shared * 30 + words(rng, size))]
+    assert assert_like_brute_force(spark, list(enumerate(lines)), Fraction(4, 5)) >= 6
