@@ -1,7 +1,8 @@
 """Reading WARC files as ranges of hashed records, without giving up at damage.
 
-A file is plain, or has one gzip member per record. Spark lists the files, and tasks stream them in
-blocks through pyarrow's file systems, so neither a file nor a record has to fit in memory.
+A file is plain, or has one gzip member per record. Spark lists the files and cuts them into splits,
+which tasks stream through pyarrow's file systems, so neither has a record to fit in memory nor a
+file to pass through one task.
 """
 
 import base64
@@ -16,16 +17,22 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelkit.llm.frames import intermediate_tables
 from panelkit.operators.groups import spread
 from panelkit.sources.filesystem import FileSystem, escape_glob
+from panelkit.sources.scratch import measured
 
 RECORDS = "file string, offset long, length long, digest binary, target_uri string, intact boolean"
 
+# A split is named by its first byte, and owns the records that start in it.
+SPLIT = ["file", "split"]
+SPLIT_BYTES = 1 << 27
+
 GZIP_START, PLAIN_START, BLANK_LINE = b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
 BLOCK_BYTES = 1 << 14
 HEADER_BYTES = 1 << 16
@@ -45,28 +52,72 @@ class Record(NamedTuple):
     intact: bool
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """One :class:`Record` per row for all ``*.warc`` and ``*.warc.gz`` under a folder.
 
     ``file`` is the path within the folder. Every byte lies in exactly one record: what cannot be
     read runs up to the next start of a record. An empty file or folder gives no rows.
+
+    The rows do not depend on ``split_bytes``. A split is read from the first bytes that look like a
+    record, and again if that was not where the one before it ended, as in an archived archive.
     """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be at least 1")
     root = FileSystem(spark, folder).qualified(folder).rstrip("/")
     listing = spark.read.load(
         escape_glob(root), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
     )
-    files = listing.select(F.substr("path", F.lit(len(root) + 2)).alias("file"))
-    schema = to_arrow_schema(StructType.fromDDL(RECORDS))
+    cuts = listing.where("length > 0").selectExpr(
+        f"substr(path, {len(root) + 2}) AS file",
+        "length",
+        f"explode(sequence(0L, length - 1, {split_bytes}L)) AS split",
+    )
+    splits = cuts.selectExpr(*SPLIT, f"least(split + {split_bytes}, length) AS stop")
+    guessed = splits.withColumn("start", F.expr("IF(split = 0, 0L, NULL)"))
+    records = measured(_scan_splits(guessed, root))
+    with intermediate_tables() as store:
+        first_reading = records
+        while not (wrong := store(_misread(splits, records))).isEmpty():
+            right = records.join(wrong, SPLIT, "left_anti")
+            records = store(right.unionByName(_scan_splits(wrong, root)))
+        result = records.select("file", *Record._fields)
+        return result if records is first_reading else measured(result)
+
+
+def _scan_splits(splits: DataFrame, root: str) -> DataFrame:
+    """The records of each split from its ``start`` on. A null start is searched for."""
+    schema = StructType.fromDDL(f"split long, {RECORDS}")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for listed in (row for batch in batches for row in batch.to_pylist()):
-            storage, path = open_storage(f"{root}/{listed['file']}")
+        for own in (row for batch in batches for row in batch.to_pylist()):
+            storage, path = open_storage(f"{root}/{own['file']}")
             with io.BufferedReader(storage.open_input_file(path), BUFFER_BYTES) as stream:
-                records = scan_records(stream, compressed=path.endswith(".gz"))
-                while rows := [listed | record._asdict() for record in islice(records, 1000)]:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
+                compressed, start, stop = path.endswith(".gz"), own["start"], own["stop"]
+                if stream.seek(0, io.SEEK_END) < stop:
+                    raise OSError(f"{path} has shrunk since it was listed")
+                if start is None:
+                    start = _next_start(stream, own["split"], stop, compressed)
+                records = scan_records(stream, compressed, start, stop)
+                while rows := [own | record._asdict() for record in islice(records, 1000)]:
+                    yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
+
+    return spread(splits, SPLIT).mapInArrow(scan, schema)
 
-    return spread(files, ["file"]).mapInArrow(scan, RECORDS)
+
+def _misread(splits: DataFrame, records: DataFrame) -> DataFrame:
+    """The splits whose records do not go on from the ``start`` that earlier splits have reached.
+
+    The first of these in a file gets its true start, so reading them again always makes progress.
+    """
+    spans = records.groupBy(*SPLIT).agg(
+        F.expr("min(offset) AS first"), F.expr("max(offset + length) AS reached")
+    )
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.zeroifnull(F.max("reached").over(earlier))
+    chained = splits.join(spans, SPLIT, "left").withColumn("start", start)
+    expected = "IF(start < stop, start, NULL)"
+    wrong = chained.where(f"start >= split AND NOT first <=> {expected}")
+    return wrong.select(*splits.columns, "start")
 
 
 def open_storage(path: str) -> tuple[fs.FileSystem, str]:
@@ -75,10 +126,12 @@ def open_storage(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
-def scan_records(stream: BinaryIO, compressed: bool) -> Iterator[Record]:
-    """The records of one file, in order."""
-    offset, size = 0, stream.seek(0, io.SEEK_END)
-    while offset < size:
+def scan_records(
+    stream: BinaryIO, compressed: bool, start: int = 0, stop: int | None = None
+) -> Iterator[Record]:
+    """The records of one file in order, from the one at ``start`` to the last before ``stop``."""
+    offset, size = start, stream.seek(0, io.SEEK_END)
+    while offset < (size if stop is None else min(stop, size)):
         header, end, intact = (_gzip_record if compressed else _plain_record)(stream, offset, size)
         end = end or _next_start(stream, offset + 1, size, compressed)
         digest = _digest(stream, offset, end, "sha256")

@@ -69,6 +69,26 @@ def test_an_audit_locates_each_kind_of_damage(spark, tmp_path):
     }
 
 
+def test_splits_give_the_records_of_one_pass_even_inside_an_archived_archive(spark, tmp_path):
+    files = {}
+    for name, compressed in (("a.warc", False), ("a.warc.gz", True)):
+        stored = [record(i, size, compressed) for i, size in enumerate([0, 900, 9000, 50, 700] * 3)]
+        inner = b"".join(record(i, 300, compressed) for i in range(20, 32))
+        outer = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(inner), inner)
+        stored[4] = gzip.compress(outer, 0, mtime=0) if compressed else outer
+        stored[7] = flipped(stored[7], 0)
+        files[name] = stored
+    expected = [
+        (name, *found)
+        for name, stored in files.items()
+        for found in scan_records(io.BytesIO(b"".join(stored)), name.endswith(".gz"))
+    ]
+    assert len(expected) == 30
+    for split_bytes in (len(files["a.warc"][0]), 2500):
+        found = read_records(spark, write(tmp_path, files), split_bytes)
+        assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_nothing_below_equal_roots_is_looked_at(spark, tmp_path):
     records = read_records(spark, write(tmp_path, {"a.warc": [record(1, 9, False)]}))
     tree = merkle_tree(records)
