@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -63,6 +64,16 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return copy
 
 
+def under_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows, to be computed in a copy of their session :func:`with_settings`."""
+    name = f"frame_{uuid4().hex}"
+    frame.createTempView(name)
+    try:
+        return with_settings(frame.sparkSession, settings).table(name)
+    finally:
+        frame.sparkSession.catalog.dropTempView(name)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a short report into a DataFrame that can be read without starting Python workers."""
     struct = StructType.fromDDL(schema)

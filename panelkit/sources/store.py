@@ -23,11 +23,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelkit.session import under_settings
 from panelkit.sources.filesystem import FileSystem, escape_glob
 from panelkit.sources.folders import EVERY_FILE
+from panelkit.sources.lineage import SOURCE_SHA256
 
 VERSION_NAME = re.compile("v[0-9]+-[0-9a-f]{32}")
 
+# By default a task sorts all its rows by folder before it writes any. Here it keeps a file open
+# in each folder instead, and the lineage columns take their cheapest form, in any session.
+STREAMED_WRITE = {
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    f"parquet.column.statistics.enabled#{SOURCE_SHA256}": "false",
+}
+
 
 class VersionedFolder:
     """A set of named parts, each a file or a folder, that changes in atomic steps."""
@@ -168,7 +178,7 @@ class StoredTable(VersionedFolder):
             if apart is None:
                 rows.write.parquet(folder)
             else:
-                rows.withColumn("_apart", apart).write.partitionBy("_apart").parquet(folder)
+                _write_split(rows, "_apart", apart, folder)
             if expected_rows is not None:
                 if (n_rows := self._read(rows.schema, [folder]).count()) != expected_rows:
                     raise OSError(f"{n_rows} rows were written instead of {expected_rows}")
@@ -183,7 +193,7 @@ class StoredTable(VersionedFolder):
         """
         label = F.when(F.isnull(mark), self.WHOLE).otherwise("diverted")
         with self.publish(schema=rows.drop(mark).schema.jsonValue()) as draft:
-            rows.withColumn("part", label).write.partitionBy("part").parquet(draft)
+            _write_split(rows, "part", label, draft)
             diverted = f"{draft}/{_part('diverted')}"
             for folder in (f"{draft}/{_part(self.WHOLE)}", diverted):
                 self.files.create_folder(folder)
@@ -197,7 +207,7 @@ class StoredTable(VersionedFolder):
         replaced = set(self.parts() if only is None else map(_part, only))
         schema = rows.schema.jsonValue()
         with self.publish(lambda part: part not in replaced, schema=schema, **notes) as draft:
-            rows.withColumn("part", label).write.partitionBy("part").parquet(draft)
+            _write_split(rows, "part", label, draft)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows`` as one part. Repeating a label replaces its part, so retries are safe."""
@@ -210,3 +220,8 @@ class StoredTable(VersionedFolder):
 
 def _part(label: str) -> str:
     return f"part={label}"
+
+
+def _write_split(rows: DataFrame, name: str, value: Column, folder: str) -> None:
+    labelled = under_settings(rows.withColumn(name, value), STREAMED_WRITE)
+    labelled.write.partitionBy(name).parquet(folder)
