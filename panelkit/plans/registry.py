@@ -31,10 +31,14 @@ def repaired(registry: DataFrame, years: Span = YEARS) -> DataFrame:
     the commune's usual ratio, or else from the nearest years that have one.
     """
     commune = Window.partitionBy("commune_id")
+    timeline = commune.orderBy("annee")
 
     def nearest(column: str) -> list[Column]:
-        orders = (commune.orderBy("annee"), commune.orderBy(F.desc("annee")))
-        return [F.last(column, ignorenulls=True).over(order) for order in orders]
+        # Looking ahead in the same order spares a sort in reverse, and another one back.
+        known = F.last(column, ignorenulls=True)
+        later = F.expr(f"lead({column}) IGNORE NULLS").over(timeline)
+        same_year = known.over(timeline.rangeBetween(Window.currentRow, Window.currentRow))
+        return [known.over(timeline), F.coalesce(same_year, later)]
 
     def filled(own: str, other: str) -> Column:
         both = F.isnotnull(own) & F.isnotnull(other)

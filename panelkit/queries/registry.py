@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelkit.edition import DEPARTMENT, LAST_YEAR, LEVELS, NATION, REGION, edition_years
 from panelkit.plans import balancing, breaks, registry
 from panelkit.plans.staging import at_level, stage, usable
-from panelkit.queries.inputs import NATIONAL_SQL, ZONED_SQL, national_counts, usable_counts
+from panelkit.queries.inputs import NATIONAL_SQL, ZONED_SQL, national_counts, sized, usable_counts
 from panelkit.sources.tables import read_table
 
 _COMMUNES = """
@@ -89,6 +89,7 @@ def detect_series_breaks(
     spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """The years in which a zone's perimeter or completeness changes."""
+    spark = sized(spark, data_dir, "name_counts", "birth_totals")
     counts = usable_counts(spark, data_dir, last_year, *LEVELS)
     return breaks.series_breaks(counts, _registry(spark, data_dir), edition_years(last_year))
 
@@ -97,6 +98,7 @@ def detect_archive_breaks(
     spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """The years in which a zone of the archive file changes its perimeter or completeness."""
+    spark = sized(spark, data_dir, "archive_counts", "archive_totals")
     years = edition_years(last_year)
     counts = usable(at_level(stage(read_table(spark, data_dir, "archive_counts")), *LEVELS), years)
     return breaks.series_breaks(counts, read_table(spark, data_dir, "archive_totals"), years)

@@ -1,12 +1,18 @@
 """What a task holds, and what is shuffled, stays small as the counts grow."""
 
+from pathlib import Path
 from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from panelkit.plans.ingest import ingest
-from tests.tables import clean_edition, write_parquet
+from panelkit.plans.registry import repaired
+from panelkit.queries.registry import detect_series_breaks
+from panelkit.session import local_frame
+from panelkit.sources import sizing
+from panelkit.sources.tables import REGISTRY_SCHEMA, table_path
+from tests.tables import clean_edition, write_data_folder, write_parquet
 
 
 class Write(NamedTuple):
@@ -33,6 +39,19 @@ def writes(monkeypatch, capsys, setting):
     return seen
 
 
+@pytest.fixture
+def large_dir(tmp_path, monkeypatch, setting):
+    """Editions of 45 rows that are worth three tasks, in a session that would use one."""
+    monkeypatch.setattr(sizing, "TASK_ROWS", 20)
+    setting("spark.sql.shuffle.partitions", "1")
+    editions = dict.fromkeys(["name_counts", "name_counts_prior"], clean_edition())
+    return write_data_folder(tmp_path / "data", editions)
+
+
+def shuffle_partitions(frame):
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_load_streams_into_both_folders_and_leaves_the_session_alone(
     spark, warehouse, tmp_path, writes
 ):
@@ -40,3 +59,43 @@ def test_a_load_streams_into_both_folders_and_leaves_the_session_alone(
     assert [write.open_files >= 2 for write in writes] == [True]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
     assert not spark.catalog.listTables(pattern="frame_*")
+
+
+@pytest.mark.parametrize("n_files", [4, 40])
+def test_a_larger_table_gets_more_tasks_and_not_larger_ones(
+    spark, tmp_path, monkeypatch, setting, n_files
+):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 100)
+    setting("spark.sql.shuffle.partitions", "1")
+    path = table_path(str(tmp_path), "name_counts")
+    for number in range(n_files):
+        write_parquet(Path(path, f"{number}.parquet"), clean_edition())
+    rows = sizing.sized_for(spark, path).read.parquet(path)
+    tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(n_rows for _, n_rows in tasks.collect()) <= 100
+    assert 100 * shuffle_partitions(rows) >= rows.count() == 45 * n_files
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_the_registry_is_repaired_in_both_directions_with_one_sort(spark, capsys):
+    rows = [
+        (1, None, 1950, None, None),
+        (1, "01", 1951, 10, 20),
+        (1, None, 1952, None, None),
+        (1, "02", 1953, 30, 60),
+        (1, "02", 1954, None, 8),
+    ]
+    filled = repaired(local_frame(spark, rows, REGISTRY_SCHEMA))
+    filled.explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+    assert sorted(filled.collect()) == [
+        (1, "01", 1950, 10, 20),
+        (1, "01", 1951, 10, 20),
+        (1, "01", 1952, 20, 40),
+        (1, "02", 1953, 30, 60),
+        (1, "02", 1954, 4, 8),
+    ]
+
+
+def test_breaks_are_sought_in_as_many_tasks_as_the_rows_need(spark, large_dir):
+    assert shuffle_partitions(detect_series_breaks(spark, large_dir)) == 3
