@@ -12,6 +12,7 @@ from panelkit.queries.inputs import (
     published_counts,
     published_sql,
     raw_counts,
+    sized,
     staged_sql,
 )
 from panelkit.queries.models import diversity_sql
@@ -44,6 +45,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edition_cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell that the current edition adds, removes or changes."""
+    spark = sized(spark, data_dir, "name_counts_prior", "name_counts")
     prior = read_table(spark, data_dir, "name_counts_prior")
     changes = diff_totals(prior, raw_counts(spark, data_dir), CELL_COLUMNS, "valeur")
     return changes.withColumnsRenamed(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from panelkit.plans.ingest import ingest
 from panelkit.plans.registry import repaired
 from panelkit.queries.registry import detect_series_breaks
+from panelkit.queries.revisions import edition_cell_diff
 from panelkit.session import local_frame
 from panelkit.sources import sizing
 from panelkit.sources.tables import REGISTRY_SCHEMA, table_path
@@ -99,3 +100,8 @@ def test_the_registry_is_repaired_in_both_directions_with_one_sort(spark, capsys
 
 def test_breaks_are_sought_in_as_many_tasks_as_the_rows_need(spark, large_dir):
     assert shuffle_partitions(detect_series_breaks(spark, large_dir)) == 3
+
+
+def test_editions_are_compared_in_as_many_tasks_as_the_rows_need(spark, large_dir):
+    changes = edition_cell_diff(spark, large_dir)
+    assert shuffle_partitions(changes) == 3 and changes.isEmpty()
