@@ -9,6 +9,7 @@ from panelkit.queries.inputs import (
     ZONED_SQL,
     national_counts,
     published_counts,
+    sized,
     usable_counts,
     zone_counts,
 )
@@ -22,6 +23,7 @@ _METRICS = " UNION ALL ".join(
 
 def zone_diversity(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """The diversity indices of every zone of every level, per year and sex."""
+    spark = sized(spark, data_dir, "name_counts")
     return diversity.zone_diversity(zone_counts(spark, data_dir, last_year))
 
 
@@ -30,6 +32,7 @@ ZONE_DIVERSITY_SQL = diversity_sql(ZONED_SQL, "level, zone, year, sex")
 
 def top_names_per_zone(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """The ten most given names of every zone, year and sex."""
+    spark = sized(spark, data_dir, "name_counts")
     return diversity.top_names(zone_counts(spark, data_dir, last_year))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from panelkit.plans.ingest import ingest
 from panelkit.plans.registry import repaired
+from panelkit.queries.diversity import top_names_per_zone, zone_diversity
 from panelkit.queries.registry import detect_series_breaks
 from panelkit.queries.revisions import edition_cell_diff
 from panelkit.session import local_frame
@@ -105,3 +106,8 @@ def test_breaks_are_sought_in_as_many_tasks_as_the_rows_need(spark, large_dir):
 def test_editions_are_compared_in_as_many_tasks_as_the_rows_need(spark, large_dir):
     changes = edition_cell_diff(spark, large_dir)
     assert shuffle_partitions(changes) == 3 and changes.isEmpty()
+
+
+@pytest.mark.parametrize("query", [zone_diversity, top_names_per_zone])
+def test_names_are_totalled_in_as_many_tasks_as_the_rows_need(spark, large_dir, query):
+    assert shuffle_partitions(query(spark, large_dir)) == 3
