@@ -73,6 +73,7 @@ WHERE old.n IS DISTINCT FROM new.n OR old.births IS DISTINCT FROM new.births
 
 def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored counts after the feed of corrections has been merged into them."""
+    spark = sized(spark, data_dir, "name_counts", "count_revisions")
     raw, feed = raw_counts(spark, data_dir), _feed(spark, data_dir)
     return revisions.revise(Warehouse.scratch(spark), raw, feed)
 

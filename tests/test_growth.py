@@ -1,20 +1,24 @@
 """What a task holds, and what is shuffled, stays small as the counts grow."""
 
+from collections import Counter
 from pathlib import Path
 from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from panelkit.operators.screening import split_by_keys
 from panelkit.plans.ingest import ingest
 from panelkit.plans.registry import repaired
+from panelkit.plans.revisions import revise
 from panelkit.queries.diversity import top_names_per_zone, zone_diversity
 from panelkit.queries.registry import detect_series_breaks
 from panelkit.queries.revisions import edition_cell_diff
 from panelkit.session import local_frame
 from panelkit.sources import sizing
-from panelkit.sources.tables import REGISTRY_SCHEMA, table_path
-from tests.tables import clean_edition, write_data_folder, write_parquet
+from panelkit.sources.tables import COUNTS_SCHEMA, REGISTRY_SCHEMA, REVISIONS_SCHEMA, table_path
+from tests.compare import bag
+from tests.tables import clean_edition, revision, write_data_folder, write_parquet
 
 
 class Write(NamedTuple):
@@ -111,3 +115,21 @@ def test_editions_are_compared_in_as_many_tasks_as_the_rows_need(spark, large_di
 @pytest.mark.parametrize("query", [zone_diversity, top_names_per_zone])
 def test_names_are_totalled_in_as_many_tasks_as_the_rows_need(spark, large_dir, query):
     assert shuffle_partitions(query(spark, large_dir)) == 3
+
+
+@pytest.mark.parametrize(("max_words", "most_suspects"), [(1000, 1500), (1, 20_000)])
+def test_a_screen_loses_no_row_and_no_match_however_full_it_is(spark, max_words, most_suspects):
+    rows = spark.range(20_000).selectExpr("id", "string(nullif(id, 0)) AS key")
+    absent, suspects = split_by_keys(rows, rows.where("id % 20 = 0"), ["key"], max_words)
+    assert bag(absent) + bag(suspects) == bag(rows)
+    assert absent.where("id % 20 = 0").isEmpty() and suspects.count() <= most_suspects
+
+
+def test_unrevised_rows_are_not_shuffled_when_the_feed_is_large(spark, warehouse, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    withdrawn, *others = clean_edition()
+    feed = local_frame(spark, [revision(1, 0, "delete", withdrawn[:5], None)], REVISIONS_SCHEMA)
+    merged = revise(warehouse, local_frame(spark, clean_edition(), COUNTS_SCHEMA), feed)
+    merged.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert bag(merged.drop("revision_id")) == Counter(others)
