@@ -7,7 +7,7 @@ from panelkit.operators.groups import union_all
 from panelkit.plans.ingest import ingest
 from panelkit.plans.quarantine import QUARANTINED_COUNTS, quarantine
 from panelkit.plans.staging import publish_staging
-from panelkit.queries.inputs import CELL_SQL, YEAR_SQL, raw_counts
+from panelkit.queries.inputs import CELL_SQL, YEAR_SQL, raw_counts, sized
 from panelkit.sources.lineage import LINEAGE_COLUMNS, file_inventory
 from panelkit.sources.schema import describe_columns, read_delivery
 from panelkit.sources.tables import COUNT_COLUMNS, table_path
@@ -49,6 +49,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the current edition that are set aside, each with the first rule it breaks."""
+    spark = sized(spark, data_dir, "name_counts")
     warehouse = Warehouse.scratch(spark)
     quarantine(raw_counts(spark, data_dir), warehouse)
     return warehouse.table(RAW, QUARANTINED_COUNTS).read()

@@ -7,8 +7,10 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from panelkit.operators.checks import possible_repeats
 from panelkit.operators.screening import split_by_keys
 from panelkit.plans.ingest import ingest
+from panelkit.plans.quarantine import ACCEPTED_COUNTS, quarantine
 from panelkit.plans.registry import repaired
 from panelkit.plans.revisions import revise
 from panelkit.queries.diversity import top_names_per_zone, zone_diversity
@@ -17,6 +19,7 @@ from panelkit.queries.revisions import edition_cell_diff
 from panelkit.session import local_frame
 from panelkit.sources import sizing
 from panelkit.sources.tables import COUNTS_SCHEMA, REGISTRY_SCHEMA, REVISIONS_SCHEMA, table_path
+from panelkit.sources.warehouse import RAW
 from tests.compare import bag
 from tests.tables import clean_edition, revision, write_data_folder, write_parquet
 
@@ -133,3 +136,23 @@ def test_unrevised_rows_are_not_shuffled_when_the_feed_is_large(spark, warehouse
     merged.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
     assert bag(merged.drop("revision_id")) == Counter(others)
+
+
+def test_one_repeat_does_not_make_its_whole_series_suspect(spark):
+    rows = local_frame(spark, [("a", t) for t in [*range(64), 7]], "key string, t int")
+    assert bag(possible_repeats(rows, ["key"], "t")) == {("a", 7): 2}
+
+
+def test_the_quarantine_reads_its_source_twice_and_accepts_cleared_suspects(spark, warehouse):
+    rows = [("2", "ANA", str(year), "FRANCE", "F", 5, 1) for year in (1950, 1950, 1950, 1951, 2000)]
+    rows.append(("2", "ANA", "2000", "FRANCE", "F", 3, 1))
+    raw, n_read = local_frame(spark, rows, COUNTS_SCHEMA), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    assert quarantine(raw.mapInArrow(counting, raw.schema), warehouse) == {"births": 1, "repeat": 3}
+    assert bag(warehouse.table(RAW, ACCEPTED_COUNTS).read()) == Counter(rows[3:5])
+    assert n_read.value == 2 * len(rows)
