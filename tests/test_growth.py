@@ -13,6 +13,7 @@ from panelkit.plans.ingest import ingest
 from panelkit.plans.quarantine import ACCEPTED_COUNTS, quarantine
 from panelkit.plans.registry import repaired
 from panelkit.plans.revisions import revise
+from panelkit.queries.builds import publish_corrected_edition
 from panelkit.queries.diversity import top_names_per_zone, zone_diversity
 from panelkit.queries.registry import detect_series_breaks
 from panelkit.queries.revisions import edition_cell_diff
@@ -156,3 +157,13 @@ def test_the_quarantine_reads_its_source_twice_and_accepts_cleared_suspects(spar
     assert quarantine(raw.mapInArrow(counting, raw.schema), warehouse) == {"births": 1, "repeat": 3}
     assert bag(warehouse.table(RAW, ACCEPTED_COUNTS).read()) == Counter(rows[3:5])
     assert n_read.value == 2 * len(rows)
+
+
+def test_a_corrected_edition_reaches_its_tables_without_a_sort_or_a_shuffle(
+    spark, large_dir, writes, setting
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert publish_corrected_edition(spark, large_dir).count() == 3 * 6
+    whole = [w for w in writes if "/accepted_counts/" in w.path and "/part=" not in w.path]
+    assert [write.shuffle_partitions for write in whole] == [3, 3, 3]
+    assert all(write.open_files >= 2 and "hashpartitioning" not in write.plan for write in whole)
