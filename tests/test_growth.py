@@ -13,7 +13,7 @@ from panelkit.plans.ingest import ingest
 from panelkit.plans.quarantine import ACCEPTED_COUNTS, quarantine
 from panelkit.plans.registry import repaired
 from panelkit.plans.revisions import revise
-from panelkit.queries.builds import publish_corrected_edition
+from panelkit.queries.builds import publish_corrected_edition, publish_edition_end_to_end
 from panelkit.queries.diversity import top_names_per_zone, zone_diversity
 from panelkit.queries.registry import detect_series_breaks
 from panelkit.queries.revisions import edition_cell_diff
@@ -167,3 +167,10 @@ def test_a_corrected_edition_reaches_its_tables_without_a_sort_or_a_shuffle(
     whole = [w for w in writes if "/accepted_counts/" in w.path and "/part=" not in w.path]
     assert [write.shuffle_partitions for write in whole] == [3, 3, 3]
     assert all(write.open_files >= 2 and "hashpartitioning" not in write.plan for write in whole)
+
+
+def test_editions_are_published_in_as_many_tasks_as_the_rows_need(spark, large_dir, writes):
+    runs = publish_edition_end_to_end(spark, large_dir).collect()
+    assert [run.raw_rows for run in runs] == [45, 45]
+    loads = [write for write in writes if "/name_counts/" in write.path]
+    assert [(load.open_files >= 2, load.shuffle_partitions) for load in loads] == [(True, 3)] * 2
