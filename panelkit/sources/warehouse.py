@@ -119,9 +119,11 @@ class Warehouse:
         )
 
     def _create_table(self, qualified: str, location: str, schema: StructType) -> DataFrame:
-        table = self.spark.catalog.createTable(qualified, location, "parquet", schema, **EVERY_FILE)
+        self.spark.catalog.createTable(qualified, location, "parquet", schema, **EVERY_FILE)
         self._names[qualified] = "TABLE"
-        return table
+        # This session may still remember an earlier table of that name which another one dropped.
+        self.spark.catalog.refreshTable(qualified)
+        return self.spark.table(qualified)
 
     def _qualified(self, layer: str, name: str) -> str:
         database = f"`{self.prefix}{layer}`"

@@ -17,7 +17,7 @@ from panelkit.queries.builds import publish_corrected_edition, publish_edition_e
 from panelkit.queries.diversity import top_names_per_zone, zone_diversity
 from panelkit.queries.registry import detect_series_breaks
 from panelkit.queries.revisions import edition_cell_diff
-from panelkit.session import local_frame
+from panelkit.session import local_frame, with_settings
 from panelkit.sources import sizing
 from panelkit.sources.tables import COUNTS_SCHEMA, REGISTRY_SCHEMA, REVISIONS_SCHEMA, table_path
 from panelkit.sources.warehouse import RAW
@@ -174,3 +174,10 @@ def test_editions_are_published_in_as_many_tasks_as_the_rows_need(spark, large_d
     assert [run.raw_rows for run in runs] == [45, 45]
     loads = [write for write in writes if "/name_counts/" in write.path]
     assert [(load.open_files >= 2, load.shuffle_partitions) for load in loads] == [(True, 3)] * 2
+
+
+def test_a_name_dropped_in_a_copied_session_is_reused_for_new_files(spark, warehouse, tmp_path):
+    for size in (45, 3):
+        source = write_parquet(tmp_path / f"{size}.parquet", clean_edition()[:size])
+        assert spark.table(warehouse.link(RAW, "linked", source)).count() == size
+        with_settings(spark, {}).sql(f"DROP TABLE {warehouse.prefix}raw.linked_files")
