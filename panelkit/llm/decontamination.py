@@ -18,6 +18,7 @@ from panelkit.llm.frames import (
     broadcast_if_small,
     intermediate_tables,
     keyed,
+    small_batches,
     valid_text,
     with_findings,
 )
@@ -83,7 +84,7 @@ def benchmark_matches(
         return np.flatnonzero(whole | (windows.width == window))
 
     items = benchmark.selectExpr("bigint(item_id)", "xxhash64(text)", "text").toDF(*ITEM, "text")
-    with intermediate_tables() as store:
+    with small_batches(docs.sparkSession), intermediate_tables() as store:
         possible = range(MIN_ITEM_TOKENS, window + 1)
         theirs = store(_windows(items.distinct(), ITEM, possible, full_or_whole))
         widths = [row[0] for row in theirs.select(F.size("slots")).distinct().collect()]

@@ -19,6 +19,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 # Intermediate tables are mostly hashes, for which building a dictionary is wasted work.
 NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
 
+# Python gets about this many bytes of rows at once, or one row if that is longer.
+BATCH_BYTES = 1 << 21
+
 
 def doc_key() -> list[Column]:
     """The values of :data:`DOC`, from ``doc_id`` and ``text``."""
@@ -107,3 +110,14 @@ def tuned(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(setting, before)
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs that run within the block pass rows to Python :data:`BATCH_BYTES` at a time.
+
+    Spark's own batches reach 64 MB. Each task holds several copies of one outside the heap, and
+    the executor and its Python workers keep much of that memory through the jobs that follow.
+    """
+    with tuned(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+        yield

@@ -25,6 +25,7 @@ from panelkit.llm.frames import (
     doc_key,
     intermediate_tables,
     keyed,
+    small_batches,
     unused_name,
     with_findings,
 )
@@ -84,7 +85,7 @@ def redundant_documents(
     if not 0 < threshold <= 1 or min(shingle_words, n_bands, band_rows, block_load) < 1:
         raise ValueError("threshold must be above 0 and at most 1, and all sizes at least 1")
     least = Fraction(threshold).limit_denominator(1_000_000)
-    with intermediate_tables() as store:
+    with small_batches(docs.sparkSession), intermediate_tables() as store:
         doc = F.struct(*(value.alias(name) for name, value in zip(DOC, doc_key())), "doc_id")
         sketch = _sketch(shingle_words, n_bands, band_rows).alias("sketch")
         sketches = store(docs.select(doc.alias("doc"), sketch).select("doc", "sketch.*"))

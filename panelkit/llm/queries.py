@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.decontamination import mark_contaminated
+from panelkit.llm.frames import small_batches
 from panelkit.llm.licences import fit_licence_model, scan_licences
 from panelkit.llm.line_dedup import remove_similar_lines
 from panelkit.llm.near_dedup import mark_near_duplicates
@@ -132,9 +133,10 @@ def sequence_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = decompose(docs, os.path.join(folder, TOKENIZER), END_ID, MAX_SEQUENCE)
-    return bucket_sequences(
-        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
-    )
+    with small_batches(docs.sparkSession):
+        return bucket_sequences(
+            pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+        )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

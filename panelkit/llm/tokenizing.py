@@ -81,6 +81,8 @@ class Encoder:
         return np.delete(ids, markers), np.append(0, markers - np.arange(len(markers)))
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
+        # A batch of several texts would be spread over a thread per core of the machine, in every
+        # task, and a worker never gets back the memory of those threads.
+        encode = self._tokenizer.encode_batch_fast
+        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(ids), "<u4"), bounds_of(list(map(len, ids)))

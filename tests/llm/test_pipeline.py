@@ -4,8 +4,10 @@ import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from panelkit.llm import decontamination, packing, quality, words
 from panelkit.llm.queries import read_corpus_table
 from panelkit.sources.scratch import measured
 from tests.llm.corpus import frame, odd_docs, prose
@@ -40,6 +42,32 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, sampl
     assert pieces.where("start = 0").count() == len(rows)
 
 
+@pytest.mark.parametrize("name", ["quality_rules", "near_dedup", "decontamination", "packing"])
+def test_a_stage_passes_all_its_text_to_python_in_small_batches(
+    spark, sample_dir, monkeypatch, name
+):
+    n_bytes, n_large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    chunks = words.chunks
+
+    def counting(texts, *size):
+        n_bytes.add(texts.nbytes)
+        n_large.add(int(texts.nbytes > 3 << 20))
+        return chunks(texts, *size)
+
+    for module in (words, quality, decontamination, packing):
+        monkeypatch.setattr(module, "chunks", counting)
+    rng = random.Random(17)
+    texts = [prose(rng, 40, 50) for _ in range(400)]
+    batch_setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(batch_setting)
+
+    stage = dict(corpus_pipeline.STAGES)[name]
+    stage(spark, frame(spark, enumerate(texts)).coalesce(1), sample_dir).count()
+    assert n_bytes.value >= sum(map(len, texts)) > 4 << 20
+    assert n_large.value == 0
+    assert spark.conf.get(batch_setting) == before
+
+
 def test_empty_tables_give_no_sequences(spark, sample_dir, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         schema = pq.read_schema(Path(sample_dir, f"{table}.parquet"))
