@@ -9,10 +9,12 @@ from pyspark.sql import DataFrameWriter
 
 from panelkit.operators.checks import possible_repeats
 from panelkit.operators.screening import split_by_keys
+from panelkit.plans import build
 from panelkit.plans.ingest import ingest
 from panelkit.plans.quarantine import ACCEPTED_COUNTS, quarantine
 from panelkit.plans.registry import repaired
 from panelkit.plans.revisions import revise
+from panelkit.plans.staging import stage
 from panelkit.queries.builds import publish_corrected_edition, publish_edition_end_to_end
 from panelkit.queries.diversity import top_names_per_zone, zone_diversity
 from panelkit.queries.registry import detect_series_breaks
@@ -159,6 +161,40 @@ def test_the_quarantine_reads_its_source_twice_and_accepts_cleared_suspects(spar
     assert n_read.value == 2 * len(rows)
 
 
+def test_a_build_finds_and_counts_repeats_in_two_scans(spark, warehouse, monkeypatch):
+    rows = clean_edition() + clean_edition()[:1]
+    staged = stage(local_frame(spark, rows, COUNTS_SCHEMA))
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    watched = staged.mapInArrow(counting, staged.schema)
+    monkeypatch.setattr(build, "publish_staging", lambda *_: watched)
+    with pytest.raises(build.ChecksFailedError, match="checks: stage_counts.check_grain$"):
+        build.build(warehouse, "unused", 1902)
+    assert n_read.value == 2 * len(rows)
+
+
+@pytest.mark.parametrize("n_rows", [0, 5000])
+def test_written_rows_are_counted_in_the_footers_alone(
+    spark, warehouse, monkeypatch, capsys, setting, n_rows
+):
+    setting("spark.sql.files.maxPartitionBytes", "1k")
+    rows = spark.range(n_rows)
+    count = type(rows).count
+
+    def explaining(frame):
+        frame.groupBy().count().explain()
+        return count(frame)
+
+    monkeypatch.setattr(type(rows), "count", explaining)
+    warehouse.table(RAW, "numbers").replace(rows, apart=rows.id < 9, expected_rows=n_rows)
+    assert "PushedAggregation: [COUNT(*)]" in capsys.readouterr().out
+
+
 def test_a_corrected_edition_reaches_its_tables_without_a_sort_or_a_shuffle(
     spark, large_dir, writes, setting
 ):

@@ -12,7 +12,7 @@ from panelkit.functions.periods import Span
 from panelkit.operators.suite import run_checks
 from panelkit.plans import invariants, marts
 from panelkit.plans.quality import CHECKS, Models, quality_report
-from panelkit.plans.staging import published, stage
+from panelkit.plans.staging import CELL, published, stage
 from panelkit.session import local_frame
 from panelkit.sources.scratch import checkpointed
 from panelkit.sources.tables import COUNTS_SCHEMA
@@ -98,6 +98,31 @@ def test_a_late_zone_must_start_in_exactly_its_year(spark):
     )
 
 
+# Made up for this test: repeats with null keys, with other counts and of a catch-all name.
+ODD_CELLS = [
+    *[("2", None, "1900", "REG", "11", 5, 1)] * 2,
+    *[("2", "_RARES", "1900", "REG", "11", 7, 1)] * 3,
+    *[(None, "ANA", "XXXX", None, None, births, None) for births in (None, -5)],
+    *[("1", "", year, "REG", "11", 5, 1) for year in ("1900", " 1900", "+1900", "1901")],
+    *[("1", "LUC", year, "REG", "11", 5, 1) for year in ("0", None)],
+    ("1", None, "1901", "REG", "11", 5, 1),
+]
+
+
+@pytest.mark.parametrize("max_share", [0, 1])
+@pytest.mark.parametrize("rows", [[], clean_edition(), clean_edition() + ODD_CELLS])
+def test_a_shared_scan_changes_neither_summary_nor_repeats(spark, monkeypatch, rows, max_share):
+    monkeypatch.setattr(invariants, "MAX_DOUBTFUL_SHARE", max_share)
+    staged = stage(local_frame(spark, rows, COUNTS_SCHEMA))
+    summary, repeats = invariants.summary_and_repeats(staged)
+    assert bag(summary) == bag(invariants.summarize_staged(staged))
+    cells = bag(staged.select(CELL))
+    assert bag(repeats) == Counter((*cell, n) for cell, n in cells.items() if n > 1)
+    groups, facts = summary.collect(), staged.collect()
+    for name in invariants.STAGED_REQUIRED:
+        assert sum(row[f"null_{name}"] for row in groups) == sum(row[name] is None for row in facts)
+
+
 def altered(column, value, where="year = 1901"):
     return lambda table: table.withColumn(column, F.expr(f"IF({where}, {value}, {column})"))
 
