top_names_per_zone: total only the names that can reach the top ten

Symptom: Every row was shuffled with its name to be totalled, although few names are repeated and only ten per zone, year and sex are kept.
Evidence: On 10M rows the name totals shuffled 191 MB while combining almost nothing, and ranking them shuffled another 72 MB.
Fix: The scan for the group totals also finds a count that ten names reach, and rows below it are left out unless their name repeats often enough to get there; the result stays exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 809 -> 470 s, shuffle 3.35 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.76 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 84 MB; at 6 GB of input CPU 3710 -> 1615 s, shuffle 15.56 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 4.58 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 612 -> 128 MB; with hot keys, at 1 GB of input CPU 792 -> 424 s, shuffle 3.35 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.76 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 84 MB.

@@ -64,10 +64,12 @@ def mark_possible_repeats(
     period: str,
     mark: str,
     max_suspects: int = MAX_SUSPECTS,
+    tolerated: Column | None = None,
 ) -> tuple[DataFrame, float]:
     """All rows, unshuffled, with ``mark`` true for the :func:`possible_repeats`.
 
-    They come with the number of marked keys as a share of the number of rows.
+    They come with the number of marked keys as a share of the number of rows. If ``tolerated``
+    says how many repeats of a row do no harm, a key that has no more than that may stay unmarked.
     """
     hashed = frame.withColumn("_stretch", F.xxhash64(*series, F.shiftright(period, 6)))
     bit = f"shiftleft(1L, coalesce(`{period}`, 0) & 63)"
@@ -76,13 +78,15 @@ def mark_possible_repeats(
         F.expr(f"count(*) - bit_count(bit_or({bit})) AS surplus"),
         F.expr(f"bit_or({bit}) AS seen"),
         F.expr(f"bit_or({bit}) ^ bit_xor({bit}) AS even"),
+        (F.lit(0) if tolerated is None else F.min(tolerated)).alias("tolerated"),
     )
     # A period that comes an even number of times has at least one row too many. Where such periods
-    # account for the whole surplus, the others are unique.
-    doubtful = F.expr("IF(surplus = bit_count(even), even, seen)")
+    # account for the whole surplus, the others are unique, and no period has their part of it.
+    harmful = F.expr("surplus - greatest(bit_count(even) - 1, 0) > tolerated")
+    doubtful = F.when(harmful, F.expr("IF(surplus = bit_count(even), even, seen)"))
     doubt, share = Observation(), F.expr("sum(bit_count(_periods)) / sum(n_rows) AS share")
     judged = screened.withColumn("_periods", doubtful).observe(doubt, share)
-    suspects, n_suspects = counted(judged.where("surplus > 0").select("_stretch", "_periods"))
+    suspects, n_suspects = counted(judged.select("_stretch", "_periods").dropna())
     if not 0 < n_suspects <= max_suspects:
         return frame.withColumn(mark, F.lit(n_suspects > 0)), float(n_suspects > 0)
     joined = hashed.join(F.broadcast(suspects), "_stretch", "left")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelkit.edition import MAX_ROUNDING_ERROR, NATION, REGION
 from panelkit.functions.numbers import effective_number
 from panelkit.operators.concentration import histogram
+from panelkit.operators.contenders import contenders
 from panelkit.operators.groups import attach, top_k_per_group, total_by, with_share
 from panelkit.operators.hierarchy import per_level
 from panelkit.operators.ordering import with_running_totals
@@ -28,10 +29,12 @@ def zone_diversity(counts: DataFrame) -> DataFrame:
 
 def top_names(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most given names of each zone, year and sex. Ties go to the earlier name."""
-    names = total_by(counts, [*ZONE_COHORT, "name"], "births")
+    # Sex comes first so that neighbouring groups have many names in common.
+    rows, totals = contenders(counts, ["sex", "year", *ZONE], "name", "births", k)
+    names = total_by(rows, [*ZONE_COHORT, "name"], "births")
     leaders = top_k_per_group(names, ZONE_COHORT, [F.desc("births"), "name"], k)
     ordered = leaders.select(*ZONE_COHORT, "place", "name", "births")
-    return with_share(ordered, total_by(counts, ZONE_COHORT, "births"), ZONE_COHORT, "births")
+    return with_share(ordered, totals, ZONE_COHORT, "births")
 
 
 def concentration_curve(counts: DataFrame) -> DataFrame:
