edition_cell_diff: shuffle plain rows by name and year

Symptom: Comparing two editions shuffled six times the bytes that it read.
Evidence: On 19.9M rows the aggregation before the shuffle merged only 3,097 of them, gave each row four counters and scattered equal names over all tasks, which made 423 MB.
Fix: Plain rows are shuffled by name and year, so equal names compress together, and are totalled afterwards; a count over those two columns finds hot keys, which are still combined first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 868 -> 803 s, shuffle 4.80 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.80 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 4498 -> 3738 s, shuffle 29.53 -> 16.78 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 4.78 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 604 -> 268 MB; with hot keys, at 1 GB of input CPU 911 -> 737 s, shuffle 4.80 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.80 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -47,7 +47,9 @@ def edition_cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell that the current edition adds, removes or changes."""
     spark = sized(spark, data_dir, "name_counts_prior", "name_counts")
     prior = read_table(spark, data_dir, "name_counts_prior")
-    changes = diff_totals(prior, raw_counts(spark, data_dir), CELL_COLUMNS, "valeur")
+    changes = diff_totals(
+        prior, raw_counts(spark, data_dir), CELL_COLUMNS, "valeur", deal_by=["prenom", "periode"]
+    )
     return changes.withColumnsRenamed(
         {"prior_total": "prior_births", "current_total": "current_births"}
     )
